@@ -1,66 +1,79 @@
 """Totals by place and period, precomputed for drill-down."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelmart.analytics import measures
 from fuelmart.functions.columns import as_rows
 from fuelmart.functions.dates import month_label, month_start, quarter_label, year_label
-from fuelmart.functions.sets import SKETCH_BITS, id_bit, id_word
+from fuelmart.functions.sets import SKETCH_BITS
 from fuelmart.schemas import AREA, PRICE, PRODUCT, REGION, STATE, WEEK
 
 EVERYTHING = "ALL"
 
+_PLACE = (PRODUCT, "place_level", "place")
+
 
 def drill_down_totals(fact: DataFrame) -> DataFrame:
     """Per product, totals by state, region and country for each month, quarter, year and overall.
 
-    Distinct areas do not add up across levels, so they travel as exact bit sets of 64 ids each.
-    The fact is reduced once, to months, and every coarser level is derived from that.
+    Distinct areas do not add up from months to longer periods, but first appearances do. Each
+    area is therefore counted in the first month of a period in which a place has it. The fact
+    is read once, and only monthly totals are multiplied by the period levels.
     """
-    months = fact.groupBy(
-        PRODUCT, STATE, REGION, month_start(WEEK).alias("month"), id_word(AREA).alias("word")
-    ).agg(
-        measures.row_count(),
-        F.sum(PRICE).alias("total"),
-        *measures.price_range(),
-        F.bit_or(id_bit(AREA)).alias("areas"),
+    month, earlier = F.col("month"), F.col("earlier_month")
+    labels = {
+        "month": month_label(month),
+        "quarter": quarter_label(month),
+        "year": year_label(month),
+        "all": F.lit(EVERYTHING),
+    }
+    is_first = {"all": earlier.isNull()} | {
+        level: earlier.isNull() | (earlier < F.trunc(month, level))
+        for level in ("month", "quarter", "year")
+    }
+    newcomers = [F.count_if(is_first[level]).alias(f"new_in_{level}") for level in labels]
+    periods = as_rows(
+        {"period_level": F.lit(level), "period_label": label, "n_areas": F.col(f"new_in_{level}")}
+        for level, label in labels.items()
+    )
+    cell = [*_PLACE, "period_level", "period_label"]
+    return (
+        _area_months(fact)
+        .groupBy(*_PLACE, month)
+        .agg(*_totals(), *newcomers)
+        .select("*", periods)
+        .groupBy(*cell)
+        .agg(*_totals(), F.sum("n_areas").alias("n_areas"))
+        .withColumn("mean_price", F.col("total") / F.col("n_rows"))
+        .select(*cell, "n_rows", "n_areas", "mean_price", "min_price", "max_price")
     )
+
+
+def _area_months(fact: DataFrame) -> DataFrame:
+    """Each area's monthly totals in each of its three places, with its previous month there."""
     places = {
         "state": F.col(STATE),
         "region": F.coalesce(REGION, F.lit("UNKNOWN")),
         "country": F.lit(EVERYTHING),
     }
-    periods = {
-        "month": month_label("month"),
-        "quarter": quarter_label("month"),
-        "year": year_label("month"),
-        "all": F.lit(EVERYTHING),
-    }
-    totals = [
+    levels = as_rows({"place_level": F.lit(level), "place": places[level]} for level in places)
+    in_order = Window.partitionBy(AREA, *_PLACE).orderBy("month")
+    return (
+        fact.groupBy(AREA, PRODUCT, STATE, REGION, month_start(WEEK).alias("month"))
+        .agg(measures.row_count(), F.sum(PRICE).alias("total"), *measures.price_range())
+        .select("*", levels)
+        .withColumn("earlier_month", F.lag("month").over(in_order))
+    )
+
+
+def _totals() -> list[Column]:
+    return [
         F.sum("n_rows").alias("n_rows"),
         F.sum("total").alias("total"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
     ]
-    place = [PRODUCT, "place_level", "place"]
-    cell = [*place, "period_level", "period_label"]
-    return (
-        months.select("*", _levels(places, "place_level", "place"))
-        .groupBy(*place, "month", "word")
-        .agg(*totals, F.bit_or("areas").alias("areas"))
-        .select("*", _levels(periods, "period_level", "period_label"))
-        .groupBy(*cell, "word")
-        .agg(*totals, F.bit_or("areas").alias("areas"))
-        .groupBy(*cell)
-        .agg(*totals, F.sum(F.bit_count("areas")).alias("n_areas"))
-        .withColumn("mean_price", F.col("total") / F.col("n_rows"))
-        .select(*cell, "n_rows", "n_areas", "mean_price", "min_price", "max_price")
-    )
-
-
-def _levels(labels: dict[str, Column], level_name: str, label_name: str) -> Column:
-    return as_rows({level_name: F.lit(level), label_name: label} for level, label in labels.items())
 
 
 def coverage_sketches(fact: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from fuelmart.sources.tables import parquet_roundtrip
 # The day from which the states' lower fuel tax applied.
 TAX_CUT = date(2022, 7, 1)
 
+NORTH_AND_SOUTH = {"north_price": "NORTE", "south_price": "SUL"}
+
 
 def dearest_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the states by their mean price of regular petrol over the whole history."""
@@ -58,8 +60,18 @@ def regional_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def north_south_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the price gap between the North and the South over time."""
-    fact = Dataset(spark, data_dir).staged
-    return regions.gap(fact, {"north_price": "NORTE", "south_price": "SUL"})
+    return regions.gap(Dataset(spark, data_dir).staged, NORTH_AND_SOUTH)
+
+
+def north_south_gap_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the gap between North and South widened in 2022 and has stayed wider."""
+    return regions.yearly_gap(north_south_gap(spark, data_dir), TAX_CUT.year)
+
+
+def nationwide_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date the weeks in which a fuel rose or fell by more than 1% in all regions at once."""
+    data = Dataset(spark, data_dir)
+    return regions.nationwide_moves(data.staged, data.states)
 
 
 def peak_and_fall(spark: SparkSession, data_dir: str) -> DataFrame:

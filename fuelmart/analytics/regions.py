@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelmart.analytics import measures
+from fuelmart.analytics.series import whole_weeks_apart
+from fuelmart.functions.dates import date_year
 from fuelmart.functions.numbers import settled
-from fuelmart.schemas import DAY, MONTH, PRICE, PRODUCT, QUARTER, REGION, WEEK, YEAR
+from fuelmart.schemas import DAY, MONTH, PRICE, PRODUCT, QUARTER, REGION, STATE, WEEK, YEAR
 
 
 def trend(
@@ -67,6 +69,59 @@ def gap(fact: DataFrame, regions: Mapping[str, str]) -> DataFrame:
     )
 
 
+def yearly_gap(weekly_gap: DataFrame, turning_year: int) -> DataFrame:
+    """Each year's mean of a weekly `gap`, and how much wider it is than before `turning_year`."""
+    earlier, product = F.col(YEAR) < turning_year, Window.partitionBy(PRODUCT)
+    total_before, weeks_before = (
+        F.sum(F.when(earlier, F.col(name))).over(product) for name in ("total", "n_weeks")
+    )
+    mean_gap, gap_before = F.col("total") / F.col("n_weeks"), total_before / weeks_before
+    return (
+        weekly_gap.where(F.isnotnull("price_gap"))
+        .groupBy(PRODUCT, date_year(WEEK).alias(YEAR))
+        .agg(measures.row_count("n_weeks"), F.sum("price_gap").alias("total"))
+        .select(
+            PRODUCT,
+            YEAR,
+            "n_weeks",
+            mean_gap.alias("mean_gap"),
+            gap_before.alias("gap_before"),
+            settled(mean_gap - gap_before).alias("widening"),
+        )
+    )
+
+
+def nationwide_moves(fact: DataFrame, states: DataFrame, least_change: float = 0.01) -> DataFrame:
+    """Weeks in which a product rose, or fell, by more than `least_change` in every region.
+
+    A region's change is the geometric mean over its series priced in both weeks, so areas that
+    come or go cannot cause one. The regions are those in `states`, not those stored in the fact.
+    """
+    weekly = whole_weeks_apart()
+    step = F.log(PRICE) - F.lag(F.log(PRICE)).over(weekly)
+    consecutive = F.datediff(WEEK, F.lag(WEEK).over(weekly)) == 7
+    least, greatest = F.col("min_change"), F.col("max_change")
+    direction = F.when(least > least_change, "rise").when(greatest < -least_change, "fall")
+    n_regions = states.agg(F.count_distinct(REGION)).scalar()
+    return (
+        fact.select(PRODUCT, WEEK, STATE, F.when(consecutive, step).alias("step"))
+        .where(F.isnotnull("step"))
+        .groupBy(PRODUCT, WEEK, STATE)
+        .agg(measures.row_count(), F.sum("step").alias("total"))
+        .join(states, STATE)
+        .groupBy(PRODUCT, WEEK, REGION)
+        .agg(settled(F.expm1(F.sum("total") / F.sum("n_rows"))).alias("change"))
+        .groupBy(PRODUCT, WEEK)
+        .agg(
+            measures.row_count("n_regions"),
+            F.min("change").alias("min_change"),
+            F.max("change").alias("max_change"),
+        )
+        .where((F.col("n_regions") == n_regions) & direction.isNotNull())
+        .select(PRODUCT, WEEK, direction.alias("direction"), least, greatest)
+    )
+
+
 def peaks_and_falls(fact: DataFrame) -> DataFrame:
     """Each region's highest weekly price and its deepest fall from an earlier high.
 

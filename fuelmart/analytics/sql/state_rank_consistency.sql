@@ -1,7 +1,8 @@
 -- Each state's weekly price ranks, summarised per product.
 WITH ranks AS (
     SELECT produto, estado, rank() OVER (
-        PARTITION BY produto, data_inicial ORDER BY round(avg(preco_medio_revenda), 9) DESC) AS place
+        PARTITION BY produto, data_inicial ORDER BY round(avg(preco_medio_revenda), 9) DESC
+    ) AS place
     FROM staged_prices
     GROUP BY produto, estado, data_inicial
 )

@@ -20,14 +20,14 @@ def pending_changes(raw: DataFrame, staged: DataFrame) -> DataFrame:
     values = [name for name in staged.columns if name not in KEY]
     stored = staged.select(*KEY, F.struct(*values).alias("old"))
     old = F.col("old")
-    changed = F.concat_ws("|", *[F.when(~old[name].eqNullSafe(F.col(name)), name) for name in values])
+    changed = [F.when(~old[name].eqNullSafe(F.col(name)), name) for name in values]
     return (
         typed_rows(winning_rows(raw))
         .join(stored, _JOIN_KEY, "left")
         .select(
             *KEY,
             F.when(old.isNull(), "insert").otherwise("update").alias("merge_action"),
-            F.when(old.isNotNull(), changed).alias("changed_columns"),
+            F.when(old.isNotNull(), F.concat_ws("|", *changed)).alias("changed_columns"),
             old[PRICE].alias("old_price"),
             F.col(PRICE).alias("new_price"),
         )

@@ -3,7 +3,7 @@ WITH winners AS (
     SELECT * FROM price_feed
     WHERE produto IN (SELECT produto FROM fuel_products WHERE station_fuel)
         AND estado IN (SELECT estado FROM fuel_states) AND unidade_medida = 'R$/l'
-        AND preco_medio_revenda > 0 AND NOT isnan(preco_medio_revenda)
+        AND preco_medio_revenda > 0 AND preco_medio_revenda::TEXT <> 'nan'
         AND data_inicial::DATE > DATE '2012-12-29'
         AND data_inicial::DATE <= (SELECT max(data_inicial) FROM staged_prices)
     QUALIFY row_number() OVER (PARTITION BY data_inicial::DATE, estado, area_id, produto

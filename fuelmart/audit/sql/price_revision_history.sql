@@ -4,7 +4,7 @@ WITH published AS (
         arg_max(preco_medio_revenda, (data_inicial, row_id)) AS price
     FROM price_feed
     WHERE data_inicial IS NOT NULL AND estado IS NOT NULL AND produto IS NOT NULL
-        AND preco_medio_revenda > 0 AND NOT isnan(preco_medio_revenda)
+        AND preco_medio_revenda > 0 AND preco_medio_revenda::TEXT <> 'nan'
     GROUP BY ALL
 ), changes AS (
     SELECT * FROM published

@@ -45,7 +45,7 @@ def decimal_places(text: Column) -> Column:
 
 
 def _digits_and_point(text: Column) -> tuple[Column, Column]:
-    """All digits of number text, and how many stand before the point once the exponent is applied."""
+    """The digits of number text, and how many precede the point once the exponent is applied."""
     whole, fraction, exponent = (F.regexp_extract(text, NUMBER_TEXT, group) for group in (1, 2, 3))
     return F.concat(whole, fraction), F.length(whole) + F.zeroifnull(exponent.try_cast("double"))
 

@@ -5,18 +5,21 @@ Both are learnt from its history and pulled towards its state's. The national pr
 comes from that week's own rows, so a move of the whole market is not an anomaly.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelmart.analytics.dispersion import MARKET, MIN_PRICES_TO_JUDGE
-from fuelmart.models.fitting import TYPING_ERROR, NestedMeans
+from fuelmart.models.fitting import TYPING_ERROR, pulled_towards
 from fuelmart.operators.distributions import medians
 from fuelmart.operators.joins import broadcast_if_small
-from fuelmart.schemas import KEY, PRICE, PRODUCT, SERIES, WEEK
+from fuelmart.schemas import KEY, PRICE, PRODUCT, SERIES, STATE, WEEK
 from fuelmart.session import checkpoint
 
-# Spreads in log price: the one assumed without any history, and the least one believed.
-DEFAULT_SPREAD, LEAST_SPREAD = 0.05, 0.01
+# Variances of the log price assumed without any history: between series, and within one.
+DEFAULT_BETWEEN, DEFAULT_WITHIN = 0.08**2, 0.02**2
+
+# However steady a series has been, a move of 1% is within its spread.
+LEAST_SPREAD = 0.01
 
 
 def score_prices(history: DataFrame, arrivals: DataFrame, threshold: float = 6.0) -> DataFrame:
@@ -38,14 +41,41 @@ def score_prices(history: DataFrame, arrivals: DataFrame, threshold: float = 6.0
 
 
 def _with_habits(arrivals: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the `premium` and `spread` of each row's series, or of its state if the series is new."""
-    seen = F.col("seen")
-    premiums = history.select(*SERIES, (F.log(PRICE) - F.log("national")).alias("seen"))
-    premiums = premiums.where(F.abs(seen) < TYPING_ERROR)
-    rows = NestedMeans.fit(premiums, seen, 0.0).predict(arrivals, "premium")
-    rows = NestedMeans.fit(premiums, seen * seen, DEFAULT_SPREAD**2).predict(rows, "square")
-    variance = F.greatest(F.col("square") - F.pow("premium", 2), F.lit(LEAST_SPREAD**2))
-    return rows.withColumn("spread", F.sqrt(variance)).drop("square")
+    """Add each row's expected `premium`, and the `spread` of prices around it.
+
+    This is a random-effects model. A series' own mean is trusted to the degree that its history
+    is long and steady compared with the differences between its state's series.
+    """
+    seen, n, mean, squares = (F.col(name) for name in ("seen", "n", "mean", "squares"))
+    series = checkpoint(
+        history.withColumn("seen", F.log(PRICE) - F.log("national"))
+        .where(F.abs(seen) < TYPING_ERROR)
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("n"), F.avg(seen).alias("mean"), _squares(seen).alias("squares"))
+    )
+    states = series.groupBy(STATE, PRODUCT).agg(
+        F.avg(mean).alias("state_mean"),
+        pulled_towards(DEFAULT_BETWEEN, _squares(mean), F.count("*") - 1).alias("between"),
+        pulled_towards(DEFAULT_WITHIN, F.sum(squares), F.sum(n - 1)).alias("within"),
+    )
+    state_mean, between = F.col("state_mean"), F.col("between")
+    within = pulled_towards(F.col("within"), squares, n - 1)
+    trust = F.zeroifnull(n * between / (n * between + within))
+    return (
+        arrivals.join(broadcast_if_small(states), [STATE, PRODUCT], "left")
+        .fillna({"state_mean": 0.0, "between": DEFAULT_BETWEEN, "within": DEFAULT_WITHIN})
+        .join(series, list(SERIES), "left")
+        .select(
+            *arrivals.columns,
+            (state_mean + trust * F.zeroifnull(mean - state_mean)).alias("premium"),
+            F.greatest(F.sqrt(within + (1 - trust) * between), F.lit(LEAST_SPREAD)).alias("spread"),
+        )
+    )
+
+
+def _squares(value: Column) -> Column:
+    """The sum of squared distances from the mean."""
+    return F.var_pop(value) * F.count(value)
 
 
 def _new_levels(rows: DataFrame, national: DataFrame) -> DataFrame:

@@ -57,7 +57,9 @@ def cluster(points: DataFrame, identifier: str, features: Sequence[str], k: int
         nearest = F.array_position(distances, F.array_min(distances))
         outlier = F.struct(F.array_min(distances).alias("distance"), F.array(*features).alias("at"))
         members = points.groupBy(nearest.alias("centre")).agg(
-            F.count("*").alias("size"), F.min(identifier).alias("first"), F.max(outlier).alias("far")
+            F.count("*").alias("size"),
+            F.min(identifier).alias("first"),
+            F.max(outlier).alias("far"),
         )
         found = sorted(members.collect(), key=lambda group: (-group.size, group.first))
         furthest = max(group.far for group in found)

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import combinations_with_replacement
 
@@ -10,14 +9,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fuelmart.operators.joins import broadcast_if_small
 from fuelmart.plans.control import latest_week
-from fuelmart.schemas import AREA, PRODUCT, STATE
-from fuelmart.session import checkpoint
 
 log = logging.getLogger(__name__)
 
-SERIES_LEVELS = ((PRODUCT,), (PRODUCT, STATE), (PRODUCT, STATE, AREA))
+# In a group's mean, what was expected beforehand counts as this many observations.
+PRIOR_WEIGHT = 2.0
 
 # A log price that is off by more than this (a factor of 1.65) is a typing error, not the market.
 TYPING_ERROR = 0.5
@@ -62,41 +59,9 @@ def fit_ridge(examples: DataFrame, features: Sequence[str], label: str, penalty:
     return sum(F.col(name) * weight for name, weight in zip(features, weights, strict=True))
 
 
-@dataclass(frozen=True, eq=False)
-class NestedMeans:
-    """Group means at ever finer levels, each pulled towards the level above it.
+def pulled_towards(prior: Column | float, total: Column, count: Column) -> Column:
+    """The mean `total / count`, with `prior` added as extra observations; `prior` if both are null.
 
-    A group with few rows borrows from its parent, and an unseen one takes its parent's value.
+    A group with few rows thus borrows from the level above it, and an unseen one takes its value.
     """
-
-    totals: dict[tuple[str, ...], DataFrame]
-    default: float
-    parent_weight: float
-
-    @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        value: Column,
-        default: float,
-        levels: Sequence[tuple[str, ...]] = SERIES_LEVELS,
-        parent_weight: float = 2.0,
-    ) -> "NestedMeans":
-        """Learn from one scan of `rows`. A parent counts as `parent_weight` rows of each child."""
-        finest = checkpoint(
-            rows.groupBy(*levels[-1]).agg(F.count(value).alias("_n"), F.sum(value).alias("_total"))
-        )
-        sums = [F.sum(name).alias(name) for name in ("_n", "_total")]
-        totals = {level: broadcast_if_small(finest.groupBy(*level).agg(*sums)) for level in levels}
-        return cls(totals, default, parent_weight)
-
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's estimate, which is never null, as the column `name`."""
-        pulled = (F.zeroifnull("_total") + self.parent_weight * F.col(name)) / (
-            F.zeroifnull("_n") + self.parent_weight
-        )
-        rows = rows.withColumn(name, F.lit(self.default))
-        for level, totals in self.totals.items():
-            rows = rows.join(totals, list(level), "left").withColumn(name, pulled)
-            rows = rows.drop("_n", "_total")
-        return rows
+    return (F.zeroifnull(total) + PRIOR_WEIGHT * prior) / (F.zeroifnull(count) + PRIOR_WEIGHT)

@@ -10,26 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelmart.functions.dates import date_year
-from fuelmart.models.fitting import NestedMeans, report_errors
+from fuelmart.models.fitting import pulled_towards, report_errors
 from fuelmart.operators.distributions import medians
 from fuelmart.operators.joins import broadcast_if_small
-from fuelmart.schemas import KEY, PRICE, PRODUCT, WEEK, WHOLESALE, YEAR
+from fuelmart.schemas import KEY, PRICE, PRODUCT, SERIES, STATE, WEEK, WHOLESALE, YEAR
 from fuelmart.session import checkpoint
 
+# The share assumed for a product without any known wholesale price.
+DEFAULT_SHARE = 0.9
+
 # Shares outside this range come from a mistyped price and are not learnt from.
 CREDIBLE_SHARES = (0.2, 2.0)
 
 
 def estimate_wholesale(fact: DataFrame, test_start: date) -> DataFrame:
-    """Train on weeks before `test_start`; estimate every `missing` price and each later `test` one."""
+    """Train on weeks before `test_start`; estimate all `missing` prices and later `test` ones."""
     rows = _with_repaired_retail(fact)
     wholesale, retail = F.col(WHOLESALE).cast("double"), F.col("retail")
     is_training = wholesale.isNotNull() & (F.col(WEEK) < test_start)
-
-    share = F.try_divide(wholesale, retail)
-    shares = NestedMeans.fit(rows.where(is_training & share.between(*CREDIBLE_SHARES)), share, 0.9)
     estimates = checkpoint(
-        shares.predict(rows.where(~is_training), "share").select(
+        _with_shares(rows.where(~is_training), rows.where(is_training)).select(
             *KEY,
             PRICE,
             F.when(wholesale.isNull(), "missing").otherwise("test").alias("row_role"),
@@ -41,6 +41,27 @@ def estimate_wholesale(fact: DataFrame, test_start: date) -> DataFrame:
     return estimates.drop(PRICE)
 
 
+def _with_shares(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add `share`, refined from product to state to series by one scan of the training rows."""
+    seen = F.try_divide(F.col(WHOLESALE).cast("double"), "retail")
+    series = checkpoint(
+        training.where(seen.between(*CREDIBLE_SHARES))
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("n"), F.sum(seen).alias("total"))
+    )
+    sums = [F.sum(name).alias(name) for name in ("n", "total")]
+    coarser = {
+        level: broadcast_if_small(series.groupBy(*level).agg(*sums))
+        for level in ((PRODUCT,), (PRODUCT, STATE))
+    }
+    refined = pulled_towards(F.col("share"), F.col("total"), F.col("n"))
+    rows = rows.withColumn("share", F.lit(DEFAULT_SHARE))
+    for level, totals in (coarser | {SERIES: series}).items():
+        joined = rows.join(totals, list(level), "left")
+        rows = joined.withColumn("share", refined).drop("n", "total")
+    return rows
+
+
 def _with_repaired_retail(fact: DataFrame) -> DataFrame:
     """Add `retail`: the price moved by powers of ten to where its product stood that year."""
     rows = fact.select(*KEY, PRICE, WHOLESALE, date_year(WEEK).alias(YEAR))

@@ -20,7 +20,7 @@ from fuelmart.plans.quarantine import load_passing_rows
 from fuelmart.plans.run_report import load_and_report
 from fuelmart.plans.warehouse import Warehouse
 from fuelmart.plans.weekly import WRITE_ORDER, load_issues, replay_issues
-from fuelmart.plans.workbook_load import load_workbooks
+from fuelmart.plans.workbook_load import judge_workbooks, load_workbooks
 from fuelmart.schemas import (
     BATCH_DATE,
     BY_STATE,
@@ -46,6 +46,20 @@ def load_workbooks_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact.read()
 
 
+def weekly_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the weeks after the stored mark from re-issued spreadsheets; return their fact."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, BY_STATE, control=data.control)
+    load_workbooks(data.workbooks, warehouse, data.config)
+    return warehouse.fact.read()
+
+
+def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for each spreadsheet that a first load would refuse every reason why."""
+    data = Dataset(spark, data_dir)
+    return judge_workbooks(data.workbooks, data.config, data.config.default_mark).failures
+
+
 def weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the new weeks of all waiting issues, and return the fact."""
     data = Dataset(spark, data_dir)

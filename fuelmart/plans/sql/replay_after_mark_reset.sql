@@ -2,7 +2,7 @@
 WITH fuels AS (
     SELECT * REPLACE (nullif(regiao, '-') AS regiao),
         coalesce(estado IN (SELECT estado FROM fuel_states) AND unidade_medida = 'R$/l'
-            AND preco_medio_revenda > 0 AND NOT isnan(preco_medio_revenda), false) AS passes
+            AND preco_medio_revenda > 0 AND preco_medio_revenda::TEXT <> 'nan', false) AS passes
     FROM price_feed
     WHERE produto IN (SELECT produto FROM fuel_products WHERE station_fuel)
 ), loaded AS (

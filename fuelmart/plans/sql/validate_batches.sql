@@ -13,7 +13,7 @@ WITH failures (issue_date, column_name, rule_name, failure_case) AS (
     FROM price_feed WHERE unidade_medida IS DISTINCT FROM 'R$/l'
     UNION ALL
     SELECT issue_date, 'preco_medio_revenda', 'not_null', NULL
-    FROM price_feed WHERE preco_medio_revenda IS NULL OR isnan(preco_medio_revenda)
+    FROM price_feed WHERE preco_medio_revenda IS NULL OR preco_medio_revenda::TEXT = 'nan'
     UNION ALL
     SELECT issue_date, 'preco_medio_revenda', 'greater_than', printf('%.3f', preco_medio_revenda)
     FROM price_feed WHERE preco_medio_revenda <= 0

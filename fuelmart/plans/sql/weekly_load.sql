@@ -2,13 +2,14 @@
 WITH RECURSIVE fuels AS (
     SELECT * REPLACE (nullif(regiao, '-') AS regiao),
         coalesce(estado IN (SELECT estado FROM fuel_states) AND unidade_medida = 'R$/l'
-            AND preco_medio_revenda > 0 AND NOT isnan(preco_medio_revenda), false) AS passes
+            AND preco_medio_revenda > 0 AND preco_medio_revenda::TEXT <> 'nan', false) AS passes
     FROM price_feed
     WHERE produto IN (SELECT produto FROM fuel_products WHERE station_fuel)
 ), issues AS (
     SELECT issue_date, row_number() OVER (ORDER BY issue_date) AS n FROM price_feed GROUP BY 1
 ), marks (n, mark) AS (
-    SELECT 1::BIGINT, (SELECT coalesce(max(ultima_data_carregada), DATE '2012-12-29') FROM load_control)
+    SELECT 1::BIGINT, (
+        SELECT coalesce(max(ultima_data_carregada), DATE '2012-12-29') FROM load_control)
     UNION ALL
     SELECT n + 1, (
         SELECT CASE WHEN bool_and(passes) THEN max(data_inicial::DATE) ELSE mark END

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fuelmart.config import LoadConfig
 from fuelmart.operators.cleaning import keep_values
-from fuelmart.operators.validation import ValidationError, describe_failures, rule_failures
+from fuelmart.operators.validation import describe_failures, rule_failures
 from fuelmart.plans import fact, staging
 from fuelmart.plans.archive import archive_batch
 from fuelmart.plans.batches import gate_rules
@@ -35,11 +35,6 @@ class LoadReport:
         """The runs whose batch was accepted."""
         return [run for run in self.runs if run.outcome == LOADED]
 
-    def raise_if_rejected(self) -> None:
-        """Fail if any issue was rejected. A skipped issue is no failure."""
-        if self.problems:
-            raise ValidationError(self.problems, self.failures)
-
 
 def load_issues(
     feed: DataFrame, warehouse: Warehouse, config: LoadConfig, stop_after: str = "mark"

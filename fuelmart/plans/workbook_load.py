@@ -114,19 +114,24 @@ def _structure_rules() -> list[Rule]:
         Rule(name, "has_header", workbooks.lacks_header(HEADERS[name]).eqNullSafe(True), file)
         for name in REQUIRED_SCHEMA.names
     ]
-    return present + [Rule(name, "no_text", F.col(f"{name}_is_text"), file) for name in _NUMBERS_ONLY]
-
-
-def load_workbooks(files: DataFrame, warehouse: Warehouse, config: LoadConfig) -> WorkbookBatch:
-    """Load the new weeks of all acceptable files into a warehouse kept by state."""
-    batch = judge_workbooks(files, config, read_mark(warehouse.control, config.default_mark))
-    (mark,) = batch.ledger.agg(F.max("last_week")).first()
-    if mark is None:
-        log.info("no workbook brings a new week")
+    typed = [Rule(name, "no_text", F.col(f"{name}_is_text"), file) for name in _NUMBERS_ONLY]
+    return present + typed
+
+
+def load_workbooks(
+    files: DataFrame, warehouse: Warehouse, config: LoadConfig, after: date | None = None
+) -> WorkbookBatch:
+    """Load the acceptable files' weeks after the stored mark, or after `after` for a replay."""
+    mark = after or read_mark(warehouse.control, config.default_mark)
+    batch = judge_workbooks(files, config, mark)
+    n_loaded, new_mark = batch.ledger.agg(F.sum("n_loaded"), F.max("last_week")).first()
+    if new_mark is None:
+        log.info("no acceptable workbook has a week after %s", mark)
         return batch
-    archive_batch(warehouse.archive, batch.rows, mark)
+    archive_batch(warehouse.archive, batch.rows, new_mark)
     warehouse.raw.append(batch.rows)
     staging.refresh(warehouse)
     fact.publish(warehouse)
-    store_mark(warehouse.control, mark)
+    store_mark(warehouse.control, new_mark)
+    log.info("loaded %d rows of the weeks after %s up to %s", n_loaded, mark, new_mark)
     return batch

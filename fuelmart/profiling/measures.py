@@ -5,14 +5,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelmart.functions.columns import (
-    NUMERIC_KINDS,
-    as_rows,
-    columns_of_kind,
-    named,
-    present_value,
-)
+from fuelmart.functions.columns import NUMERIC_KINDS, as_rows, named, present_value
 from fuelmart.functions.sets import SKETCH_BITS
+from fuelmart.operators.cleaning import select_by_type
 from fuelmart.operators.distributions import moments, quantiles, value_counts
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -20,16 +15,16 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 def measure_columns(frame: DataFrame, identifiers: Collection[str] = ()) -> list[str]:
     """The numeric columns, except those that only identify a row."""
-    return [name for name in columns_of_kind(frame, *NUMERIC_KINDS) if name not in identifiers]
+    return select_by_type(frame, *NUMERIC_KINDS).drop(*identifiers).columns
 
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each column; NaN is ignored."""
     key = ["column_name"]
-    cells = frame.select(
-        as_rows({"column_name": F.lit(name), "cell": named(name).cast("double")} for name in columns)
+    cells = as_rows(
+        {"column_name": F.lit(name), "cell": named(name).cast("double")} for name in columns
     )
-    counts = value_counts(cells, key, F.col("cell"))
+    counts = value_counts(frame.select(cells), key, F.col("cell"))
     names = frame.sparkSession.tvf.explode(F.lit(list(columns))).toDF(*key)
     described = moments(counts, key).join(quantiles(counts, key, QUARTILES), key)
     return names.join(described, key, "left").select(
@@ -50,7 +45,7 @@ def estimate_percentiles(
     percent_points: Sequence[int] = (1, 25, 50, 75, 99),
     rank_error: float = 0.001,
 ) -> DataFrame:
-    """Per non-null `by` value and column: observed values within `rank_error` of each percentile."""
+    """Per non-null `by` and column, an observed value within `rank_error` of each percentile."""
     fractions = [point / 100 for point in percent_points]
     values = {name: present_value(frame.schema[name]).cast("double") for name in columns}
     summaries = F.array(

@@ -13,11 +13,12 @@ DISGUISED = ("-", "--", " ")
 
 def profile_headers(sheets: DataFrame) -> DataFrame:
     """Per header: its files and rows, its null, text and number cells, and the numbers' range."""
-    text, number = F.col("text"), cell_number(F.col("cell"))
+    cell, text = F.col("cell"), F.col("text")
+    number = cell_number(cell)
     by_text = (
         sheets.select(F.explode("cells").alias("header_text", "cell"))
         .where("cell.has_header")
-        .groupBy("header_text", F.when(F.col("cell.kind") == TEXT, F.col("cell.text")).alias("text"))
+        .groupBy("header_text", F.when(cell["kind"] == TEXT, cell["text"]).alias("text"))
         .agg(
             F.count("*").alias("n_cells"),
             F.count(number).alias("n_number"),

@@ -6,8 +6,8 @@ WITH cells AS (
         observacao))
 ), shares AS (
     SELECT issue_date, column_name, count(*) AS n_rows,
-        avg((coalesce(cell_value, '') IN ('-', '--', 'N/A', 'n/a', 'NA', 'null', 'NULL', ' ', ''))::INT)
-            AS missing_share,
+        avg((coalesce(cell_value, '') IN (
+            '-', '--', 'N/A', 'n/a', 'NA', 'null', 'NULL', ' ', ''))::INT) AS missing_share,
         count(DISTINCT cell_value) FILTER (issue_date = debut) AS n_new_values
     FROM (SELECT *, min(issue_date) OVER (PARTITION BY column_name, cell_value) AS debut FROM cells)
     GROUP BY issue_date, column_name

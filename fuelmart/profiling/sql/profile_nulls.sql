@@ -3,8 +3,8 @@ WITH missing AS (
     SELECT count(*) - count(COLUMNS(*))
     FROM (
         SELECT * REPLACE (
-            nullif(preco_medio_revenda, 'NaN'::DOUBLE) AS preco_medio_revenda,
-            nullif(desvio_padrao_revenda, 'NaN'::DOUBLE) AS desvio_padrao_revenda)
+            nullif(preco_medio_revenda::TEXT, 'nan') AS preco_medio_revenda,
+            nullif(desvio_padrao_revenda::TEXT, 'nan') AS desvio_padrao_revenda)
         FROM price_feed)
 )
 SELECT column_name, n_null,

@@ -5,7 +5,7 @@ WITH names (column_name) AS (
     SELECT column_name, cell
     FROM (UNPIVOT price_feed ON num_postos::DOUBLE, preco_medio_revenda, desvio_padrao_revenda
         INTO NAME column_name VALUE cell)
-    WHERE NOT isnan(cell)
+    WHERE cell::TEXT <> 'nan'
 )
 SELECT column_name, count(cell) AS n_values, avg(cell) AS mean_value,
     stddev_samp(cell) AS std_value, min(cell) AS min_value, quantile_cont(cell, 0.25) AS q25,

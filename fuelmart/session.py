@@ -24,10 +24,13 @@ def build_session(
 
 
 def _single_machine_settings(cores: int) -> dict[str, str]:
-    """Settings that keep every core busy on tables of a few megabytes."""
+    """Settings that cut fixed costs and keep every core busy on tables of a few megabytes."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.ui.showConsoleProgress": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",

@@ -6,6 +6,7 @@ from fuelmart.schemas import REQUIRED_SCHEMA
 from fuelmart.session import checkpoint
 from fuelmart.sources import workbooks
 from fuelmart.sources.dataset import Dataset
+from fuelmart.sources.inference import inferred_rows
 from fuelmart.sources.landing import landed_files
 
 
@@ -22,7 +23,7 @@ def read_workbooks_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     any_header_row = workbooks.SheetFormat(header_row=None)
     sheets = checkpoint(workbooks.decode_sheets(Dataset(spark, data_dir).workbooks, any_header_row))
     workbooks.report_unreadable(sheets)
-    return workbooks.declared_rows(sheets, *workbooks.infer_schema(sheets))
+    return inferred_rows(sheets)
 
 
 def check_workbook_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ class Table:
 
     def _write(self, frame: DataFrame, kind: str, tag: str, grouped: bool) -> str:
         problems = list(check_schema(frame, self.schema).values())
-        problems += [f"{name} is unknown" for name in frame.columns if name not in self.schema.names]
+        problems += [f"{name} is unknown" for name in frame.drop(*self.schema.names).columns]
         if problems:
             raise ValidationError([f"{self.path}: {problem}" for problem in problems])
         number = max((write.number for write in self._all_writes()), default=0) + 1

@@ -26,10 +26,11 @@ log = logging.getLogger(__name__)
 # Cell texts that stand for a missing value.
 MISSING_WORDS = ("", "N/A", "n/a", "NA", "#N/A", "null", "NULL", "None", "NaN", "nan")
 
-MAX_SHEET_COLUMNS = 16_384
 MIN_HEADER_CELLS = 3
 ROWS_PER_BATCH = 5_000
 
+_FITTING_CELLS = {"text": [TEXT], "boolean": [BOOLEAN]}
+
 _CELL = schema_of(
     {
         "position": T.IntegerType(),
@@ -82,7 +83,14 @@ def decode_sheets(workbooks: DataFrame, sheet_format: SheetFormat = SheetFormat(
                 yield from rows
 
     files = workbooks.select(WORKBOOK, "file_name", RECEIVED, "file_bytes")
-    return files.mapInArrow(decode, _DECODED)
+    return _spread(files).mapInArrow(decode, _DECODED)
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Deal the files out: a scan packs the largest together, and moving one is cheap."""
+    spark = files.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), WORKBOOK)
 
 
 def _as_batches(identity: list, rows: Iterator[tuple], row_type: pa.DataType) -> list:
@@ -176,50 +184,6 @@ def declared_rows(
     return sheets.where(is_data_row()).select(WORKBOOK, SHEET_ROW, *typed_columns(schema, headers))
 
 
-def infer_schema(sheets: DataFrame) -> tuple[T.StructType, dict[str, str]]:
-    """A column for every header of any file, in the narrowest type that loses no cell.
-
-    Returns the schema and each column's header. Spark ignores case in column names, so a header
-    that would collide with an earlier one gets underscores appended.
-    """
-    cell = F.col("cell")
-    filled = sheets.select(F.explode("cells").alias("header", "cell")).select(
-        "header", "cell.position", "cell.kind", cell_as(cell, T.LongType()).isNull().alias("inexact")
-    )
-    announced = sheets.select(F.explode("headers").alias("header", "position"))
-    found = (
-        filled.unionByName(announced, allowMissingColumns=True)
-        .groupBy("header")
-        .agg(
-            F.avg("position").alias("position"),
-            F.collect_set("kind").alias("kinds"),
-            F.bool_or("inexact").alias("inexact"),
-        )
-        .orderBy("position", "header")
-        .take(MAX_SHEET_COLUMNS + 1)
-    )
-    if len(found) > MAX_SHEET_COLUMNS:
-        raise ValueError("the files have more distinct headers than a sheet has columns")
-    types, headers, taken = {}, {}, {WORKBOOK, SHEET_ROW}
-    for column in found:
-        name = column.header
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        types[name], headers[name] = _type_for(set(column.kinds), column.inexact), column.header
-    return schema_of(types), headers
-
-
-def _type_for(kinds: set[str], inexact: bool) -> T.DataType:
-    if kinds == {DATE}:
-        return T.TimestampNTZType()
-    if kinds == {BOOLEAN}:
-        return T.BooleanType()
-    if kinds and kinds <= {NUMBER, DATE}:
-        return T.DoubleType() if inexact else T.LongType()
-    return T.StringType()
-
-
 def check_headers(
     sheets: DataFrame, required: T.StructType, headers: Mapping[str, str] = HEADERS
 ) -> DataFrame:
@@ -230,7 +194,7 @@ def check_headers(
     totals, verdicts = [F.count("error").alias("errors")], []
     for index, field in enumerate(required):
         header = headers.get(field.name, field.name)
-        fitting = {"text": [TEXT], "boolean": [BOOLEAN]}.get(kind_of(field.dataType), [NUMBER, DATE])
+        fitting = _FITTING_CELLS.get(kind_of(field.dataType), [NUMBER, DATE])
         totals += [
             F.count_if(lacks_header(header)).alias(f"missing_{index}"),
             F.count_if(~cell_under(header)["kind"].isin(fitting)).alias(f"wrong_{index}"),

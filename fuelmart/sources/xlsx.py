@@ -5,9 +5,10 @@ import posixpath
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
-from xml.etree import ElementTree
+from string import digits
+from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
 from fuelmart.functions.dates import SERIAL_EPOCH
@@ -17,7 +18,7 @@ TEXT, NUMBER, DATE, BOOLEAN = "text", "number", "date", "boolean"
 # What the zip and XML readers raise on a damaged, encrypted or foreign file.
 UNREADABLE = (
     BadZipFile,
-    ElementTree.ParseError,
+    ParseError,
     EOFError,
     LookupError,
     OSError,
@@ -40,24 +41,48 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[Cell]]]:
     Blank and error cells are left out. The text of a date is its day number.
     """
     with ZipFile(io.BytesIO(content)) as package:
-        book = ElementTree.fromstring(package.read("xl/workbook.xml"))
+        book = fromstring(package.read("xl/workbook.xml"))
         ns = book.tag.removesuffix("workbook")
-        strings = [_text(item, ns) for item in _stream(package, "xl/sharedStrings.xml", f"{ns}si")]
-        date_styles = _date_styles(package, ns)
+        value_of = _cell_reader(package, ns)
         number = 0
         for row in _stream(package, _first_sheet(package, book, ns), f"{ns}row"):
             number = int(row.get("r", number + 1))
             column, cells = 0, []
-            for cell in row.iterfind(f"{ns}c"):
-                column = _column_number(cell.get("r", "")) or column + 1
-                kind, text = _value(cell, ns, strings, date_styles)
+            for cell in row:
+                column = _column_number(cell.get("r", "").rstrip(digits)) or column + 1
+                kind, text = value_of(cell)
                 if text is not None:
                     cells.append((column, kind, text))
             yield number, cells
 
 
-def _first_sheet(package: ZipFile, book: ElementTree.Element, ns: str) -> str:
-    links = ElementTree.fromstring(package.read("xl/_rels/workbook.xml.rels"))
+def _cell_reader(package: ZipFile, ns: str) -> Callable[[Element], tuple[str, str | None]]:
+    strings = [_text(item, ns) for item in _stream(package, "xl/sharedStrings.xml", f"{ns}si")]
+    date_styles, value_tag = _date_styles(package, ns), f"{ns}v"
+
+    def value_of(cell: Element) -> tuple[str, str | None]:
+        stored = cell.findtext(value_tag)
+        match cell.get("t", "n"):
+            case "n" if stored:
+                return DATE if cell.get("s", "0") in date_styles else NUMBER, stored
+            case "s" if stored:
+                return TEXT, strings[int(stored)]
+            case "inlineStr" if (inline := cell.find(f"{ns}is")) is not None:
+                return TEXT, _text(inline, ns)
+            case "str":
+                return TEXT, stored
+            case "b" if stored:
+                return BOOLEAN, "TRUE" if stored == "1" else "FALSE"
+            case "d" if stored:
+                moment = datetime.fromisoformat(stored).replace(tzinfo=None)
+                return DATE, str((moment - datetime.fromisoformat(SERIAL_EPOCH)) / timedelta(1))
+        return TEXT, None
+
+    return value_of
+
+
+def _first_sheet(package: ZipFile, book: Element, ns: str) -> str:
+    links = fromstring(package.read("xl/_rels/workbook.xml.rels"))
     targets = {link.get("Id"): link.attrib["Target"] for link in links}
     sheet = book.findall(f"{ns}sheets/{ns}sheet")[0]
     link_id = [value for name, value in sheet.items() if name.endswith("}id")][0]
@@ -65,18 +90,17 @@ def _first_sheet(package: ZipFile, book: ElementTree.Element, ns: str) -> str:
     return package.getinfo(part).filename
 
 
-def _stream(package: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _stream(package: ZipFile, part: str, tag: str) -> Iterator[Element]:
     if part in package.namelist():
         with package.open(part) as source:
-            for _, element in ElementTree.iterparse(source):
+            for _, element in iterparse(source):
                 if element.tag == tag:
                     yield element
                     element.clear()
 
 
-def _text(item: ElementTree.Element, ns: str) -> str:
-    runs = [item, *item.iterfind(f"{ns}r")]
-    return "".join(run.findtext(f"{ns}t", "") for run in runs)
+def _text(item: Element, ns: str) -> str:
+    return "".join([run.findtext(f"{ns}t", "") for run in (item, *item.findall(f"{ns}r"))])
 
 
 def _date_styles(package: ZipFile, ns: str) -> set[str]:
@@ -92,29 +116,8 @@ def _date_styles(package: ZipFile, ns: str) -> set[str]:
     return styles
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789")[:3]:
-        number = number * 26 + int(letter, 36) - 9
+    for letter in letters[:3]:
+        number = number * 26 + ord(letter) - ord("A") + 1
     return number
-
-
-def _value(
-    cell: ElementTree.Element, ns: str, strings: list[str], date_styles: set[str]
-) -> tuple[str, str | None]:
-    stored_as, stored = cell.get("t", "n"), cell.findtext(f"{ns}v")
-    if stored_as == "inlineStr":
-        inline = cell.find(f"{ns}is")
-        return TEXT, None if inline is None else _text(inline, ns)
-    if stored_as == "str":
-        return TEXT, stored
-    if stored_as == "e" or not stored:
-        return TEXT, None
-    if stored_as == "s":
-        return TEXT, strings[int(stored)]
-    if stored_as == "b":
-        return BOOLEAN, "TRUE" if stored == "1" else "FALSE"
-    if stored_as == "d":
-        moment = datetime.fromisoformat(stored).replace(tzinfo=None)
-        return DATE, str((moment - datetime.fromisoformat(SERIAL_EPOCH)) / timedelta(days=1))
-    return DATE if cell.get("s", "0") in date_styles else NUMBER, stored

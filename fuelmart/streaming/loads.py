@@ -1,6 +1,5 @@
 """Loads that are fed by a stream."""
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from fuelmart.operators.merge import dedupe_latest
 from fuelmart.plans.batches import valid_rows
 from fuelmart.plans.staging import conversions, precedence
 from fuelmart.plans.warehouse import Warehouse
-from fuelmart.plans.weekly import LoadReport, load_issues
+from fuelmart.plans.weekly import load_issues
 from fuelmart.plans.workbook_load import judge_workbooks
 from fuelmart.streaming.runner import run_available
 
@@ -21,37 +20,39 @@ _SOURCE = "source_row"
 
 
 def load_arriving_issues(
-    feed: DataFrame,
-    warehouse: Warehouse,
-    config: LoadConfig,
-    progress_folder: str,
-    on_report: Callable[[LoadReport], None] | None = None,
-) -> None:
+    feed: DataFrame, warehouse: Warehouse, config: LoadConfig, progress_folder: str
+) -> list[str]:
     """Run the weekly load on issues that arrive whole and in date order.
 
-    A rejected issue is logged and passed to `on_report`; it does not stop the stream. A batch
-    that Spark delivers twice finds the mark already moved and adds nothing.
+    A rejected issue does not stop the stream; its failures are logged and returned. A batch that
+    Spark delivers twice finds the mark already moved and adds nothing.
     """
+    problems = []
 
     def load(batch: DataFrame, _: str) -> None:
-        report = load_issues(batch, warehouse, config)
-        if on_report is not None:
-            on_report(report)
+        problems.extend(load_issues(batch, warehouse, config).problems)
 
     run_available(feed, progress_folder, load)
+    return problems
 
 
 def load_arriving_workbooks(
     files: DataFrame, warehouse: Warehouse, config: LoadConfig, progress_folder: str
-) -> None:
-    """Append the rows of each acceptable file to raw, and list every file once in the ledger."""
+) -> list[str]:
+    """Append the rows of each acceptable file to raw, and list every file once in the ledger.
+
+    Files may come in any order, so no mark applies. Returns what was wrong with the others.
+    """
+    problems = []
 
     def load(batch: DataFrame, tag: str) -> None:
         judged = judge_workbooks(batch, config, config.default_mark)
         warehouse.raw.append(judged.rows, tag)
         warehouse.ledger.append(judged.ledger, tag)
+        problems.extend(judged.problems)
 
     run_available(files, progress_folder, load)
+    return problems
 
 
 def upsert_arriving_rows(

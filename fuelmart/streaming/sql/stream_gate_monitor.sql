@@ -5,7 +5,7 @@ SELECT issue_date, count(*) AS n_rows, count(*) FILTER (fuel) AS n_fuel_rows,
         AS n_bad_state,
     count(*) FILTER (fuel AND unidade_medida IS DISTINCT FROM 'R$/l') AS n_bad_unit,
     count(*) FILTER (
-        fuel AND (preco_medio_revenda > 0 AND NOT isnan(preco_medio_revenda)) IS NOT TRUE)
+        fuel AND (preco_medio_revenda > 0 AND preco_medio_revenda::TEXT <> 'nan') IS NOT TRUE)
         AS n_bad_price,
     count(*) FILTER (fuel AND issue_date - data_inicial::DATE > 14) AS n_old
 FROM (
