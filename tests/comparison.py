@@ -6,18 +6,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from fuelmart.sources.dataset import SCHEMAS
-
 # Values given to nine decimals may differ in the last one when a sum's order differs.
 TOLERANCE = 1.5e-9
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -25,7 +22,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order."""
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
-    assert_same_rows(*[zip(*table.to_pydict().values(), strict=True) for table in (actual, expected)])
+    rows = [zip(*table.to_pydict().values(), strict=True) for table in (actual, expected)]
+    assert_same_rows(*rows)
 
 
 def assert_same_rows(actual, expected) -> None:
