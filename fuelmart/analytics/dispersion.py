@@ -45,9 +45,8 @@ def outliers(fact: DataFrame, threshold: float = 10, least_distance: float = 0.0
         sizes.where(F.col("n_rows") >= MIN_PRICES_TO_JUDGE), MARKET, "semi"
     )
     group = [*MARKET, "median_price"]
-    distances = value_counts(
-        counts.join(centres, MARKET), group, F.abs(F.col("value") - median), weight=F.col("n")
-    )
+    centred = counts.join(broadcast_if_small(centres), MARKET)
+    distances = value_counts(centred, group, F.abs(F.col("value") - median), weight=F.col("n"))
     scales = quantiles(distances, group, {"typical_distance": 0.5}).withColumn(
         "typical_distance", F.greatest(typical, F.lit(least_distance))
     )

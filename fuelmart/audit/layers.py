@@ -1,6 +1,7 @@
 """Differences between staging and the layers before it.
 
-Each side is reduced to one row per key before it is joined, so no key can skew a join.
+Each side is reduced to one row per key before it is joined, so no key can skew a join. Both sides
+grow with the data and compress very well, so the joins are told to merge and never to broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ _JOIN_KEY = list(BY_AREA.keys)
 def pending_changes(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """The keys that a refresh would `insert` or really `update`, with the columns that change."""
     values = [name for name in staged.columns if name not in KEY]
-    stored = staged.select(*KEY, F.struct(*values).alias("old"))
+    stored = staged.select(*KEY, F.struct(*values).alias("old")).hint("merge")
     old = F.col("old")
     changed = [F.when(~old[name].eqNullSafe(F.col(name)), name) for name in values]
     return (
@@ -39,7 +40,7 @@ def missed_rows(feed: DataFrame, staged: DataFrame, config: LoadConfig) -> DataF
     """Valid rows for weeks already staged that are `late`, or whose price was `corrected`."""
     last_staged = staged.agg(F.max(WEEK)).scalar()
     candidates = valid_rows(feed, config).where(as_date(WEEK) <= last_staged)
-    latest = winning_rows(candidates).select(*raw_key(), ISSUE, F.col(PRICE).alias("feed_price"))
+    latest = winning_rows(candidates).select(*KEY, ISSUE, F.col(PRICE).alias("feed_price"))
     return (
         latest.join(_staged_prices(staged), _JOIN_KEY, "left")
         .where(~F.col("feed_price").eqNullSafe(F.col("staged_price")))
@@ -57,7 +58,7 @@ def missed_rows(feed: DataFrame, staged: DataFrame, config: LoadConfig) -> DataF
 def reconcile(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Per week: the keys in raw only, in staging only, and in both with equal or other prices."""
     keys = raw.groupBy(*raw_key()).agg(
-        F.count("*").alias("n_rows"), F.max_by(PRICE, F.struct(*precedence())).alias("raw_price")
+        F.count("*").alias("n_rows"), F.max_by(PRICE, F.struct(*precedence(raw))).alias("raw_price")
     )
     raw_price, staged_price = F.col("raw_price"), F.col("staged_price")
     return (
@@ -74,4 +75,4 @@ def reconcile(raw: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def _staged_prices(staged: DataFrame) -> DataFrame:
-    return staged.select(*KEY, F.col(PRICE).alias("staged_price"))
+    return staged.select(*KEY, F.col(PRICE).alias("staged_price")).hint("merge")

@@ -17,7 +17,7 @@ from fuelmart.operators.joins import broadcast_if_small
 from fuelmart.schemas import AREA, PRICE, PRODUCT, STATE, WEEK
 from fuelmart.session import ship_code_with_tasks
 
-ROWS_PER_BLOCK = 1_000_000
+ROWS_PER_BLOCK = 400_000
 AREAS_PER_STEP = 2_000
 PENALTY = 1.0
 
@@ -60,17 +60,19 @@ def mix_adjusted_index(fact: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) ->
 def _block_equations(block: pd.DataFrame) -> pd.DataFrame:
     """These areas' part of each week's equation: a factor per level, then the right-hand side."""
     n_weeks = block["n_weeks"].iloc[0]
-    area = block.groupby([STATE, AREA], dropna=False).ngroup().to_numpy()
-    week, log_price = block["position"].to_numpy(), block["log_price"].to_numpy()
+    block = block.assign(area=block.groupby([AREA, STATE], dropna=False).ngroup())
+    block = block.sort_values("area")
+    area, week, log_price = (block[name].to_numpy() for name in ("area", "position", "log_price"))
     shrinkage = 1 / (np.bincount(area) + PENALTY)
 
     factors = np.diag(np.bincount(week, minlength=n_weeks).astype(float))
     for first in range(0, len(shrinkage), AREAS_PER_STEP):
         weights = shrinkage[first : first + AREAS_PER_STEP]
-        chosen = (area >= first) & (area < first + len(weights))
-        present = np.zeros((len(weights), n_weeks))
-        np.add.at(present, (area[chosen] - first, week[chosen]), 1)
-        factors -= (present.T * weights) @ present
+        rows = slice(*np.searchsorted(area, [first, first + len(weights)]))
+        their_weeks, columns = np.unique(week[rows], return_inverse=True)
+        present = np.zeros((len(weights), len(their_weeks)))
+        np.add.at(present, (area[rows] - first, columns), 1)
+        factors[np.ix_(their_weeks, their_weeks)] -= (present.T * weights) @ present
 
     absorbed = (np.bincount(area, log_price) * shrinkage)[area]
     terms = np.column_stack([factors, np.bincount(week, log_price - absorbed, n_weeks)])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelmart.operators.distributions import MAX_VALUES_PER_TASK, moments, oversized_groups
-from fuelmart.operators.joins import join_groups
+from fuelmart.operators.joins import broadcast_if_small, join_groups
 from fuelmart.session import checkpoint, ship_code_with_tasks
 
 # Keeps a value that lies on the limit from being dropped by float noise.
@@ -40,9 +40,10 @@ def clipped_means(
     oversized = oversized_groups(counts, keys, max_values)
     if oversized.isEmpty():
         return _clip_within_tasks(counts, keys, deviations)
+    oversized = broadcast_if_small(oversized)
     small = _clip_within_tasks(join_groups(counts, oversized, keys, "anti"), keys, deviations)
-    large = _clip_across_tasks(join_groups(counts, oversized, keys, "semi"), keys, deviations)
-    return small.unionByName(large)
+    large = checkpoint(join_groups(counts, oversized, keys, "semi"))
+    return small.unionByName(_clip_across_tasks(large, keys, deviations))
 
 
 def _clip_within_tasks(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
@@ -81,7 +82,7 @@ def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], deviations: float
     carried = [*keys, "n_rows", "plain_mean", "n_rounds"]
 
     first_pass = {"n_rows": F.col("n_values"), "plain_mean": mean, "n_rounds": F.lit(0)}
-    groups = checkpoint(moments(counts, keys).withColumns(first_pass))
+    groups = broadcast_if_small(moments(counts, keys).withColumns(first_pass))
     while not groups.where(unsettled).isEmpty():
         kept = (
             join_groups(counts, groups.where(unsettled), keys)
@@ -89,6 +90,6 @@ def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], deviations: float
             .select(*carried, "value", "n")
         )
         clipped = moments(kept, carried).withColumn("n_rounds", F.col("n_rounds") + 1)
-        groups = checkpoint(groups.where(~unsettled).unionByName(clipped))
+        groups = broadcast_if_small(groups.where(~unsettled).unionByName(clipped))
     result = groups.withColumnsRenamed({"n_values": "n_kept", "mean_value": "clipped_mean"})
     return result.select(*keys, *[F.col(name).cast(kind) for name, kind in _RESULT.items()])

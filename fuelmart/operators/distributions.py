@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fuelmart.operators.joins import join_groups
+from fuelmart.operators.joins import broadcast_if_small, join_groups
 from fuelmart.operators.ordering import running_totals
 from fuelmart.session import checkpoint
 
@@ -80,7 +80,7 @@ def moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     means = counts.groupBy(*keys).agg((F.sum(value * n) / F.sum(n)).alias("_mean"))
     squares = F.sum(n * F.pow(value - F.col("_mean"), 2))
     return (
-        join_groups(counts, means, keys)
+        join_groups(counts, broadcast_if_small(means), keys)
         .groupBy(*keys)
         .agg(
             F.sum(n).alias("n_values"),

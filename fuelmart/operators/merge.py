@@ -22,14 +22,22 @@ def dedupe_latest(
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`target` with each source row replacing the rows of its key, or added if the key is new.
+    """What SQL's `MERGE` makes of `target`: matched rows updated, new keys added, the rest kept.
 
     A source row brings all its values, nulls included. Null keys match nothing. The job fails
-    if several source rows match a target row, because the result would be arbitrary. Only the
-    source's counted keys are joined, so a small change does not shuffle a large target.
+    if several source rows match a target row, because the result would be arbitrary. A source
+    that `dedupe_latest` has reduced by the same keys is not shuffled or sorted again.
     """
-    claims = source.groupBy(*keys).agg(F.count("*").alias("_claims"))
+    values = [name for name in target.columns if name not in keys]
+    claims = F.count("*").over(Window.partitionBy(*keys))
+    incoming = source.select(*keys, F.struct(*values).alias("_new"), claims.alias("_claims"))
+    new, is_ambiguous = F.col("_new"), F.col("_stored") & (F.col("_claims") > 1)
     refusal = F.raise_error(F.concat(F.lit(DOUBLE_MATCH), F.to_json(F.struct(*keys))))
-    unclaimed = F.when(F.col("_claims") > 1, refusal).otherwise(F.col("_claims").isNull())
-    kept = target.join(claims, list(keys), "left").where(unclaimed)
-    return kept.select(*target.columns).unionByName(source)
+    updates = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
+    return (
+        target.withColumn("_stored", F.lit(True))
+        .join(incoming, list(keys), "full")
+        .where(F.when(is_ambiguous, refusal).otherwise(True))
+        .withColumns(updates)
+        .select(*target.columns)
+    )

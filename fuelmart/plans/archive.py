@@ -1,5 +1,6 @@
 """The archive of loaded batches, and the recovery of every other table from it."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,11 @@ def archive_batch(archive: Table, rows: DataFrame, batch_date: date | Column) ->
     archive.replace_partitions(rows.withColumn(BATCH_DATE, F.lit(batch_date)), grouped=True)
 
 
+def archived_rows(archive: Table, batch_dates: Iterable[date]) -> DataFrame:
+    """The batches of these dates, in raw's schema."""
+    return archive.read([day.isoformat() for day in batch_dates]).drop(BATCH_DATE)
+
+
 def archive_issues(archive: Table, rows: DataFrame) -> None:
     """Archive each issue under its latest week. Of issues that share one, the latest stays."""
     folders = (
@@ -36,17 +42,14 @@ def restore(warehouse: Warehouse) -> date | None:
 
     Returns the restored mark, or None if the archive is empty, in which case nothing is written.
     """
-    batch_dates = warehouse.archive.partitions()
+    batch_dates = [date.fromisoformat(label) for label in warehouse.archive.partitions()]
     if not batch_dates:
         return None
-    raw, grain = warehouse.raw, warehouse.grain
-    raw.replace(warehouse.archive.read().drop(BATCH_DATE))
-    winners = staging.typed_rows(staging.winning_rows(raw.read(), grain), grain)
-    warehouse.staging.replace(winners, tag=raw.version())
+    warehouse.raw.replace(archived_rows(warehouse.archive, batch_dates))
+    staging.rebuild(warehouse, deduplicate=True)
     fact.publish(warehouse)
-    mark = date.fromisoformat(batch_dates[-1])
-    store_mark(warehouse.control, mark)
-    return mark
+    store_mark(warehouse.control, batch_dates[-1])
+    return batch_dates[-1]
 
 
 def restored_totals(warehouse: Warehouse) -> DataFrame:

@@ -14,8 +14,9 @@ def compact(warehouse: Warehouse) -> DataFrame:
     Returns the kept rows with `n_versions`, the number of rows that each one stands for.
     """
     raw, grain = warehouse.raw, warehouse.grain
-    winner = F.max_by(F.struct(*grain.raw.names), F.struct(*precedence(grain)))
-    versions = raw.read().groupBy(*raw_key(grain))
+    rows = raw.read_numbered()
+    winner = F.max_by(F.struct(*grain.raw.names), F.struct(*precedence(rows, grain)))
+    versions = rows.groupBy(*raw_key(grain))
     counted = versions.agg(winner.alias("winner"), F.count("*").alias("n_versions"))
     kept = checkpoint(counted.select("winner.*", "n_versions"))
     raw.replace(kept.drop("n_versions"))

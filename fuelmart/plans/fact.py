@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelmart.functions.dates import as_date
-from fuelmart.operators.merge import upsert
 from fuelmart.plans.calendar import calendar_attributes, calendar_covering
-from fuelmart.plans.staging import typed_rows, winning_rows
+from fuelmart.plans.staging import merge_raw
 from fuelmart.plans.warehouse import Warehouse
 from fuelmart.schemas import (
     DAY,
@@ -62,13 +61,13 @@ def rewrite_touched_weeks(warehouse: Warehouse, last_merged: date) -> list[date]
 
     Returns those weeks. The files of all other weeks are neither read nor written.
     """
-    raw, fact, grain = warehouse.raw.read(), warehouse.fact, warehouse.grain
+    raw, fact = warehouse.raw.read_numbered(), warehouse.fact
     touched = raw.where(F.col(ISSUE) > last_merged).select(as_date(WEEK)).distinct()
     weeks = sorted(week for (week,) in touched.collect())
     if weeks:
-        winners = typed_rows(winning_rows(raw.where(as_date(WEEK).isin(weeks)), grain), grain)
         stored = fact.read([week.isoformat() for week in weeks])
-        fact.replace_partitions(upsert(stored, winners, grain.keys))
+        versions = raw.where(as_date(WEEK).isin(weeks))
+        fact.replace_partitions(merge_raw(stored, versions, warehouse.grain))
     return weeks
 
 

@@ -9,6 +9,10 @@ from fuelmart.operators.cleaning import conform
 from fuelmart.operators.merge import dedupe_latest, upsert
 from fuelmart.plans.warehouse import Warehouse
 from fuelmart.schemas import BY_AREA, MARGIN, UNIT, WEEK, WEEK_END, WHOLESALE, Grain
+from fuelmart.sources.tables import WRITE_NUMBER
+
+# Marks a staging table that is a plain copy of raw. It has no row of its own to preserve.
+_WITH_REPEATS = "with-repeats"
 
 
 def conversions() -> dict[str, Column]:
@@ -32,14 +36,21 @@ def raw_key(grain: Grain = BY_AREA) -> list[Column]:
     return [as_date(WEEK).alias(WEEK) if name == WEEK else F.col(name) for name in grain.keys]
 
 
-def precedence(grain: Grain = BY_AREA) -> list[str]:
-    """The columns by which the greatest raw row of a key wins."""
-    return [WEEK, *grain.arrival]
+def precedence(raw: DataFrame, grain: Grain = BY_AREA) -> list[str]:
+    """The columns by which a key's greatest row wins. In stored raw, later loads win ties."""
+    return [WEEK, *grain.arrival, *({WRITE_NUMBER} & set(raw.columns))]
 
 
 def winning_rows(raw: DataFrame, grain: Grain = BY_AREA) -> DataFrame:
-    """The one raw row per key that staging takes."""
-    return dedupe_latest(raw, raw_key(grain), precedence(grain))
+    """The one raw row per key that staging takes, with its week start as a date."""
+    _, *tie_breaks = precedence(raw, grain)
+    dated = raw.withColumns({"_start": F.col(WEEK), WEEK: as_date(WEEK)})
+    return dedupe_latest(dated, grain.keys, ["_start", *tie_breaks]).drop("_start")
+
+
+def merge_raw(staged: DataFrame, raw: DataFrame, grain: Grain = BY_AREA) -> DataFrame:
+    """`staged` with each key's winning raw row in place of its own, or added to it."""
+    return upsert(staged, typed_rows(winning_rows(raw, grain), grain), grain.keys)
 
 
 def refresh(warehouse: Warehouse) -> None:
@@ -48,17 +59,22 @@ def refresh(warehouse: Warehouse) -> None:
     Staging remembers the version of raw that it last absorbed, so only the months appended to
     since then are read and rewritten. If it has no such record, everything is merged.
     """
-    raw, staging, grain = warehouse.raw, warehouse.staging, warehouse.grain
+    raw, staging = warehouse.raw, warehouse.staging
     staging.ensure()
     months = raw.partitions_since(staging.tag())
-    if months == []:
-        return
-    winners = typed_rows(winning_rows(raw.read(months), grain), grain)
-    merged = upsert(staging.read(months), winners, grain.keys)
-    write = staging.replace if months is None else staging.replace_partitions
-    write(merged, tag=raw.version())
-
-
-def rebuild(warehouse: Warehouse) -> None:
-    """Replace staging with a typed copy of raw. Nothing is deduplicated, so keys may repeat."""
-    warehouse.staging.replace(typed_rows(warehouse.raw.read(), warehouse.grain))
+    if staging.tag() == _WITH_REPEATS:
+        rebuild(warehouse, deduplicate=True)
+    elif months != []:
+        merged = merge_raw(staging.read(months), raw.read_numbered(months), warehouse.grain)
+        write = staging.replace if months is None else staging.replace_partitions
+        write(merged, tag=raw.version())
+
+
+def rebuild(warehouse: Warehouse, deduplicate: bool = False) -> None:
+    """Replace staging with a typed copy of raw: of every row, or only of each key's winner."""
+    raw, grain = warehouse.raw, warehouse.grain
+    if deduplicate:
+        rows, tag = winning_rows(raw.read_numbered(), grain), raw.version()
+    else:
+        rows, tag = raw.read(), _WITH_REPEATS
+    warehouse.staging.replace(typed_rows(rows, grain), tag)

@@ -10,7 +10,7 @@ from fuelmart.config import LoadConfig
 from fuelmart.operators.cleaning import keep_values
 from fuelmart.operators.validation import describe_failures, rule_failures
 from fuelmart.plans import fact, staging
-from fuelmart.plans.archive import archive_batch
+from fuelmart.plans.archive import archive_batch, archived_rows
 from fuelmart.plans.batches import gate_rules
 from fuelmart.plans.control import marking_issue, read_mark, store_mark
 from fuelmart.plans.issues import LOADED, REJECTED, IssueRun, batches_of, by_issue, judge_issues
@@ -83,12 +83,24 @@ def _report(feed: DataFrame, config: LoadConfig, runs: list[IssueRun]) -> LoadRe
 def _write(
     rows: DataFrame, runs: list[IssueRun], warehouse: Warehouse, stop_after: str = "mark"
 ) -> None:
+    """Raw takes its rows from the archive, which is far smaller than the issues they came in.
+
+    Only a batch that lost its folder to a later one of the same date is cut out a second time.
+    """
     latest_issue = {run.mark_after: run.issue_date for run in runs}
     folders = {issue: batch_date for batch_date, issue in latest_issue.items()}
-    archived = keep_values(rows, ISSUE, folders)
+    displaced = [run.issue_date for run in runs if run.issue_date not in folders]
+
+    def write_archive() -> None:
+        archive_batch(warehouse.archive, keep_values(rows, ISSUE, folders), by_issue(folders))
+
+    def write_raw() -> None:
+        archived = archived_rows(warehouse.archive, latest_issue)
+        warehouse.raw.append(archived.unionByName(keep_values(rows, ISSUE, displaced)))
+
     writes = {
-        "archive": lambda: archive_batch(warehouse.archive, archived, by_issue(folders)),
-        "raw": lambda: warehouse.raw.append(rows),
+        "archive": write_archive,
+        "raw": write_raw,
         "staging": lambda: staging.refresh(warehouse),
         "fact": lambda: fact.publish(warehouse),
         "mark": lambda: store_mark(warehouse.control, max(latest_issue), runs[-1].issue_date),

@@ -22,6 +22,7 @@ from fuelmart.operators.validation import ValidationError, check_schema
 from fuelmart.sources import files
 
 FULL, PARTITIONS, APPEND = "full", "partitions", "append"
+WRITE_NUMBER = "write_number"
 
 _WRITE_FOLDER = re.compile(rf"write=(\d+)-({FULL}|{PARTITIONS}|{APPEND})-([0-9a-f]+)-?([\w-]*)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -102,6 +103,10 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The present rows, which later writes do not affect; only some `partitions` if given."""
+        return self.read_numbered(partitions).drop(WRITE_NUMBER)
+
+    def read_numbered(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """As `read`, with the number of the write that stored each row; null for the origin's."""
         writes = self._current_writes()
         if self.layout is None or (partitions is None and len(writes) == 1):
             folders = [write.folder for write in writes]
@@ -127,16 +132,22 @@ class Table:
         return sorted(self._partition_folders(writes[versions.index(version) + 1 :]))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, which a retention job may remove."""
+        """Replaced partitions and replaced or failed writes, which a retention job may remove."""
         current = self._current_writes()
         latest = current[-1].number if current else 0
         earlier = (write for write in self._all_writes() if write.number < latest)
-        return [write.folder for write in earlier if write not in current]
+        unused = {write.folder for write in earlier if write not in current}
+        if self.layout is not None:
+            in_use = self._partition_folders(current)
+            for write in current:
+                for label, folders in self._partition_folders([write]).items():
+                    unused |= set(folders) - set(in_use[label])
+        return sorted(unused)
 
     def ensure(self) -> None:
         """Create the table, typed and empty, unless it exists."""
         if not self.exists():
-            self.replace(self._scan([]))
+            self.replace(self._no_rows())
 
     def replace(self, frame: DataFrame, tag: str = "", grouped: bool = False) -> str:
         """Make `frame` the whole table, and return the plain Parquet folder that holds it."""
@@ -203,10 +214,16 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.parquet(*folders).select(*map(named, self.schema.names))
+            return self._no_rows().withColumn(WRITE_NUMBER, F.lit(0))
+        schema = T.StructType([*self.schema, T.StructField("write", T.StringType())])
+        reader = self.spark.read.schema(schema).options(
+            basePath=self.path, ignoreCorruptFiles=False, ignoreMissingFiles=False
+        )
+        number = F.substring_index("write", "-", 1).cast("int").alias(WRITE_NUMBER)
+        return reader.parquet(*folders).select(*map(named, self.schema.names), number)
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def _inherited(self, writes: list[_Write], partitions: Collection[str] | None) -> DataFrame:
         rows = self.origin

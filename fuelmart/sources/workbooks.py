@@ -68,6 +68,9 @@ def decode_sheets(workbooks: DataFrame, sheet_format: SheetFormat = SheetFormat(
 
     Each data row has its `sheet_row` and its non-null `cells` by header. Each file adds one row
     without a `sheet_row`, which holds its `headers` or the `error` that made it unreadable.
+
+    A scan packs the largest files into the same task. They are dealt out afresh, since moving a
+    file costs far less than decoding it.
     """
     ship_code_with_tasks()
     row_type = to_arrow_type(_DECODED)
@@ -83,14 +86,7 @@ def decode_sheets(workbooks: DataFrame, sheet_format: SheetFormat = SheetFormat(
                 yield from rows
 
     files = workbooks.select(WORKBOOK, "file_name", RECEIVED, "file_bytes")
-    return _spread(files).mapInArrow(decode, _DECODED)
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Deal the files out: a scan packs the largest together, and moving one is cheap."""
-    spark = files.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), WORKBOOK)
+    return files.repartition(WORKBOOK).mapInArrow(decode, _DECODED)
 
 
 def _as_batches(identity: list, rows: Iterator[tuple], row_type: pa.DataType) -> list:

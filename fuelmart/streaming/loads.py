@@ -65,10 +65,10 @@ def upsert_arriving_rows(
     position and always give way. A batch rewrites only the months that it touches.
     """
     grain = warehouse.grain
-    source_type = T.StructType([grain.raw[name] for name in precedence(grain)])
+    source_type = T.StructType([grain.raw[name] for name in precedence(feed, grain)])
     schema = T.StructType([*grain.staging, T.StructField(_SOURCE, source_type)])
     staging = replace(warehouse.staging, schema=schema)
-    sources = conversions() | {_SOURCE: F.struct(*precedence(grain))}
+    sources = conversions() | {_SOURCE: F.struct(*precedence(feed, grain))}
 
     def merge(batch: DataFrame, _: str) -> None:
         if months := staging.layout.partitions_of(batch):

@@ -51,9 +51,10 @@ def test_upsert_refuses_two_source_rows_for_one_target_row(spark):
         upsert(target, source, ["key"]).count()
 
 
-def test_upsert_leaves_one_row_where_the_target_repeated_a_matched_key(spark):
+def test_upsert_treats_repeats_that_are_not_ambiguous_as_sql_merge_does(spark):
     target = frame(spark, PAIRS, [("a", 1), ("a", 2)])
-    assert values(upsert(target, frame(spark, PAIRS, [("a", 3)]), ["key"])) == [("a", 3)]
+    source = frame(spark, PAIRS, [("a", 3), ("b", 4), ("b", 5)])
+    assert values(upsert(target, source, ["key"])) == [("a", 3), ("a", 3), ("b", 4), ("b", 5)]
 
 
 KEYED = st.dictionaries(st.sampled_from("abcde"), st.none() | st.integers(0, 9))

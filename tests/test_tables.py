@@ -27,8 +27,9 @@ def new_table(spark, tmp_path):
     return lambda **options: Table(spark, f"{tmp_path}/t", T.StructType.fromDDL(COLUMNS), **options)
 
 
-def test_ensure_creates_a_typed_empty_table_only_once(new_table, rows):
-    table = new_table()
+@pytest.mark.parametrize("layout", [None, Layout("day")])
+def test_ensure_creates_a_typed_empty_table_only_once(new_table, rows, layout):
+    table = new_table(layout=layout)
     assert not table.exists()
     table.ensure()
     assert table.exists()
@@ -87,13 +88,14 @@ def test_files_of_a_write_that_never_finished_are_not_read(new_table, rows):
 
 def test_replacing_partitions_touches_no_others_and_is_traceable(new_table, rows):
     table = new_table(layout=Layout("day"))
-    table.replace(rows((ONE, 1), (TWO, 2), (TWO, 3)))
+    first = table.replace(rows((ONE, 1), (TWO, 2), (TWO, 3)))
     start = table.version()
     assert table.partitions_since(start) == []
     table.replace_partitions(rows((TWO, 4), (THREE, 5)))
     assert values(table.read()) == [(ONE, 1), (TWO, 4), (THREE, 5)]
     assert values(table.read(["2024-01-02", "2030-01-01"])) == [(TWO, 4)]
     assert table.partitions_since(start) == ["2024-01-02", "2024-01-03"]
+    assert table.unused_folders() == [f"{first}/day=2024-01-02"]
     table.replace(rows((THREE, 6)))
     assert values(table.read()) == [(THREE, 6)]
     assert table.partitions_since(start) is None
