@@ -6,6 +6,7 @@ WITH changes AS (
     JOIN (SELECT * REPLACE (data_inicial + 7 AS data_inicial) FROM staged_prices) AS earlier
         USING (data_inicial, estado, area_id, produto)
     JOIN fuel_states USING (estado)
+    WHERE later.preco_medio_revenda > 0 AND earlier.preco_medio_revenda > 0
     GROUP BY produto, data_inicial, fuel_states.regiao
 )
 SELECT produto, data_inicial, if(min(change) > 0, 'rise', 'fall') AS direction,

@@ -13,6 +13,12 @@ def decimal_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.cast_outcomes(Dataset(spark, data_dir).raw)
 
 
+def misspelt_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the states, products and units that loads refuse only for their spelling."""
+    data = Dataset(spark, data_dir)
+    return values.misspellings(data.feed, data.config)
+
+
 def cross_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the contradictions between columns that the gate lets through into the fact."""
     data = Dataset(spark, data_dir)
@@ -24,6 +30,11 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.duplicate_keys(Dataset(spark, data_dir).raw)
 
 
+def resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spreadsheets that arrived more than once, each of which raw would hold again."""
+    return versions.file_copies(Dataset(spark, data_dir).workbooks)
+
+
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the overlapping issues into a history of when each published price held."""
     return versions.revision_history(Dataset(spark, data_dir).feed)

@@ -1,20 +1,26 @@
-"""Faults in single rows that the validation gate does not catch."""
+"""Faults in single rows: what the loads drop without saying why, and what they let through."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fuelmart.config import LoadConfig
 from fuelmart.functions.columns import as_rows, named
 from fuelmart.functions.dates import date_year
 from fuelmart.functions.numbers import decimal_places, exceeds, is_number_text
+from fuelmart.functions.text import bare_spelling
+from fuelmart.operators.validation import in_set, rule_failures
 from fuelmart.schemas import (
+    ISSUE,
     MARGIN,
     MONEY,
     PRICE,
+    PRODUCT,
     REGION,
     STATE,
     STATIONS,
+    UNIT,
     WEEK,
     WEEK_END,
     WHOLESALE,
@@ -50,6 +56,23 @@ def cast_outcomes(raw: DataFrame, columns: Sequence[str] = (WHOLESALE, MARGIN))
     )
 
 
+def misspellings(feed: DataFrame, config: LoadConfig) -> DataFrame:
+    """Refused values that differ from an allowed one only in case, accents or punctuation."""
+    allowed = {STATE: config.states, PRODUCT: config.products, UNIT: config.units}
+    refused = rule_failures(feed, [in_set(name, names) for name, names in allowed.items()], [ISSUE])
+    candidates = F.coalesce(
+        *[F.when(F.col("column_name") == name, F.lit(list(allowed[name]))) for name in allowed]
+    )
+    spelling = bare_spelling(F.col("cell_value"))
+    meant = F.array_min(F.filter(candidates, lambda name: bare_spelling(name) == spelling))
+    return (
+        refused.groupBy("column_name", F.col("failure_case").alias("cell_value"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.min(ISSUE).alias("first_issue"))
+        .withColumn("allowed_value", meant)
+        .where(F.isnotnull("allowed_value"))
+    )
+
+
 def inconsistencies(fact: DataFrame, states: DataFrame) -> DataFrame:
     """Per state and year, how many rows have columns that contradict each other.
 

@@ -1,11 +1,22 @@
-"""Keys that were delivered more than once."""
+"""Keys and files that were delivered more than once."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelmart.operators.merge import dedupe_latest
 from fuelmart.plans.staging import raw_key
-from fuelmart.schemas import BY_AREA, ISSUE, KEY, PRICE, PRODUCT, ROW_ID, STATE, WEEK
+from fuelmart.schemas import (
+    BY_AREA,
+    ISSUE,
+    KEY,
+    PRICE,
+    PRODUCT,
+    RECEIVED,
+    ROW_ID,
+    STATE,
+    WEEK,
+    WORKBOOK,
+)
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
@@ -45,3 +56,17 @@ def revision_history(feed: DataFrame) -> DataFrame:
             F.lead(ISSUE).over(issues).alias("valid_to"),
         )
     )
+
+
+def file_copies(workbooks: DataFrame) -> DataFrame:
+    """One row per content that arrived more than once. Only digests are shuffled, not files."""
+    return (
+        workbooks.groupBy(F.sha2("file_bytes", 256).alias("sha256"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.min_by(WORKBOOK, F.struct(RECEIVED, WORKBOOK)).alias("first_workbook_id"),
+            F.min(RECEIVED).alias("first_received"),
+            F.max(RECEIVED).alias("last_received"),
+        )
+        .where(F.col("n_files") > 1)
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelmart.functions.columns import named
-from fuelmart.operators.joins import join_groups
+from fuelmart.operators.joins import broadcast_if_small, join_groups
 from fuelmart.session import checkpoint
 
 
@@ -46,7 +46,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        join_groups(ranged, offsets, [*keys, "_range"])
+        join_groups(ranged, broadcast_if_small(offsets), [*keys, "_range"])
         .withColumn("running_total", F.col("_offset") + F.sum(weight).over(so_far))
         .drop("_range", "_offset")
     )

@@ -61,12 +61,13 @@ def rewrite_touched_weeks(warehouse: Warehouse, last_merged: date) -> list[date]
 
     Returns those weeks. The files of all other weeks are neither read nor written.
     """
-    raw, fact = warehouse.raw.read_numbered(), warehouse.fact
-    touched = raw.where(F.col(ISSUE) > last_merged).select(as_date(WEEK)).distinct()
+    raw, fact = warehouse.raw, warehouse.fact
+    touched = raw.read().where(F.col(ISSUE) > last_merged).select(as_date(WEEK)).distinct()
     weeks = sorted(week for (week,) in touched.collect())
     if weeks:
         stored = fact.read([week.isoformat() for week in weeks])
-        versions = raw.where(as_date(WEEK).isin(weeks))
+        months = {week.replace(day=1).isoformat() for week in weeks}
+        versions = raw.read_numbered(months).where(as_date(WEEK).isin(weeks))
         fact.replace_partitions(merge_raw(stored, versions, warehouse.grain))
     return weeks
 

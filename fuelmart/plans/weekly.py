@@ -46,6 +46,7 @@ def load_issues(
     accident or at `stop_after`, is completed by running again.
     """
     if (settled_before := marking_issue(warehouse.control)) is not None:
+        log.info("issues before %s were settled by earlier runs", settled_before)
         feed = feed.where(F.col(ISSUE) >= settled_before)
     mark = read_mark(warehouse.control, config.default_mark)
     report = _report(feed, config, judge_issues(feed, config, mark))

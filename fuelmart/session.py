@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,20 @@ import fuelmart
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Stream state can outgrow an executor's heap, so a cluster keeps it on disk.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session on this machine with `cores` threads, or wherever `spark-submit` says."""
     options = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    if cores is not None:
-        options |= _single_machine_settings(cores)
+    options |= _CLUSTER_SETTINGS if cores is None else _single_machine_settings(cores)
     options |= settings or {}
     return SparkSession.builder.appName("fuelmart").config(map=options).getOrCreate()
 
@@ -31,6 +38,7 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.icu.caseMappings.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
@@ -62,7 +70,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     context = frame.sparkSession.sparkContext
     folder = shared_folder(frame.sparkSession)
-    if context.getCheckpointDir() is None:
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return frame.checkpoint()
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fuelmart.functions.columns import as_rows, kind_of
 from fuelmart.functions.dates import from_day_serial
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 MISSING_WORDS = ("", "N/A", "n/a", "NA", "#N/A", "null", "NULL", "None", "NaN", "nan")
 
 MIN_HEADER_CELLS = 3
-ROWS_PER_BATCH = 5_000
+ROWS_PER_BATCH = 1_000
 
 _FITTING_CELLS = {"text": [TEXT], "boolean": [BOOLEAN]}
 
@@ -73,28 +73,30 @@ def decode_sheets(workbooks: DataFrame, sheet_format: SheetFormat = SheetFormat(
     file costs far less than decoding it.
     """
     ship_code_with_tasks()
-    row_type = to_arrow_type(_DECODED)
+    schema = to_arrow_schema(_DECODED)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in zip(*batch.columns, strict=True):
                 *identity, content = (value.as_py() for value in file)
                 try:
-                    rows = _as_batches(identity, _file_rows(content, sheet_format), row_type)
+                    rows = _held_back(identity, _file_rows(content, sheet_format), schema)
                 except UNREADABLE as error:
-                    rows = _as_batches(identity, iter([(None, None, None, repr(error))]), row_type)
+                    rows = _held_back(identity, iter([(None, None, None, repr(error))]), schema)
                 yield from rows
 
     files = workbooks.select(WORKBOOK, "file_name", RECEIVED, "file_bytes")
     return files.repartition(WORKBOOK).mapInArrow(decode, _DECODED)
 
 
-def _as_batches(identity: list, rows: Iterator[tuple], row_type: pa.DataType) -> list:
-    """Hold a sheet (2**20 rows at most) to its end, so a file that breaks late gives no rows."""
-    batches = []
-    while chunk := [(*identity, *row) for row in islice(rows, ROWS_PER_BATCH)]:
-        batches.append(pa.RecordBatch.from_struct_array(pa.array(chunk, row_type)))
-    return batches
+def _held_back(identity: list, rows: Iterator[tuple], schema: pa.Schema) -> pa.RecordBatchReader:
+    """Keep a file's rows, compressed, until the last one, so a file that breaks late gives none."""
+    held = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(held, schema, options=options) as writer:
+        while chunk := [(*identity, *row) for row in islice(rows, ROWS_PER_BATCH)]:
+            writer.write(pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema))))
+    return pa.ipc.open_stream(held.getvalue())
 
 
 def _file_rows(content: bytes, sheet_format: SheetFormat) -> Iterator[tuple]:

@@ -32,6 +32,9 @@ UNREADABLE = (
 _DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 
+# Some workbooks declare that they count their days from 1904-01-01 instead.
+_DAYS_BEFORE_1904 = 1462
+
 Cell = tuple[int, str, str]
 
 
@@ -43,7 +46,7 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[Cell]]]:
     with ZipFile(io.BytesIO(content)) as package:
         book = fromstring(package.read("xl/workbook.xml"))
         ns = book.tag.removesuffix("workbook")
-        value_of = _cell_reader(package, ns)
+        value_of = _cell_reader(package, book, ns)
         number = 0
         for row in _stream(package, _first_sheet(package, book, ns), f"{ns}row"):
             number = int(row.get("r", number + 1))
@@ -56,15 +59,18 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[Cell]]]:
             yield number, cells
 
 
-def _cell_reader(package: ZipFile, ns: str) -> Callable[[Element], tuple[str, str | None]]:
+def _cell_reader(package: ZipFile, book: Element, ns: str) -> Callable[[Element], tuple]:
     strings = [_text(item, ns) for item in _stream(package, "xl/sharedStrings.xml", f"{ns}si")]
     date_styles, value_tag = _date_styles(package, ns), f"{ns}v"
+    from_1904 = any(item.get("date1904") in ("1", "true") for item in book)
 
     def value_of(cell: Element) -> tuple[str, str | None]:
         stored = cell.findtext(value_tag)
         match cell.get("t", "n"):
+            case "n" if stored and cell.get("s", "0") in date_styles:
+                return DATE, str(float(stored) + _DAYS_BEFORE_1904) if from_1904 else stored
             case "n" if stored:
-                return DATE if cell.get("s", "0") in date_styles else NUMBER, stored
+                return NUMBER, stored
             case "s" if stored:
                 return TEXT, strings[int(stored)]
             case "inlineStr" if (inline := cell.find(f"{ns}is")) is not None:

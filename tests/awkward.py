@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 
 from fuelmart.config import DIESEL, ETHANOL, PETROL, STATION_FUELS
 from fuelmart.schemas import CONTROL_SCHEMA, MARK, MARK_TIME, STAGING_SCHEMA
-from tests.builders import at, deliver, feed_row, staged_row, sunday
+from tests.builders import at, deliver, feed_row, sheet_row, staged_row, sunday, workbook
 
 REGIONS = {"ACRE": "NORTE", "PARA": "NORTE", "PARANA": "SUL", "SAO PAULO": "SUDESTE"}
 AREAS = [("ACRE", -3), ("ACRE", 1), ("PARA", 1), ("PARANA", 63), ("PARANA", 64)] + [
@@ -29,6 +29,8 @@ NUMBER_TEXTS = [
 NOTES = [None] * 40 + ["-", "N/A", "null", "\u00e9", "e\u0301", "⛽", "x" * 20_000]
 FAULTS = [
     {"estado": "acre"},
+    {"estado": "S\u00e3o Paulo"},
+    {"estado": "PARA\u0301 "},
     {"estado": "-"},
     {"estado": None, "unidade_medida": "R$/L"},
     {"unidade_medida": None},
@@ -52,6 +54,14 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
         "station_fuel": [True] * 5 + [False],
     }
     pq.write_table(pa.table(products), folder / "fuel_products.parquet")
+    first, second = (workbook([sheet_row(week)]) for week in (0, 1))
+    files = {
+        "workbook_id": [1, 2, 3, 4],
+        "file_name": ["prices.xlsx"] * 4,
+        "received_at": [at(sunday(2), hour) for hour in (9, 8, 8, 8)],
+        "file_bytes": [first, first, first, second],
+    }
+    pq.write_table(pa.table(files), folder / "price_workbooks.parquet")
     return str(folder)
 
 

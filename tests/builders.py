@@ -138,7 +138,7 @@ def sheet_row(week=0, state="ACRE", product=PETROL, price=5.0, unit="R$/l", whol
 
 
 def workbook(
-    rows, headers=SHEET_HEADERS, header_row=18, ending="</sheetData></worksheet>"
+    rows, headers=SHEET_HEADERS, header_row=18, properties="", ending="</sheetData></worksheet>"
 ) -> bytes:
     """An .xlsx file whose first sheet is stored second, with a title above the headers."""
     strings = []
@@ -161,7 +161,7 @@ def workbook(
     content = io.BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED) as package:
         for name, text in _FIXED_PARTS.items():
-            package.writestr(name, text)
+            package.writestr(name, text.replace("<sheets>", f"{properties}<sheets>"))
         package.writestr("xl/worksheets/sheet2.xml", sheet + ending)
         package.writestr("xl/sharedStrings.xml", f"<sst {_MAIN}>{''.join(strings)}</sst>")
     return content.getvalue()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fuelmart.operators.validation import ValidationError
-from fuelmart.session import CHECKPOINT_SETTING, scratch_folder
 from fuelmart.sources.catalog import register_table
 from fuelmart.sources.tables import Layout, Table, parquet_roundtrip
 from tests.builders import files_under, frame, values
@@ -138,8 +137,3 @@ def test_a_catalog_name_moves_to_a_new_folder_and_leaves_the_old_files(spark, ne
         named = register_table(spark, "moving_name", folder, table.schema, "day")
     assert values(named) == [(TWO, 1)]
     assert files_under(folders[0])
-
-
-def test_scratch_folders_lie_in_the_shared_folder(spark):
-    assert scratch_folder(spark, "x").startswith(spark.conf.get(CHECKPOINT_SETTING))
-    assert scratch_folder(spark, "x") != scratch_folder(spark, "x")

@@ -66,6 +66,13 @@ def test_number_columns_never_parse_text(spark):
     assert found == [datetime(2012, 12, 30, 3), None]
 
 
+def test_dates_counted_from_1904_or_stored_as_iso_text_mean_the_same(spark):
+    cells = [RawCell('s="1"><v>39811</v></c>'), RawCell('t="d"><v>2012-12-30T00:00:00</v></c>')]
+    sheets = decoded(spark, workbook([cells], properties='<workbookPr date1904="1"/>'))
+    found = values(workbooks.declared_rows(sheets), "data_inicial", "data_final")
+    assert found == [(datetime(2012, 12, 30),) * 2]
+
+
 def test_headers_match_exactly_in_any_order_and_the_leftmost_counts(spark):
     content = workbook([["a", "b", "c", "d"]], ["PRODUTO", "ESTADO", "ESTADO", "Região"])
     rows = workbooks.declared_rows(decoded(spark, content))
