@@ -46,6 +46,8 @@ class Job:
             extras = T.StructType.fromDDL(settings["extra_columns"])
             grain = replace(grain, raw=T.StructType([*grain.raw, *extras]))
         warehouse = Warehouse(spark, settings["warehouse"], grain, settings.get("tables", {}))
+        if undeclared := warehouse.raw.undeclared_columns():
+            raise ValueError(f"raw also holds {undeclared}; check source_kind and extra_columns")
         config = LoadConfig.from_settings(settings.get("allowed", {}))
         return cls(settings.get("source"), kind, warehouse, config)
 

@@ -79,16 +79,23 @@ def estimate_distinct(frame: DataFrame, by: str, label: str) -> DataFrame:
     The overall figures come from merging the per-group sketches, so the table is read once.
     Values are hashed first because sketches take few types and would overlook the empty text.
     """
-    summaries = []
-    for field in frame.schema:
-        value = present_value(field)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        name = F.lit(field.name).alias("column_name")
-        summaries.append(F.struct(name, F.count(value).alias("n_values"), sketch.alias("sketch")))
+    hashes = [
+        F.when(present_value(field).isNotNull(), F.xxhash64(named(field.name))).alias(field.name)
+        for field in frame.schema
+    ]
+    summaries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(named(name)).alias("n_values"),
+            F.hll_sketch_agg(named(name), SKETCH_BITS).alias("sketch"),
+        )
+        for name in frame.columns
+    ]
     sketches = (
-        frame.groupBy(by)
+        frame.select(named(by).alias("_group"), *hashes)
+        .groupBy("_group")
         .agg(F.array(*summaries).alias("summaries"))
-        .withColumn(label, F.explode(F.array(named(by).cast("string"), F.lit("ALL"))))
+        .withColumn(label, F.explode(F.array(F.col("_group").cast("string"), F.lit("ALL"))))
         .select(label, F.inline("summaries"))
     )
     names = frame.sparkSession.tvf.explode(F.lit(frame.columns)).toDF("column_name")

@@ -131,6 +131,14 @@ class Table:
             return None
         return sorted(self._partition_folders(writes[versions.index(version) + 1 :]))
 
+    def undeclared_columns(self) -> list[str]:
+        """Columns of the newest partition that the schema lacks, and a rewrite would thus lose."""
+        located = self._partition_folders(self._current_writes())
+        if not located:
+            return []
+        stored = self.spark.read.parquet(located[max(located)][-1])
+        return stored.drop(*self.schema.names).columns
+
     def unused_folders(self) -> list[str]:
         """Replaced partitions and replaced or failed writes, which a retention job may remove."""
         current = self._current_writes()

@@ -84,6 +84,8 @@ def test_spreadsheets_load_and_replay_from_a_landing_folder(run, inbox, warehous
     for job, price in (("weekly", 5.0), ("replay", 5.5), ("watch", 5.5)):
         assert run(job, "--source-kind", "workbooks") == EXIT_OK
         assert values(fact.read(), PRICE) == [price]
+    with pytest.raises(ValueError, match="check source_kind"):
+        run("compact")
 
 
 def test_queries_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
