@@ -17,7 +17,7 @@ def trend(
 ) -> DataFrame:
     """Plain and station-weighted prices per product, region and `period` of the calendar.
 
-    Only weekly totals are joined to the calendar, never the fact itself.
+    Only weekly totals meet the calendar, so neither side of the join grows with the areas.
     """
     weight = measures.station_weight().cast("double")
     weeks = (

@@ -15,7 +15,7 @@ from fuelmart.operators.ordering import running_totals
 from fuelmart.session import checkpoint
 
 # The most distinct values of one group that a single task is asked to hold.
-MAX_VALUES_PER_TASK = 200_000
+MAX_VALUES_PER_TASK = 50_000
 
 
 def value_counts(

@@ -38,7 +38,8 @@ def raw_key(grain: Grain = BY_AREA) -> list[Column]:
 
 def precedence(raw: DataFrame, grain: Grain = BY_AREA) -> list[str]:
     """The columns by which a key's greatest row wins. In stored raw, later loads win ties."""
-    return [WEEK, *grain.arrival, *({WRITE_NUMBER} & set(raw.columns))]
+    load_order = [WRITE_NUMBER] if WRITE_NUMBER in raw.columns else []
+    return [WEEK, *grain.arrival, *load_order]
 
 
 def winning_rows(raw: DataFrame, grain: Grain = BY_AREA) -> DataFrame:

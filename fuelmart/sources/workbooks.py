@@ -86,7 +86,7 @@ def decode_sheets(workbooks: DataFrame, sheet_format: SheetFormat = SheetFormat(
                 yield from rows
 
     files = workbooks.select(WORKBOOK, "file_name", RECEIVED, "file_bytes")
-    return files.repartition(WORKBOOK).mapInArrow(decode, _DECODED)
+    return files.hint("rebalance", WORKBOOK).mapInArrow(decode, _DECODED)
 
 
 def _held_back(identity: list, rows: Iterator[tuple], schema: pa.Schema) -> pa.RecordBatchReader:

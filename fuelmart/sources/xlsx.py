@@ -1,6 +1,7 @@
 """The cell values of an .xlsx file's first sheet. This runs inside tasks, once per file."""
 
 import io
+import lzma
 import posixpath
 import re
 import struct
@@ -22,8 +23,10 @@ UNREADABLE = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
+    lzma.LZMAError,
     struct.error,
     zlib.error,
 )

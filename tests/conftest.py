@@ -14,12 +14,11 @@ from tests.awkward import write_awkward_dataset
 def spark(tmp_path_factory):
     """The zone had daylight saving that began on Sundays at midnight, exactly when weeks start."""
     session = build_session(
-        os.cpu_count(),
-        {
+        cores=8,
+        settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
-            "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )

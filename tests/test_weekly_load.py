@@ -97,15 +97,13 @@ def test_a_weekly_run_also_merges_what_others_appended_to_raw(spark, warehouse):
     assert prices(warehouse) == [(sunday(0), 5.5), (sunday(9), 5.0)]
 
 
-@pytest.mark.parametrize("old_row_is_stored", [True, False])
-def test_a_newly_loaded_row_wins_an_exact_tie(spark, warehouse, old_row_is_stored):
-    old = feed(spark, *[feed_row(area, price=9.0, area_id=area) for area in range(20)])
-    if old_row_is_stored:
-        warehouse.raw.append(old)
-    else:
-        warehouse = replace(warehouse, origins={"raw": old})
-    load(warehouse, *[feed_row(area, area_id=area) for area in range(20)])
-    assert prices(warehouse) == [(sunday(0), 5.0)] * 20
+@pytest.mark.parametrize(("n_old", "n_new"), [(300, 20), (20, 300)])
+def test_a_newly_loaded_row_wins_an_exact_tie(spark, warehouse, n_old, n_new):
+    """Spark scans the larger file first, so the two cases meet the rows in opposite orders."""
+    old = [feed_row(area, price=9.0, area_id=area) for area in range(n_old)]
+    warehouse.raw.append(feed(spark, *old))
+    load(warehouse, *[feed_row(area, area_id=area) for area in range(n_new)])
+    assert prices(warehouse).count((sunday(0), 5.0)) == n_new
 
 
 def test_corrections_wait_for_a_replay_which_can_be_repeated(spark, warehouse):

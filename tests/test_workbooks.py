@@ -3,6 +3,8 @@
 import json
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from fuelmart.config import PETROL
 from fuelmart.profiling.sheets import profile_headers
 from fuelmart.schemas import REQUIRED_SCHEMA
@@ -89,6 +91,15 @@ def test_unreadable_files_give_no_rows_and_are_reported(spark, caplog):
     assert "4 workbooks are unreadable in all" in caplog.text
 
 
+def test_damage_to_any_single_byte_never_stops_the_job(spark):
+    good = workbook([sheet_row()])
+    damaged = [good[:index] + b"\x0e" + good[index + 1 :] for index in range(len(good))]
+    damaged.append(workbook([sheet_row()], header_row=10**25))
+    counts = decoded(spark, *damaged).agg(F.count("error"), F.count("headers")).first()
+    assert min(counts) > 0
+    assert sum(counts) == len(damaged)
+
+
 def test_a_sheet_longer_than_a_batch_is_read_whole(spark):
     counts = list(range(2 * workbooks.ROWS_PER_BATCH + 1))
     assert read_column(spark, "NÚMERO DE POSTOS PESQUISADOS", "num_postos", counts) == counts
