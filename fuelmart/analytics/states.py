@@ -23,7 +23,10 @@ from fuelmart.schemas import (
 
 
 def state_ranking(fact: DataFrame, product: str, top: int | None = None) -> DataFrame:
-    """States from dearest to cheapest by a product's mean price; only the first `top` if given."""
+    """States from dearest to cheapest by a product's mean price; only the first `top` if given.
+
+    Equal means are ranked by name. The window holds one row per state.
+    """
     means = (
         fact.where(F.col(PRODUCT) == product)
         .groupBy(PRODUCT, STATE)

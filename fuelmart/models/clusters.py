@@ -25,7 +25,10 @@ POINTS_PER_TASK = 100_000
 
 
 def area_profiles(fact: DataFrame) -> DataFrame:
-    """Per area and fuel, the median of its price over that week's national median; 1 if none."""
+    """Per area and fuel, the median of its price over that week's national median; 1 if none.
+
+    An area has one price per week and fuel, few enough for Spark's own `median`.
+    """
     price = F.when(F.col(PRICE) > 0, F.col(PRICE))
     national = medians(fact, MARKET, price, "national")
 

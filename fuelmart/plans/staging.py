@@ -58,7 +58,8 @@ def refresh(warehouse: Warehouse) -> None:
     """Bring staging up to date with all of raw. Rows that only staging has are kept.
 
     Staging remembers the version of raw that it last absorbed, so only the months appended to
-    since then are read and rewritten. If it has no such record, everything is merged.
+    since then are read and rewritten. If it has no such record, everything is merged. After a
+    rebuild that kept repeats it is rebuilt without them, so a merge never meets a repeated key.
     """
     raw, staging = warehouse.raw, warehouse.staging
     staging.ensure()
