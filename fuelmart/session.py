@@ -23,7 +23,12 @@ _CLUSTER_SETTINGS = {
 def build_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session on this machine with `cores` threads, or wherever `spark-submit` says."""
+    """Start a session on this machine with `cores` threads, or wherever `spark-submit` says.
+
+    A session that is already running is returned with its settings as they are.
+    """
+    if (running := SparkSession.getActiveSession()) is not None:
+        return running
     options = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
     options |= _CLUSTER_SETTINGS if cores is None else _single_machine_settings(cores)
     options |= settings or {}
@@ -35,7 +40,6 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.ui.showConsoleProgress": "false",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.icu.caseMappings.enabled": "false",

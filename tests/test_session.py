@@ -1,4 +1,4 @@
-"""Where checkpoints and scratch tables go."""
+"""The session, and where checkpoints and scratch tables go."""
 
 import tempfile
 from pathlib import Path
@@ -6,7 +6,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from fuelmart.session import CHECKPOINT_SETTING, checkpoint, scratch_folder, shared_folder
+from fuelmart.session import (
+    CHECKPOINT_SETTING,
+    build_session,
+    checkpoint,
+    scratch_folder,
+    shared_folder,
+)
 from tests.builders import files_under
 
 
@@ -17,6 +23,11 @@ def session_without_shared_folder(master: str) -> Mock:
     return session
 
 
+def test_a_running_session_keeps_its_settings(spark):
+    before = spark.conf.getAll
+    assert build_session().conf.getAll == before
+
+
 def test_checkpoints_and_scratch_folders_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
     before = len(files_under(shared))
