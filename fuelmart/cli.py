@@ -4,9 +4,10 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
-from fuelmart.jobs import GRAINS, JOBS, Job
+from fuelmart.jobs import GRAINS, JOBS, Job, withdraw
 from fuelmart.operators.validation import ValidationError
 from fuelmart.registry import all_queries
 from fuelmart.session import build_session
@@ -35,7 +36,7 @@ def _run_job(options: argparse.Namespace) -> None:
     for name in ("source", "source_kind", "warehouse"):
         if value := getattr(options, name):
             settings[name] = value
-    options.job(Job.from_settings(build_session(options.cores), settings))
+    options.job(Job.from_settings(build_session(options.cores), settings), *options.operands)
 
 
 def _run_query(options: argparse.Namespace) -> None:
@@ -62,7 +63,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--source", help="folder in which deliveries arrive")
         command.add_argument("--source-kind", choices=GRAINS, help="default: issues")
         command.add_argument("--warehouse", help="folder that holds the tables")
-        command.set_defaults(command=_run_job, job=job)
+        command.set_defaults(command=_run_job, job=job, operands=[])
+        if job is withdraw:
+            command.add_argument("operands", nargs=1, type=date.fromisoformat, metavar="ISSUE_DATE")
 
     query = commands.add_parser("query", help="Run a ready-made query on a dataset folder.")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -1,27 +1,36 @@
 """The jobs that a scheduler runs against a lasting warehouse, and the settings that they share."""
 
+import json
 import logging
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fuelmart.config import LoadConfig
-from fuelmart.operators.validation import ValidationError, require_schema
-from fuelmart.plans import archive, batches, compaction, fact, staging
+from fuelmart.operators.validation import (
+    FailureReport,
+    ValidationError,
+    report_failures,
+    rule_failures,
+)
+from fuelmart.plans import archive, batches, compaction, fact, staging, withdrawal
 from fuelmart.plans.quarantine import load_passing_rows
 from fuelmart.plans.run_report import load_and_report
 from fuelmart.plans.warehouse import TABLE_NAMES, Warehouse
 from fuelmart.plans.weekly import replay_issues
-from fuelmart.plans.workbook_load import load_workbooks
-from fuelmart.schemas import BY_AREA, BY_STATE, REQUIRED_SCHEMA
+from fuelmart.plans.workbook_load import judge_workbooks, load_workbooks
+from fuelmart.schemas import BY_AREA, BY_STATE, ISSUE
+from fuelmart.session import checkpoint
+from fuelmart.sources.deliveries import Delivery, read_delivery
 from fuelmart.sources.landing import arriving_files, landed_files
 from fuelmart.streaming import loads
 
 log = logging.getLogger(__name__)
 
 GRAINS = {"issues": BY_AREA, "workbooks": BY_STATE}
-SETTINGS = ("source", "source_kind", "extra_columns", "warehouse", "tables", "allowed")
+SETTINGS = ("source", "source_kind", "extra_columns", "warehouse", "tables", "names", "allowed")
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,7 +54,8 @@ class Job:
         if kind == "issues" and "extra_columns" in settings:
             extras = T.StructType.fromDDL(settings["extra_columns"])
             grain = replace(grain, raw=T.StructType([*grain.raw, *extras]))
-        warehouse = Warehouse(spark, settings["warehouse"], grain, settings.get("tables", {}))
+        locations, names = settings.get("tables", {}), settings.get("names", {})
+        warehouse = Warehouse(spark, settings["warehouse"], grain, locations, names)
         if undeclared := warehouse.raw.undeclared_columns():
             raise ValueError(f"raw also holds {undeclared}; check source_kind and extra_columns")
         config = LoadConfig.from_settings(settings.get("allowed", {}))
@@ -57,24 +67,25 @@ class Job:
             raise ValueError(f"this job needs a source of {kind}")
         return self.source
 
-    def issues(self) -> DataFrame:
-        """The delivered issues in raw's schema. A column that raw would lose is an error."""
-        spark, schema = self.warehouse.spark, self.warehouse.grain.raw
-        stored = require_schema(spark.read.parquet(self.folder("issues")), REQUIRED_SCHEMA)
-        if undeclared := [name for name in stored.columns if name not in schema.names]:
-            raise ValidationError([f"{name} is not among extra_columns" for name in undeclared])
-        return spark.read.schema(schema).parquet(self.source)
+    def issues(self) -> Delivery:
+        """The delivered issues in raw's schema. A file with a column that raw lacks is at fault."""
+        return read_delivery(self.warehouse.spark, [self.folder("issues")], self.warehouse.grain.raw)
+
+    def workbooks(self) -> DataFrame:
+        """The delivered spreadsheet files."""
+        return landed_files(self.warehouse.spark, self.folder("workbooks"))
 
 
 def weekly(job: Job) -> None:
     """Load the new weeks of everything in the source and publish the fact."""
     if job.source_kind == "workbooks":
-        files = landed_files(job.warehouse.spark, job.folder("workbooks"))
-        _fail_on(load_workbooks(files, job.warehouse, job.config).problems)
+        result = load_workbooks(job.workbooks(), job.warehouse, job.config)
+        print(json.dumps(vars(result.summary), default=str, ensure_ascii=False))
     else:
-        report, figures = load_and_report(job.issues(), job.warehouse, job.config)
-        figures.show(len(report.runs), truncate=False)
-        _fail_on(report.problems)
+        issues = job.issues()
+        result, figures = load_and_report(issues.rows, job.warehouse, job.config, issues.faults)
+        figures.show(len(result.runs), truncate=False)
+    _fail_on(result.refusals)
 
 
 def watch(job: Job) -> None:
@@ -82,35 +93,55 @@ def watch(job: Job) -> None:
     warehouse, progress = job.warehouse, f"{job.warehouse.root}/_progress"
     if job.source_kind == "workbooks":
         files = arriving_files(warehouse.spark, job.folder("workbooks"))
-        problems = loads.load_arriving_workbooks(files, warehouse, job.config, progress)
+        reports = loads.load_arriving_workbooks(files, warehouse, job.config, progress)
         refresh(job)
     else:
         feed = warehouse.spark.readStream.schema(warehouse.grain.raw).parquet(job.folder("issues"))
-        problems = loads.load_arriving_issues(feed, warehouse, job.config, progress)
-    _fail_on(problems)
+        reports = loads.load_arriving_issues(feed, warehouse, job.config, progress)
+    _fail_on(*reports)
 
 
 def replay(job: Job) -> None:
     """Load the source again from the first week, so late rows and corrections count."""
     if job.source_kind == "workbooks":
-        files = landed_files(job.warehouse.spark, job.folder("workbooks"))
-        result = load_workbooks(files, job.warehouse, job.config, job.config.default_mark)
+        result = load_workbooks(job.workbooks(), job.warehouse, job.config, job.config.default_mark)
     else:
-        result = replay_issues(job.issues(), job.warehouse, job.config)
-    _fail_on(result.problems)
+        issues = job.issues()
+        result = replay_issues(issues.rows, job.warehouse, job.config, issues.faults)
+    _fail_on(result.refusals)
 
 
 def quarantine(job: Job) -> None:
     """Load the good new rows of the issues and set the bad ones aside."""
-    load_passing_rows(job.issues(), job.warehouse, job.config)
+    issues = job.issues()
+    if issues.faults is not None:
+        _fail_on(report_failures(issues.faults, job.warehouse.reports, by=[ISSUE]))
+    load_passing_rows(issues.rows, job.warehouse, job.config)
 
 
 def validate(job: Job) -> None:
-    """Check every station-fuel row of the issues against the gate, writing nothing."""
-    batches.enforce_gate(batches.clean(job.issues(), job.config), job.config)
+    """Check every file and every station-fuel row of the source, changing no table."""
+    config, reports = job.config, job.warehouse.reports
+    if job.source_kind == "workbooks":
+        _fail_on(judge_workbooks(job.workbooks(), config, config.default_mark, reports).refusals)
+    else:
+        issues = job.issues()
+        cleaned = batches.clean(issues.rows, config)
+        failures = checkpoint(rule_failures(cleaned, batches.gate_rules(config), by=[ISSUE]))
+        if issues.faults is not None:
+            failures = failures.unionByName(issues.faults)
+        if not failures.isEmpty():
+            _fail_on(report_failures(failures, reports, by=[ISSUE]))
     log.info("all rows pass")
 
 
+def withdraw(job: Job, issue: date) -> None:
+    """Take a loaded issue out of every table, bringing back the values that it overwrote."""
+    if job.source_kind != "issues":
+        raise ValueError("only issues can be withdrawn")
+    withdrawal.withdraw(job.warehouse, issue)
+
+
 def refresh(job: Job) -> None:
     """Merge raw into staging and publish the fact."""
     staging.refresh(job.warehouse)
@@ -123,9 +154,9 @@ def rebuild(job: Job) -> None:
 
 
 def publish(job: Job) -> None:
-    """Replace the whole fact and the calendar, and print the fact's plain Parquet folder."""
-    print(fact.publish_whole(job.warehouse))
-    fact.publish_calendar(job.warehouse)
+    """Replace the whole fact with staging, and print the fact's Parquet folder."""
+    fact.publish_whole(job.warehouse, job.warehouse.staging.read())
+    print(job.warehouse.fact.path)
 
 
 def compact(job: Job) -> None:
@@ -146,10 +177,10 @@ def unused(job: Job) -> None:
             print(folder)
 
 
-def _fail_on(problems: list[str]) -> None:
+def _fail_on(*reports: FailureReport) -> None:
     """A refused delivery fails the job, but only after the acceptable ones have been loaded."""
-    if problems:
-        raise ValidationError(problems)
+    if any(report.problems for report in reports):
+        raise ValidationError(reports=reports)
 
 
 JOBS = (
@@ -158,6 +189,7 @@ JOBS = (
     replay,
     quarantine,
     validate,
+    withdraw,
     refresh,
     rebuild,
     publish,

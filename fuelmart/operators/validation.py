@@ -1,7 +1,9 @@
 """Declarative checks that report every failure of a table from one scan."""
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 from operator import or_
 
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fuelmart.functions.columns import as_rows, named, present_value
+from fuelmart.session import scratch_folder
 
-# A message spells out this many offending values per rule and counts the rest.
+# A message spells out this many offending values per rule. The stored report has them all.
 CASES_PER_MESSAGE = 50
 
 
@@ -25,13 +28,33 @@ class Rule:
     case: Column
 
 
+@dataclass(frozen=True, eq=False)
+class FailureReport:
+    """Every failure of a check: as `failures`, stored at `path`, and summed up in `problems`.
+
+    Without failures there are no problems, and nothing is stored.
+    """
+
+    failures: DataFrame
+    problems: Sequence[str] = ()
+    path: str | None = None
+
+
 class ValidationError(Exception):
-    """Data was refused. The message names every failed check; `failures` lists every case."""
+    """Data was refused. The message names every failed check, and the reports with every case."""
+
+    def __init__(self, problems: Sequence[str] = (), reports: Sequence[FailureReport] = ()):
+        self.reports = [report for report in reports if report.problems]
+        self.problems = [*problems, *(line for report in reports for line in report.problems)]
+        paths = ", ".join(report.path for report in self.reports)
+        heading = f"validation failed; every case is listed in {paths}" if paths else "validation failed"
+        super().__init__("\n  ".join([f"{heading}:", *self.problems]))
 
-    def __init__(self, problems: Sequence[str], failures: DataFrame | None = None):
-        super().__init__("\n  ".join(["validation failed:", *problems]))
-        self.problems = list(problems)
-        self.failures = failures
+    @property
+    def failures(self) -> DataFrame | None:
+        """The rows of all reports; None if only a schema was at fault."""
+        frames = [report.failures for report in self.reports]
+        return reduce(DataFrame.unionByName, frames) if frames else None
 
 
 def not_null(field: T.StructField) -> Rule:
@@ -113,6 +136,25 @@ def describe_failures(failures: DataFrame, by: Sequence[str] = ()) -> list[str]:
     return sorted(lines)
 
 
+def store_report(cases: DataFrame, folder: str | None = None) -> tuple[DataFrame, str]:
+    """Write all cases to a new Parquet folder within `folder`, by default the shared one.
+
+    Returns them as read back, and where they are.
+    """
+    spark, name = cases.sparkSession, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder}/{name}" if folder else scratch_folder(spark, "report")
+    cases.write.parquet(path)
+    return spark.read.schema(cases.schema).parquet(path), path
+
+
+def report_failures(
+    failures: DataFrame, folder: str | None = None, by: Sequence[str] = ()
+) -> FailureReport:
+    """Store failures, of which there must be some, and describe them per `by`."""
+    failures, path = store_report(failures, folder)
+    return FailureReport(failures, describe_failures(failures, by), path)
+
+
 def check_schema(frame: DataFrame, expected: T.StructType) -> dict[str, str]:
     """What is wrong with each expected column that is absent or of another type.
 
@@ -136,17 +178,20 @@ def require_schema(frame: DataFrame, expected: T.StructType) -> DataFrame:
     return frame
 
 
-def validate(frame: DataFrame, expected: T.StructType, rules: Sequence[Rule]) -> DataFrame:
-    """Return `frame` unchanged if it passes; otherwise raise one error that names all failures.
+def validate(
+    frame: DataFrame,
+    expected: T.StructType,
+    rules: Sequence[Rule],
+    report_folder: str | None = None,
+) -> DataFrame:
+    """Return `frame` unchanged if it passes; otherwise store all failures and raise one error.
 
     A column with the wrong type is reported as such, and the rules on the others still run.
     """
-    broken = check_schema(frame, expected)
-    problems = list(broken.values())
-    failures = None
-    if runnable := [rule for rule in rules if rule.column not in broken]:
-        failures = rule_failures(frame, runnable)
-        problems += describe_failures(failures)
-    if problems:
-        raise ValidationError(problems, failures)
+    broken, reports = check_schema(frame, expected), []
+    runnable = [rule for rule in rules if rule.column not in broken]
+    if not frame.where(breaks_any(runnable)).isEmpty():
+        reports.append(report_failures(rule_failures(frame, runnable), report_folder))
+    if broken or reports:
+        raise ValidationError(list(broken.values()), reports)
     return frame

@@ -1,5 +1,6 @@
 """The calendar dimension: one row per day."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fuelmart.functions import dates
 from fuelmart.schemas import DAY, MONTH, QUARTER, WEEK, WEEK_NUMBER, WEEKDAY, YEAR
+from fuelmart.sources.tables import Table
 
 # The days that the calendar always has: from the first published week to the end of 2026.
 FIRST_DAY, LAST_DAY = date(2012, 12, 30), date(2026, 12, 31)
@@ -29,5 +31,20 @@ def calendar_covering(fact: DataFrame, first: date = FIRST_DAY, last: date = LAS
         F.least(F.min(WEEK), F.lit(first)).alias("first"),
         F.greatest(F.max(WEEK), F.lit(last)).alias("last"),
     )
+    return _days_of(span)
+
+
+def extend_calendar(calendar: Table, days: Sequence[date]) -> None:
+    """Store the calendar unless it covers these days already. It grows by whole years."""
+    stored = calendar.note()
+    first = min([FIRST_DAY, *days, *map(date.fromisoformat, stored.values())])
+    last = max([LAST_DAY, *days, *map(date.fromisoformat, stored.values())])
+    span = {"first": first.isoformat(), "last": date(last.year, 12, 31).isoformat()}
+    if span != stored:
+        ends = [F.lit(day).cast("date").alias(name) for name, day in span.items()]
+        calendar.replace(_days_of(calendar.spark.range(0, 1, numPartitions=1).select(*ends)), span)
+
+
+def _days_of(span: DataFrame) -> DataFrame:
     days = span.select(dates.date_series("first", "last").alias(DAY))
     return days.withColumns(calendar_attributes(DAY)).orderBy(DAY)

@@ -14,7 +14,7 @@ def compact(warehouse: Warehouse) -> DataFrame:
     Returns the kept rows with `n_versions`, the number of rows that each one stands for.
     """
     raw, grain = warehouse.raw, warehouse.grain
-    rows = raw.read_numbered()
+    rows = raw.read_stamped()
     winner = F.max_by(F.struct(*grain.raw.names), F.struct(*precedence(rows, grain)))
     versions = rows.groupBy(*raw_key(grain))
     counted = versions.agg(winner.alias("winner"), F.count("*").alias("n_versions"))

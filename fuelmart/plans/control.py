@@ -15,26 +15,27 @@ def read_mark(control: Table, default: date) -> date:
 
     A table that cannot be read is an error: falling back would silently reload all history.
     """
+    if not control.exists():
+        return default
     n_rows, mark = control.read().agg(F.count("*"), F.max(MARK)).first()
     if n_rows and mark is None:
         raise ValueError(f"the control table has rows but no {MARK}")
     return mark or default
 
 
-def store_mark(
-    control: Table, mark: date, issue: date | None = None, now: datetime | None = None
-) -> None:
-    """Make `mark` and the time of writing the single control row, noting the issue that set it."""
+def store_mark(control: Table, mark: date, now: datetime | None = None) -> None:
+    """Make `mark` and the time of writing the single control row."""
     row = control.spark.range(0, 1, numPartitions=1).select(
         F.lit(mark).alias(MARK), load_timestamp(now).alias(MARK_TIME)
     )
-    control.replace(row, tag=issue.isoformat() if issue else "")
+    control.replace(row)
 
 
-def marking_issue(control: Table) -> date | None:
-    """The issue that set the stored mark, if one did."""
-    tag = control.tag()
-    return date.fromisoformat(tag) if tag else None
+def move_mark_to(control: Table, week: date, now: datetime | None = None) -> date:
+    """Store `week` as the mark unless the stored one is later, and return the mark."""
+    mark = max(week, read_mark(control, default=week))
+    store_mark(control, mark, now)
+    return mark
 
 
 def latest_week(batch: DataFrame) -> date | None:
@@ -48,4 +49,4 @@ def advance_mark(control: Table, batch: DataFrame, now: datetime | None = None)
     if latest is None:
         control.ensure()
     else:
-        store_mark(control, max(latest, read_mark(control, default=latest)), now=now)
+        move_mark_to(control, latest, now)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelmart.functions.dates import as_date
-from fuelmart.plans.calendar import calendar_attributes, calendar_covering
+from fuelmart.plans.calendar import calendar_attributes, extend_calendar
+from fuelmart.plans.freshness import MADE_FROM, changed_partitions, partition_digests
 from fuelmart.plans.staging import merge_raw
 from fuelmart.plans.warehouse import Warehouse
 from fuelmart.schemas import (
@@ -27,33 +28,32 @@ from fuelmart.sources.tables import Table
 
 
 def publish(warehouse: Warehouse) -> None:
-    """Make the fact equal staging, copying only the months that changed since it last did."""
-    staging, fact = warehouse.staging, warehouse.fact
-    months = staging.partitions_since(fact.tag())
-    if months is None:
-        publish_whole(warehouse)
-    elif months:
-        fact.replace_partitions(staging.read(months), tag=staging.version(), grouped=True)
-
-
-def publish_whole(warehouse: Warehouse) -> str:
-    """Replace the fact with all of staging, and return the plain Parquet folder that holds it.
+    """Make the fact equal staging, copying only the months that changed since it last did.
 
     Staging's own files are already grouped by week, so copying them needs no shuffle.
     """
-    staging = warehouse.staging
-    return warehouse.fact.replace(staging.read(), staging.version(), not staging.uses_origin())
+    staging, fact = warehouse.staging, warehouse.fact
+    digests = partition_digests(staging)
+    if MADE_FROM not in fact.note():
+        fact.replace(staging.read(), {MADE_FROM: digests}, grouped=True)
+    elif months := changed_partitions(digests, staging):
+        weeks = [week for week in fact.partitions() if f"{week[:-2]}01" in months]
+        fact.replace_partitions(staging.read(months), weeks, {MADE_FROM: digests}, grouped=True)
+    _serve(warehouse)
 
 
-def publish_as(warehouse: Warehouse, name: str) -> DataFrame:
-    """Publish the whole fact under a catalog name, and return that table."""
-    folder = publish_whole(warehouse)
-    return register_table(warehouse.spark, name, folder, warehouse.fact.schema, WEEK)
+def publish_whole(warehouse: Warehouse, staged: DataFrame) -> None:
+    """Replace the fact with these staged rows, whatever it held."""
+    warehouse.fact.replace(staged)
+    _serve(warehouse)
 
 
-def publish_calendar(warehouse: Warehouse) -> None:
-    """Replace the calendar with one that covers the published fact."""
-    warehouse.calendar.replace(calendar_covering(warehouse.fact.read()))
+def _serve(warehouse: Warehouse) -> None:
+    """Extend the calendar if the fact has outgrown it, and bring the catalog up to date."""
+    weeks = [date.fromisoformat(week) for week in warehouse.fact.partitions()]
+    extend_calendar(warehouse.calendar, weeks)
+    for table, name in warehouse.catalog_names.items():
+        register_table(getattr(warehouse, table), name)
 
 
 def rewrite_touched_weeks(warehouse: Warehouse, last_merged: date) -> list[date]:
@@ -67,8 +67,9 @@ def rewrite_touched_weeks(warehouse: Warehouse, last_merged: date) -> list[date]
     if weeks:
         stored = fact.read([week.isoformat() for week in weeks])
         months = {week.replace(day=1).isoformat() for week in weeks}
-        versions = raw.read_numbered(months).where(as_date(WEEK).isin(weeks))
+        versions = raw.read_stamped(months).where(as_date(WEEK).isin(weeks))
         fact.replace_partitions(merge_raw(stored, versions, warehouse.grain))
+        _serve(warehouse)
     return weeks
 
 
@@ -93,6 +94,17 @@ def weekly_totals(fact: DataFrame) -> DataFrame:
     )
 
 
+def quarterly_totals(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What a dashboard sees after importing both tables, per product, year and quarter."""
+    weeks = fact.groupBy(PRODUCT, WEEK).agg(F.count("*").alias("n_rows"), F.sum(PRICE).alias(PRICE))
+    quarters = weeks.join(calendar, F.col(WEEK) == F.col(DAY)).groupBy(PRODUCT, YEAR, QUARTER)
+    return quarters.agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.max(WEEK).alias("latest_week"),
+        (F.sum(PRICE) / F.sum("n_rows")).alias("mean_price"),
+    )
+
+
 def select_quarters(
     fact: DataFrame, calendar: DataFrame, year: int, quarters: Collection[int]
 ) -> DataFrame:

@@ -45,9 +45,17 @@ def by_issue(dates: Mapping[date, date]) -> Column:
 
 
 def judge_issues(
-    feed: DataFrame, config: LoadConfig, mark: date, hold_mark: bool = False
+    feed: DataFrame,
+    config: LoadConfig,
+    mark: date,
+    hold_mark: bool = False,
+    refused: Mapping[date, date | None] | None = None,
 ) -> list[IssueRun]:
-    """The run of each issue in date order. With `hold_mark`, all start from the same mark."""
+    """The run of each issue in date order. With `hold_mark`, all start from the same mark.
+
+    The issues in `refused` are rejected whatever their rows, against the mark given there if any.
+    """
+    refused = refused or {}
     require_schema(feed, REQUIRED_SCHEMA)
     fuel = is_station_fuel(config)
     weeks = checkpoint(
@@ -61,9 +69,12 @@ def judge_issues(
     extremes = weeks.groupBy(ISSUE).agg(
         F.max(_week_with("n_cleaned")), F.max(_week_with("n_failing"))
     )
+    found = dict.fromkeys(refused, (None, None)) | {row[0]: row[1:] for row in extremes.collect()}
     runs = []
-    for issue, last_week, last_failing_week in sorted(extremes.collect()):
-        if last_week is None or last_week <= mark:
+    for issue, (last_week, last_failing_week) in sorted(found.items()):
+        if issue in refused:
+            runs.append(IssueRun(issue, refused[issue] or mark, REJECTED, mark))
+        elif last_week is None or last_week <= mark:
             runs.append(IssueRun(issue, mark, SKIPPED, mark))
         elif last_failing_week is not None and last_failing_week > mark:
             runs.append(IssueRun(issue, mark, REJECTED, mark))

@@ -1,6 +1,7 @@
 """Each load job run on a dataset. A job writes to a scratch warehouse, never to the dataset."""
 
 import uuid
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from fuelmart.plans.control import advance_mark, read_mark
 from fuelmart.plans.issues import LOADED, batches_of, judge_issues
 from fuelmart.plans.quarantine import load_passing_rows
 from fuelmart.plans.run_report import load_and_report
-from fuelmart.plans.warehouse import Warehouse
+from fuelmart.plans.warehouse import PUBLISHED, Warehouse
 from fuelmart.plans.weekly import WRITE_ORDER, load_issues, replay_issues
-from fuelmart.plans.workbook_load import judge_workbooks, load_workbooks
+from fuelmart.plans.withdrawal import withdraw
+from fuelmart.plans.workbook_load import judge_workbooks, load_week_by_week, load_workbooks
 from fuelmart.schemas import (
     BATCH_DATE,
     BY_STATE,
@@ -33,9 +35,10 @@ from fuelmart.schemas import (
     WEEK,
     WHOLESALE,
 )
-from fuelmart.session import scratch_folder
+from fuelmart.session import checkpoint, scratch_folder
 from fuelmart.sources.dataset import Dataset
 from fuelmart.sources.landing import landed_files
+from fuelmart.sources.tables import Table
 
 
 def load_workbooks_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +60,57 @@ def weekly_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for each spreadsheet that a first load would refuse every reason why."""
     data = Dataset(spark, data_dir)
-    return judge_workbooks(data.workbooks, data.config, data.config.default_mark).failures
+    return judge_workbooks(data.workbooks, data.config, data.config.default_mark).refusals.failures
+
+
+def workbook_run_report(
+    spark: SparkSession, data_dir: str, first_run: date = date(2024, 1, 14)
+) -> DataFrame:
+    """Load each week's spreadsheets in turn, and tell what every run refused and loaded."""
+    data = Dataset(spark, data_dir)
+    warehouse, config = Warehouse.scratch(spark, BY_STATE), data.config
+    files, runs = landed_files(spark, data.unpack_workbooks()), []
+    for run_date, batch in load_week_by_week(files, warehouse, config, first_run):
+        mark = read_mark(warehouse.control, config.default_mark)
+        runs.append(vars(batch.summary) | {"run_date": run_date, "mark_after": mark})
+    return spark.createDataFrame(
+        runs,
+        "run_date date, n_files long, n_refused long, n_loaded long, first_week date, "
+        "last_week_end date, products string, mark_after date",
+    )
 
 
 def weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the new weeks of all waiting issues, and return the fact."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.working_copy(data)
-    load_issues(data.feed, warehouse, data.config)
+    if not load_issues(data.feed, warehouse, data.config).loaded:
+        fact.publish(warehouse)
+    return warehouse.fact.read()
+
+
+def weekly_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the issues one by one, and after each import the fact and the calendar by their names."""
+    data = Dataset(spark, data_dir)
+    warehouse = _with_catalog_names(Warehouse.working_copy(data))
+    fact.publish(warehouse)
+
+    def imported(issue: date) -> DataFrame:
+        tables = (spark.table(warehouse.catalog_names[table]) for table in PUBLISHED)
+        return fact.quarterly_totals(*tables).select(F.lit(issue).alias(ISSUE), "*")
+
+    imports = Table(spark, scratch_folder(spark, "imports"), imported(date.max).schema)
+    for (issue,) in sorted(data.feed.select(ISSUE).distinct().collect()):
+        load_issues(data.feed.where(F.col(ISSUE) == issue), warehouse, data.config)
+        imports.append(imported(issue))
+    return imports.read()
+
+
+def withdraw_issue(spark: SparkSession, data_dir: str, issue: date = date(2023, 4, 3)) -> DataFrame:
+    """Take a loaded issue out again, bringing back the values it overwrote; return the fact."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, raw=data.raw, staging=data.staged)
+    withdraw(warehouse, issue)
     return warehouse.fact.read()
 
 
@@ -81,6 +127,7 @@ def weekly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.working_copy(data)
     for step in WRITE_ORDER:
         load_issues(data.feed, warehouse, data.config, stop_after=step)
+    fact.publish(warehouse)
     mark = read_mark(warehouse.control, data.config.default_mark)
     return fact.weekly_sizes(warehouse.fact.read()).withColumn("final_mark", F.lit(mark))
 
@@ -173,8 +220,8 @@ def advance_load_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each key's winning raw row into staging, and return staging."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, raw=data.raw, staging=data.staged)
-    staging.refresh(warehouse)
+    warehouse = Warehouse.scratch(spark, staging=data.staged)
+    staging.merge_months(warehouse, data.raw, warehouse.raw.layout.partitions_of(data.raw))
     return warehouse.staging.read()
 
 
@@ -192,8 +239,8 @@ def compact_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staging as the fact, and return control totals per week as read back."""
-    warehouse = Warehouse.scratch(spark, staging=Dataset(spark, data_dir).staged)
-    fact.publish_whole(warehouse)
+    warehouse = Warehouse.scratch(spark)
+    fact.publish_whole(warehouse, Dataset(spark, data_dir).staged)
     return fact.weekly_totals(warehouse.fact.read())
 
 
@@ -202,9 +249,8 @@ def refresh_touched_weeks(
 ) -> DataFrame:
     """Rewrite only the fact's weeks that later issues touch; compare each week before and after."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, raw=data.raw, staging=data.staged)
-    fact.publish_whole(warehouse)
-    before = warehouse.fact.read().groupBy(WEEK).count()
+    warehouse = Warehouse.scratch(spark, raw=data.raw, fact=data.staged)
+    before = checkpoint(warehouse.fact.read().groupBy(WEEK).count())
     rewritten = fact.rewrite_touched_weeks(warehouse, last_merged)
     after = fact.weekly_sizes(warehouse.fact.read())
     return after.join(before, WEEK, "left").select(
@@ -218,9 +264,9 @@ def refresh_touched_weeks(
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily calendar of the star schema, wide enough to cover the fact."""
-    warehouse = Warehouse.scratch(spark, fact=Dataset(spark, data_dir).staged)
-    fact.publish_calendar(warehouse)
-    return warehouse.calendar.read()
+    calendar = Warehouse.scratch(spark).calendar
+    calendar.replace(calendar_covering(Dataset(spark, data_dir).staged))
+    return calendar.read()
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +283,15 @@ def read_fact_slice(
     quarters: tuple[int, ...] = (2, 3),
 ) -> DataFrame:
     """Publish the fact as a named table and drill into it, opening only the weeks asked for."""
-    staged = Dataset(spark, data_dir).staged
-    table = fact.publish_as(Warehouse.scratch(spark, staging=staged), f"fact_{uuid.uuid4().hex}")
-    period = fact.select_quarters(table, calendar_covering(staged), year, quarters)
-    return period.where((F.col(STATE) == state) & (F.col(PRODUCT) == product))
+    warehouse = _with_catalog_names(Warehouse.scratch(spark))
+    fact.publish_whole(warehouse, Dataset(spark, data_dir).staged)
+    table, calendar = (spark.table(warehouse.catalog_names[name]) for name in PUBLISHED)
+    period = fact.select_quarters(table, calendar, year, quarters)
+    chosen = period.where((F.col(STATE) == state) & (F.col(PRODUCT) == product))
+    return chosen.select(*warehouse.fact.schema.names)
+
+
+def _with_catalog_names(warehouse: Warehouse) -> Warehouse:
+    """The warehouse with names for its published tables that no other run uses."""
+    suffix = uuid.uuid4().hex
+    return replace(warehouse, catalog_names={table: f"{table}_{suffix}" for table in PUBLISHED})

@@ -1,5 +1,6 @@
 """The weekly load together with the table of figures that a scheduler keeps for each run."""
 
+from datetime import date
 from itertools import accumulate
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fuelmart.config import LoadConfig
 from fuelmart.operators.cleaning import newer_than
+from fuelmart.plans.control import read_mark
 from fuelmart.plans.issues import LOADED, IssueRun
 from fuelmart.plans.staging import raw_key
 from fuelmart.plans.warehouse import Warehouse
@@ -32,20 +34,15 @@ _FIGURES = pa.schema(
 
 
 def load_and_report(
-    feed: DataFrame, warehouse: Warehouse, config: LoadConfig
+    feed: DataFrame, warehouse: Warehouse, config: LoadConfig, faults: DataFrame | None = None
 ) -> tuple[LoadReport, DataFrame]:
     """Run the weekly load. Also return one row per issue, with the table sizes that it led to."""
-    grain = warehouse.grain
-    keys_before = (
-        warehouse.raw.read()
-        .select(*raw_key(grain))
-        .unionByName(warehouse.staging.read().select(*grain.keys))
-    )
-    report = load_issues(feed, warehouse, config)
+    ahead = _keys_per_week_after(warehouse, read_mark(warehouse.control, config.default_mark))
+    report = load_issues(feed, warehouse, config, faults)
 
     added = [run.n_cleaned if run.outcome == LOADED else 0 for run in report.runs]
     raw_before = warehouse.raw.read().count() - sum(added)
-    fact_sizes = _fact_sizes(warehouse.fact.read(), keys_before, report.loaded)
+    fact_sizes = _fact_sizes(warehouse.staging.read(), ahead, report.loaded)
     rows = [
         vars(run) | {"raw_rows": raw_before + added_so_far, "fact_rows": fact_sizes.get(run)}
         for run, added_so_far in zip(report.runs, accumulate(added), strict=True)
@@ -53,11 +50,20 @@ def load_and_report(
     return report, warehouse.spark.createDataFrame(pa.Table.from_pylist(rows, _FIGURES))
 
 
-def _fact_sizes(fact: DataFrame, keys_before: DataFrame, runs: list[IssueRun]) -> dict:
+def _keys_per_week_after(warehouse: Warehouse, mark: date) -> dict[date, int]:
+    """How many keys raw and staging have in each week after the mark; earlier months stay shut."""
+    raw, staging, grain = warehouse.raw, warehouse.staging, warehouse.grain
+    first_month = mark.replace(day=1).isoformat()
+    months = [month for month in raw.partitions() + staging.partitions() if month >= first_month]
+    keys = raw.read(months).select(*raw_key(grain)).union(staging.read(months).select(*grain.keys))
+    return dict(newer_than(keys, WEEK, mark).distinct().groupBy(WEEK).count().collect())
+
+
+def _fact_sizes(staged: DataFrame, ahead: dict[date, int], runs: list[IssueRun]) -> dict:
     """After each loaded issue, the weeks up to its mark were final and later ones untouched."""
-    if not runs:
-        return {}
-    ahead = newer_than(keys_before, WEEK, runs[0].mark_after).distinct()
-    final = fact.agg(*[F.count_if(F.col(WEEK) <= run.mark_after) for run in runs]).first()
-    untouched = ahead.agg(*[F.count_if(F.col(WEEK) > run.mark_after) for run in runs]).first()
-    return {run: final[index] + untouched[index] for index, run in enumerate(runs)}
+    final = dict(staged.groupBy(WEEK).count().collect()) if runs else {}
+    return {
+        run: sum(count for week, count in final.items() if week <= run.mark_after)
+        + sum(count for week, count in ahead.items() if week > run.mark_after)
+        for run in runs
+    }

@@ -7,12 +7,13 @@ from fuelmart.functions.dates import as_date
 from fuelmart.functions.numbers import safe_decimal
 from fuelmart.operators.cleaning import conform
 from fuelmart.operators.merge import dedupe_latest, upsert
+from fuelmart.plans.freshness import MADE_FROM, changed_partitions, partition_digests
 from fuelmart.plans.warehouse import Warehouse
 from fuelmart.schemas import BY_AREA, MARGIN, UNIT, WEEK, WEEK_END, WHOLESALE, Grain
-from fuelmart.sources.tables import WRITE_NUMBER
+from fuelmart.sources.tables import WRITTEN_AT
 
 # Marks a staging table that is a plain copy of raw. It has no row of its own to preserve.
-_WITH_REPEATS = "with-repeats"
+_WITH_REPEATS = "with_repeats"
 
 
 def conversions() -> dict[str, Column]:
@@ -38,7 +39,7 @@ def raw_key(grain: Grain = BY_AREA) -> list[Column]:
 
 def precedence(raw: DataFrame, grain: Grain = BY_AREA) -> list[str]:
     """The columns by which a key's greatest row wins. In stored raw, later loads win ties."""
-    load_order = [WRITE_NUMBER] if WRITE_NUMBER in raw.columns else []
+    load_order = [WRITTEN_AT] if WRITTEN_AT in raw.columns else []
     return [WEEK, *grain.arrival, *load_order]
 
 
@@ -54,29 +55,34 @@ def merge_raw(staged: DataFrame, raw: DataFrame, grain: Grain = BY_AREA) -> Data
     return upsert(staged, typed_rows(winning_rows(raw, grain), grain), grain.keys)
 
 
+def merge_months(
+    warehouse: Warehouse, raw: DataFrame, months: list[str], note: dict | None = None
+) -> None:
+    """Merge the raw rows of some months into staging. No other month is read or written."""
+    merged = merge_raw(warehouse.staging.read(months), raw, warehouse.grain)
+    warehouse.staging.replace_partitions(merged, note=note)
+
+
 def refresh(warehouse: Warehouse) -> None:
     """Bring staging up to date with all of raw. Rows that only staging has are kept.
 
-    Staging remembers the version of raw that it last absorbed, so only the months appended to
-    since then are read and rewritten. If it has no such record, everything is merged. After a
-    rebuild that kept repeats it is rebuilt without them, so a merge never meets a repeated key.
+    Only the months in which raw has changed since the last refresh are merged. After a rebuild
+    that kept repeats, staging is rebuilt without them, so a merge never meets a repeated key.
     """
     raw, staging = warehouse.raw, warehouse.staging
-    staging.ensure()
-    months = raw.partitions_since(staging.tag())
-    if staging.tag() == _WITH_REPEATS:
+    digests = partition_digests(raw)
+    if staging.note().get(_WITH_REPEATS):
         rebuild(warehouse, deduplicate=True)
-    elif months != []:
-        merged = merge_raw(staging.read(months), raw.read_numbered(months), warehouse.grain)
-        write = staging.replace if months is None else staging.replace_partitions
-        write(merged, tag=raw.version())
+    elif months := changed_partitions(digests, staging):
+        merge_months(warehouse, raw.read_stamped(months), months, {MADE_FROM: digests})
+    staging.ensure()
 
 
 def rebuild(warehouse: Warehouse, deduplicate: bool = False) -> None:
     """Replace staging with a typed copy of raw: of every row, or only of each key's winner."""
     raw, grain = warehouse.raw, warehouse.grain
     if deduplicate:
-        rows, tag = winning_rows(raw.read_numbered(), grain), raw.version()
+        rows, note = winning_rows(raw.read_stamped(), grain), {MADE_FROM: partition_digests(raw)}
     else:
-        rows, tag = raw.read(), _WITH_REPEATS
-    warehouse.staging.replace(typed_rows(rows, grain), tag)
+        rows, note = raw.read(), {_WITH_REPEATS: True}
+    warehouse.staging.replace(typed_rows(rows, grain), note)

@@ -14,6 +14,7 @@ from fuelmart.schemas import (
     CONTROL_SCHEMA,
     LEDGER_SCHEMA,
     PRODUCT,
+    REJECTION_SCHEMA,
     STATE,
     WEEK,
     Grain,
@@ -23,34 +24,53 @@ from fuelmart.sources.dataset import Dataset
 from fuelmart.sources.tables import Layout, Table
 
 TABLE_NAMES = ("archive", "raw", "staging", "fact", "control", "calendar", "quarantine", "ledger")
+LOCATIONS = (*TABLE_NAMES, "reports")
+PUBLISHED = ("fact", "calendar")
 
 
 @dataclass(frozen=True, eq=False)
 class Warehouse:
-    """Each table lies in `root` under its own name, unless `locations` puts it elsewhere."""
+    """Each table lies in `root` under its own name, unless `locations` puts it elsewhere.
+
+    `catalog_names` may give the fact and the calendar names, which publishing keeps current.
+    """
 
     spark: SparkSession
     root: str
     grain: Grain = BY_AREA
     locations: Mapping[str, str] = field(default_factory=dict)
-    origins: Mapping[str, DataFrame | None] = field(default_factory=dict)
+    catalog_names: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
-        if unknown := {*self.locations, *self.origins} - set(TABLE_NAMES):
-            raise ValueError(f"unknown tables {sorted(unknown)}; choose from {TABLE_NAMES}")
+        for given, known in (self.locations, LOCATIONS), (self.catalog_names, PUBLISHED):
+            if unknown := set(given) - set(known):
+                raise ValueError(f"unknown tables {sorted(unknown)}; choose from {known}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, grain: Grain = BY_AREA, **origins) -> "Warehouse":
-        """A new warehouse in the shared folder. Only the tables named in `origins` have rows."""
-        return cls(spark, scratch_folder(spark, "warehouse"), grain, origins=origins)
+    def scratch(
+        cls, spark: SparkSession, grain: Grain = BY_AREA, **contents: DataFrame | None
+    ) -> "Warehouse":
+        """A new warehouse in the shared folder, with copies of the tables in `contents`."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), grain)
+        for name, rows in contents.items():
+            if rows is not None:
+                getattr(warehouse, name).replace(rows)
+        return warehouse
 
     @classmethod
     def working_copy(cls, data: Dataset) -> "Warehouse":
-        """A scratch warehouse that starts as the dataset's snapshot and never writes to it."""
-        staged = data.staged
-        return cls.scratch(
-            data.spark, raw=data.raw, staging=staged, fact=staged, control=data.control
-        )
+        """A scratch warehouse that starts as the dataset's snapshot, with nothing published yet."""
+        return cls.scratch(data.spark, raw=data.raw, staging=data.staged, control=data.control)
+
+    @property
+    def reports(self) -> str:
+        """The folder for reports of refused deliveries, by default beside the warehouse."""
+        return self.locations.get("reports", f"{self.root.rstrip('/')}-reports")
+
+    @property
+    def rejections(self) -> Table:
+        """What each rejected issue held. It lies with the reports, since it loaded nothing."""
+        return Table(self.spark, f"{self.reports}/rejected_issues", REJECTION_SCHEMA)
 
     @property
     def archive(self) -> Table:
@@ -96,7 +116,7 @@ class Warehouse:
 
     def _table(self, name: str, schema: T.StructType, layout: Layout | None = None) -> Table:
         path = self.locations.get(name, f"{self.root}/{name}")
-        return Table(self.spark, path, schema, layout, self.origins.get(name))
+        return Table(self.spark, path, schema, layout)
 
 
 def _by_month() -> Layout:

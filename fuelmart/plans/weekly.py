@@ -2,18 +2,20 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelmart.config import LoadConfig
 from fuelmart.operators.cleaning import keep_values
-from fuelmart.operators.validation import describe_failures, rule_failures
+from fuelmart.operators.validation import FailureReport, report_failures, rule_failures
 from fuelmart.plans import fact, staging
 from fuelmart.plans.archive import archive_batch, archived_rows
 from fuelmart.plans.batches import gate_rules
-from fuelmart.plans.control import marking_issue, read_mark, store_mark
+from fuelmart.plans.control import move_mark_to, read_mark
 from fuelmart.plans.issues import LOADED, REJECTED, IssueRun, batches_of, by_issue, judge_issues
+from fuelmart.plans.rejections import remember_rejected, still_rejected
 from fuelmart.plans.warehouse import Warehouse
 from fuelmart.schemas import ISSUE
 
@@ -24,40 +26,55 @@ WRITE_ORDER = ("archive", "raw", "staging", "fact", "mark")
 
 @dataclass(frozen=True, eq=False)
 class LoadReport:
-    """What became of each issue. `failures` has every failure; `problems` puts them in words."""
+    """What became of each issue, and why the rejected ones were refused."""
 
     runs: list[IssueRun]
-    failures: DataFrame
-    problems: list[str]
+    refusals: FailureReport
 
     @property
     def loaded(self) -> list[IssueRun]:
         """The runs whose batch was accepted."""
         return [run for run in self.runs if run.outcome == LOADED]
 
+    @property
+    def rejected(self) -> list[IssueRun]:
+        """The runs whose batch was refused."""
+        return [run for run in self.runs if run.outcome == REJECTED]
+
 
 def load_issues(
-    feed: DataFrame, warehouse: Warehouse, config: LoadConfig, stop_after: str = "mark"
+    feed: DataFrame,
+    warehouse: Warehouse,
+    config: LoadConfig,
+    faults: DataFrame | None = None,
+    stop_after: str = "mark",
 ) -> LoadReport:
     """Load the new weeks of every waiting issue, with the result of running them in date order.
 
-    An issue loads whole or not at all, and a rejected one does not hold up later ones. A backlog
-    shares one write per table. The mark is written last, so a run that stops earlier, by
-    accident or at `stop_after`, is completed by running again.
+    An issue loads whole or not at all, and a rejected one does not hold up later ones. It stays
+    rejected until its rows change, and is then judged against the present mark. An issue named in
+    the `faults` of its delivery is rejected too. A backlog shares one write per table. The mark
+    is written last, so a run that stops earlier, by accident or at `stop_after`, is completed by
+    running again.
     """
-    if (settled_before := marking_issue(warehouse.control)) is not None:
-        log.info("issues before %s were settled by earlier runs", settled_before)
-        feed = feed.where(F.col(ISSUE) >= settled_before)
     mark = read_mark(warehouse.control, config.default_mark)
-    report = _report(feed, config, judge_issues(feed, config, mark))
+    refused = _faulty_issues(faults) | still_rejected(warehouse.rejections, feed)
+    runs = judge_issues(feed, config, mark, refused=refused)
+    report = _report(feed, config, runs, faults, warehouse.reports)
+    newly_rejected = [run for run in report.rejected if run.issue_date not in refused]
+    remember_rejected(warehouse.rejections, feed, newly_rejected)
     if report.loaded:
         _write(batches_of(feed, config, report.loaded), report.loaded, warehouse, stop_after)
     return report
 
 
-def replay_issues(feed: DataFrame, warehouse: Warehouse, config: LoadConfig) -> LoadReport:
+def replay_issues(
+    feed: DataFrame, warehouse: Warehouse, config: LoadConfig, faults: DataFrame | None = None
+) -> LoadReport:
     """Load every issue as if there were no mark, so late rows and corrections reach the fact."""
-    report = _report(feed, config, judge_issues(feed, config, config.default_mark, hold_mark=True))
+    refused = _faulty_issues(faults)
+    runs = judge_issues(feed, config, config.default_mark, hold_mark=True, refused=refused)
+    report = _report(feed, config, runs, faults, warehouse.reports)
     if report.loaded:
         _write(batches_of(feed, config, report.loaded), report.loaded, warehouse)
     else:
@@ -66,19 +83,31 @@ def replay_issues(feed: DataFrame, warehouse: Warehouse, config: LoadConfig) ->
     return report
 
 
-def _report(feed: DataFrame, config: LoadConfig, runs: list[IssueRun]) -> LoadReport:
-    rejected = [run for run in runs if run.outcome == REJECTED]
-    failures = rule_failures(batches_of(feed, config, rejected), gate_rules(config), by=[ISSUE])
-    problems = describe_failures(failures, by=[ISSUE]) if rejected else []
+def _faulty_issues(faults: DataFrame | None) -> dict[date, None]:
+    issues = [] if faults is None else faults.select(ISSUE).dropna().distinct().collect()
+    return {issue: None for (issue,) in issues}
+
+
+def _report(
+    feed: DataFrame, config: LoadConfig, runs: list[IssueRun], faults: DataFrame | None, folder: str
+) -> LoadReport:
     for run in runs:
         log.info(
             "issue %(issue_date)s %(outcome)s: %(n_extracted)d rows after %(mark_before)s, "
             "%(n_cleaned)d cleaned (%(first_start)s to %(last_end)s), %(n_failing)d failing",
             vars(run),
         )
-    for problem in problems:
+    rejected = [run for run in runs if run.outcome == REJECTED]
+    failures = rule_failures(batches_of(feed, config, rejected), gate_rules(config), by=[ISSUE])
+    if faults is not None:
+        failures = failures.unionByName(faults)
+    elif not rejected:
+        return LoadReport(runs, FailureReport(failures))
+    refusals = report_failures(failures, folder, by=[ISSUE])
+    for problem in refusals.problems:
         log.warning("rejected issue %s", problem)
-    return LoadReport(runs, failures, problems)
+    log.warning("%s lists every failure", refusals.path)
+    return LoadReport(runs, refusals)
 
 
 def _write(
@@ -104,7 +133,7 @@ def _write(
         "raw": write_raw,
         "staging": lambda: staging.refresh(warehouse),
         "fact": lambda: fact.publish(warehouse),
-        "mark": lambda: store_mark(warehouse.control, max(latest_issue), runs[-1].issue_date),
+        "mark": lambda: move_mark_to(warehouse.control, max(latest_issue)),
     }
     for step in WRITE_ORDER[: WRITE_ORDER.index(stop_after) + 1]:
         writes[step]()

@@ -1,36 +1,48 @@
 """Loading published spreadsheets, each accepted or refused as a whole."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelmart.config import LoadConfig
 from fuelmart.functions.dates import as_date
 from fuelmart.operators.cleaning import nullify_sentinels
-from fuelmart.operators.joins import broadcast_if_small
-from fuelmart.operators.validation import Rule, breaks_any, describe_failures, rule_failures
+from fuelmart.operators.joins import MAX_BROADCAST_ROWS
+from fuelmart.operators.validation import (
+    FailureReport,
+    Rule,
+    breaks_any,
+    describe_failures,
+    rule_failures,
+    store_report,
+)
 from fuelmart.plans import fact, staging
-from fuelmart.plans.archive import archive_batch
+from fuelmart.plans.archive import archive_batch, archived_rows
 from fuelmart.plans.batches import gate_rules, is_station_fuel
-from fuelmart.plans.control import read_mark, store_mark
+from fuelmart.plans.control import move_mark_to, read_mark
 from fuelmart.plans.issues import LOADED, REJECTED, SKIPPED
 from fuelmart.plans.warehouse import Warehouse
 from fuelmart.schemas import (
     BY_STATE,
     EXTRA_CELLS,
     HEADERS,
+    LEDGER_SCHEMA,
     PRICE,
+    PRODUCT,
     RECEIVED,
     REQUIRED_SCHEMA,
     SHEET_ROW,
     WEEK,
+    WEEK_END,
     WORKBOOK,
 )
-from fuelmart.session import checkpoint
+from fuelmart.session import checkpoint, scratch_folder
 from fuelmart.sources import workbooks
+from fuelmart.sources.tables import Layout, Table
 from fuelmart.sources.xlsx import TEXT
 
 log = logging.getLogger(__name__)
@@ -41,49 +53,104 @@ UNREADABLE, BAD_SCHEMA = "unreadable", "bad_schema"
 _NUMBERS_ONLY = (WEEK, PRICE)
 
 
+@dataclass(frozen=True)
+class BatchSummary:
+    """How many files came and were refused, and the rows, dates and products of the others."""
+
+    n_files: int
+    n_refused: int
+    n_loaded: int
+    first_week: date | None
+    last_week: date | None
+    last_week_end: date | None
+    products: str | None
+
+
 @dataclass(frozen=True, eq=False)
 class WorkbookBatch:
-    """The `rows` of the accepted files, a `ledger` line per file, and all `failures` per file."""
+    """The `rows` of the accepted files, a `ledger` line per file, and why files were refused."""
 
     rows: DataFrame
     ledger: DataFrame
-    failures: DataFrame
-    problems: list[str]
+    summary: BatchSummary
+    refusals: FailureReport
 
 
-def judge_workbooks(files: DataFrame, config: LoadConfig, mark: date) -> WorkbookBatch:
-    """Check each file's headers, cell types and, in its station-fuel rows after `mark`, values."""
-    rows = checkpoint(_typed_rows(workbooks.decode_sheets(files), config, mark))
-    readable = Rule("file", "readable", F.col("error").isNotNull(), F.col("file_name"))
+def judge_workbooks(
+    files: DataFrame, config: LoadConfig, mark: date, report_folder: str | None = None
+) -> WorkbookBatch:
+    """Check each file's headers, cell types and, in its station-fuel rows after `mark`, values.
+
+    Every refused file is stored with every reason in a report. No table is written.
+    """
+    readable = Rule("file", "readable", F.col("error").isNotNull(), F.col("error"))
     structure = _structure_rules()
     values = [
         Rule(rule.column, rule.name, F.col("in_batch") & rule.violated, rule.case)
         for rule in gate_rules(config)
     ]
-    n_rows = F.count_if("in_batch")
+    matters = F.col("in_batch") | ~workbooks.is_data_row() | breaks_any(structure)
+    rows = checkpoint(_typed_rows(workbooks.decode_sheets(files), config, mark).where(matters))
     outcome = (
         F.when(F.bool_or(readable.violated), UNREADABLE)
         .when(F.bool_or(breaks_any(structure)), BAD_SCHEMA)
-        .when(n_rows == 0, SKIPPED)
+        .when(~F.bool_or("in_batch"), SKIPPED)
         .when(F.bool_or(breaks_any(values)), REJECTED)
         .otherwise(LOADED)
     )
-    last_week = F.max(F.when(F.col("in_batch"), as_date(WEEK)))
-    ledger = checkpoint(
-        rows.groupBy(WORKBOOK, "file_name").agg(
-            outcome.alias("outcome"),
-            F.when(outcome == LOADED, n_rows).otherwise(0).alias("n_loaded"),
-            F.when(outcome == LOADED, last_week).alias("last_week"),
-        )
-    )
+    per_file = checkpoint(_per_file(rows, outcome))
+    summary = _summarise(per_file)
     failures = rule_failures(rows, [readable, *structure, *values], by=[WORKBOOK, "file_name"])
-    problems = describe_failures(failures)
+    refusals = _report(failures, report_folder) if summary.n_refused else FailureReport(failures)
+
+    accepted = per_file.where(F.col("outcome") == LOADED).select(WORKBOOK, "file_name")
+    if summary.n_files <= MAX_BROADCAST_ROWS:
+        accepted = F.broadcast(accepted)
+    loaded = rows.where("in_batch").join(accepted, accepted.columns, "semi")
+    ledger = per_file.select(*LEDGER_SCHEMA.names)
+    return WorkbookBatch(loaded.select(*BY_STATE.raw.names), ledger, summary, refusals)
+
+
+def _per_file(rows: DataFrame, outcome: Column) -> DataFrame:
+    """Each file's outcome and, if it is accepted, the size, dates and products of its batch."""
+
+    def of_batch(value: Column) -> Column:
+        return F.when(F.col("in_batch"), value)
+
+    figures = {
+        "n_loaded": F.count_if("in_batch"),
+        "first_week": F.min(of_batch(as_date(WEEK))),
+        "last_week": F.max(of_batch(as_date(WEEK))),
+        "last_week_end": F.max(of_batch(as_date(WEEK_END))),
+        "products": F.sort_array(F.collect_set(of_batch(F.col(PRODUCT)))),
+    }
+    if_loaded = [F.when(outcome == LOADED, value).alias(name) for name, value in figures.items()]
+    files = rows.groupBy(WORKBOOK, "file_name").agg(outcome.alias("outcome"), *if_loaded)
+    return files.fillna(0, "n_loaded")
+
+
+def _summarise(per_file: DataFrame) -> BatchSummary:
+    products = F.sort_array(F.array_distinct(F.flatten(F.collect_set("products"))))
+    totals = per_file.agg(
+        F.count("*"),
+        F.count_if(~F.col("outcome").isin(LOADED, SKIPPED)),
+        F.zeroifnull(F.sum("n_loaded")),
+        F.min("first_week"),
+        F.max("last_week"),
+        F.max("last_week_end"),
+        F.nullif(F.array_join(products, "|"), F.lit("")),
+    )
+    return BatchSummary(*totals.first())
+
+
+def _report(failures: DataFrame, folder: str | None) -> FailureReport:
+    failures, path = store_report(failures, folder)
+    in_file = F.concat_ws(": ", "file_name", "failure_case")
+    problems = describe_failures(failures.withColumn("failure_case", in_file))
     for problem in problems:
         log.warning("refused workbooks: %s", problem)
-
-    accepted = ledger.where(F.col("outcome") == LOADED).select(WORKBOOK, "file_name")
-    loaded = rows.where("in_batch").join(broadcast_if_small(accepted), accepted.columns, "semi")
-    return WorkbookBatch(loaded.select(*BY_STATE.raw.names), ledger, failures, problems)
+    log.warning("%s lists every refused workbook with every reason", path)
+    return FailureReport(failures, problems, path)
 
 
 def _typed_rows(sheets: DataFrame, config: LoadConfig, mark: date) -> DataFrame:
@@ -109,29 +176,57 @@ def _typed_rows(sheets: DataFrame, config: LoadConfig, mark: date) -> DataFrame:
 
 
 def _structure_rules() -> list[Rule]:
-    file = F.col("file_name")
+    no_case = F.lit(None).cast("string")
     present = [
-        Rule(name, "has_header", workbooks.lacks_header(HEADERS[name]).eqNullSafe(True), file)
+        Rule(name, "has_header", workbooks.lacks_header(HEADERS[name]).eqNullSafe(True), no_case)
         for name in REQUIRED_SCHEMA.names
     ]
-    typed = [Rule(name, "no_text", F.col(f"{name}_is_text"), file) for name in _NUMBERS_ONLY]
+    typed = [Rule(name, "no_text", F.col(f"{name}_is_text"), no_case) for name in _NUMBERS_ONLY]
     return present + typed
 
 
 def load_workbooks(
     files: DataFrame, warehouse: Warehouse, config: LoadConfig, after: date | None = None
 ) -> WorkbookBatch:
-    """Load the acceptable files' weeks after the stored mark, or after `after` for a replay."""
+    """Load the acceptable files' weeks after the stored mark, or after `after` for a replay.
+
+    A replay of old weeks leaves the mark where it is.
+    """
     mark = after or read_mark(warehouse.control, config.default_mark)
-    batch = judge_workbooks(files, config, mark)
-    n_loaded, new_mark = batch.ledger.agg(F.sum("n_loaded"), F.max("last_week")).first()
-    if new_mark is None:
-        log.info("no acceptable workbook has a week after %s", mark)
-        return batch
-    archive_batch(warehouse.archive, batch.rows, new_mark)
-    warehouse.raw.append(batch.rows)
-    staging.refresh(warehouse)
-    fact.publish(warehouse)
-    store_mark(warehouse.control, new_mark)
-    log.info("loaded %d rows of the weeks after %s up to %s", n_loaded, mark, new_mark)
+    batch = judge_workbooks(files, config, mark, warehouse.reports)
+    if batch.summary.n_loaded:
+        archive_workbooks(warehouse, batch)
+        warehouse.raw.append(batch.rows)
+        staging.refresh(warehouse)
+        fact.publish(warehouse)
+        mark = move_mark_to(warehouse.control, batch.summary.last_week)
+    log.info(
+        "%(n_files)d workbooks, %(n_refused)d refused; loaded %(n_loaded)d rows from "
+        "%(first_week)s to %(last_week_end)s of %(products)s; the mark is %(mark)s",
+        vars(batch.summary) | {"mark": mark},
+    )
     return batch
+
+
+def archive_workbooks(warehouse: Warehouse, batch: WorkbookBatch) -> None:
+    """Archive a batch under its latest week, beside what other workbooks brought for that date."""
+    batch_date = batch.summary.last_week
+    loaded = batch.ledger.where(F.col("outcome") == LOADED)
+    others = archived_rows(warehouse.archive, [batch_date]).join(loaded, WORKBOOK, "anti")
+    archive_batch(warehouse.archive, batch.rows.unionByName(others), batch_date)
+
+
+def load_week_by_week(
+    files: DataFrame, warehouse: Warehouse, config: LoadConfig, first_run: date
+) -> Iterator[tuple[date, WorkbookBatch]]:
+    """Catch up on the Sunday runs from `first_run` on, each with the files received before it."""
+    run_date = F.greatest(F.next_day(as_date(RECEIVED), "Sunday"), F.lit(first_run))
+    waiting = Table(
+        files.sparkSession,
+        scratch_folder(files.sparkSession, "waiting-workbooks"),
+        files.schema,
+        Layout("run_date", derived=run_date),
+    )
+    waiting.replace(files, grouped=True)
+    for day in waiting.partitions():
+        yield date.fromisoformat(day), load_workbooks(waiting.read([day]), warehouse, config)

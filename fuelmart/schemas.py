@@ -111,6 +111,14 @@ LEDGER_SCHEMA = schema_of(
         "last_week": T.DateType(),
     }
 )
+REJECTION_SCHEMA = schema_of(
+    {
+        ISSUE: T.DateType(),
+        "n_rows": T.LongType(),
+        "content_hash": T.StringType(),
+        "mark_before": T.DateType(),
+    }
+)
 
 
 @dataclass(frozen=True)

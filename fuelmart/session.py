@@ -29,7 +29,11 @@ def build_session(
     """
     if (running := SparkSession.getActiveSession()) is not None:
         return running
-    options = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    options = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     options |= _CLUSTER_SETTINGS if cores is None else _single_machine_settings(cores)
     options |= settings or {}
     return SparkSession.builder.appName("fuelmart").config(map=options).getOrCreate()

@@ -1,23 +1,40 @@
-"""Giving a Parquet folder a name in Spark's catalog, for SQL users and BI tools."""
+"""Giving a table a name in Spark's catalog, for SQL users and BI tools."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
+
+from fuelmart.sources import files
+from fuelmart.sources.tables import Table
 
 
-def register_table(
-    spark: SparkSession, name: str, folder: str, schema: T.StructType, partition_by: str
-) -> DataFrame:
-    """Point the external table `name` at a partitioned folder, and return the table.
+def register_table(table: Table, name: str) -> DataFrame:
+    """Make the external table `name` show what is at the table's path now, and return it.
 
-    An earlier external table of that name loses only its catalog entry. A managed table is
-    never dropped, since its files would go with it: Spark then reports that the name is taken.
+    An external table of that name at another path loses only its catalog entry. A managed table
+    is never dropped, since its files would go with it: Spark then reports that the name is taken.
     """
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY (`{partition_by}`) LOCATION :folder",
-        {"name": name, "folder": folder},
-    )
-    spark.catalog.recoverPartitions(name)
-    return spark.table(name).select(*schema.names)
+    spark, layout = table.spark, table.layout
+    arguments = {"name": name, "folder": files.full_uri(spark, table.path)}
+    if _location(spark, name) not in (None, arguments["folder"]):
+        spark.sql("DROP TABLE IDENTIFIER(:name)", arguments)
+    if _location(spark, name) is None:
+        partitioning = f"PARTITIONED BY (`{layout.partition_by}`)" if layout else ""
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()}) USING parquet "
+            f"{partitioning} LOCATION :folder",
+            arguments | {"folder": unquote(arguments["folder"])},
+        )
+    if layout:
+        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", arguments)
+    spark.catalog.refreshTable(name)
+    return spark.table(name).select(*table.schema.names)
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    """Where the external table of this name lies; None if there is none."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return None
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
+    return files.full_uri(spark, details.where(F.col("col_name") == "Location").first().data_type)

@@ -18,9 +18,10 @@ from fuelmart.schemas import (
     UNIT,
     WORKBOOK,
 )
-from fuelmart.session import scratch_folder
+from fuelmart.session import checkpoint, scratch_folder
 from fuelmart.sources import files
-from fuelmart.sources.landing import export_workbooks
+from fuelmart.sources.landing import export_workbooks, landed_files
+from fuelmart.sources.workbooks import decode_sheets, report_unreadable
 
 # Allowed values become literals in filters, so a lookup table has to stay small.
 MAX_ALLOWED_VALUES = 10_000
@@ -68,6 +69,12 @@ class Dataset:
         export_workbooks(self.workbooks, folder)
         return folder
 
+    def sheets(self) -> DataFrame:
+        """The spreadsheets decoded once from a landing folder. Unreadable ones are reported."""
+        decoded = checkpoint(decode_sheets(landed_files(self.spark, self.unpack_workbooks())))
+        report_unreadable(decoded)
+        return decoded
+
     @property
     def workbooks(self) -> DataFrame:
         """The published spreadsheet files, one row per file."""

@@ -1,11 +1,15 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach. Nothing here deletes or overwrites."""
+
+import re
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no public wrapper."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,3 +32,47 @@ def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same on every machine."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
+
+
+def literal(path: str) -> str:
+    """A path that Spark will not read as a pattern."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def path_of(uri: str) -> str:
+    """The path under which Spark reads the file that it reported by this URI."""
+    return literal(unquote(uri))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, and the folders above it."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which there is nothing yet."""
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not system.exists(location.getParent()):
+        system.mkdirs(location.getParent())
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move what one folder holds into another, merging subfolders that both have."""
+    for name in children(spark, source):
+        if exists(spark, f"{target}/{name}"):
+            move_contents(spark, f"{source}/{name}", f"{target}/{name}")
+        else:
+            move(spark, f"{source}/{name}", f"{target}/{name}")

@@ -7,15 +7,11 @@ from fuelmart.session import checkpoint
 from fuelmart.sources import workbooks
 from fuelmart.sources.dataset import Dataset
 from fuelmart.sources.inference import inferred_rows
-from fuelmart.sources.landing import landed_files
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode a folder of spreadsheets into typed rows that keep their file and row position."""
-    folder = Dataset(spark, data_dir).unpack_workbooks()
-    sheets = checkpoint(workbooks.decode_sheets(landed_files(spark, folder)))
-    workbooks.report_unreadable(sheets)
-    return workbooks.declared_rows(sheets)
+    return workbooks.declared_rows(Dataset(spark, data_dir).sheets())
 
 
 def read_workbooks_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

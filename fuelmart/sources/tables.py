@@ -1,17 +1,15 @@
-"""Parquet tables whose writes take effect completely or not at all.
+"""Plain Parquet tables at fixed paths, whose writes take effect completely or not at all.
 
 Spark's overwrite mode deletes a table before it writes the new one, and an interrupted append
-leaves some of its files behind. So each write here is an ordinary Spark write into a new numbered
-subfolder, and counts once Spark has put its `_SUCCESS` marker there. Nothing is renamed or
-deleted, which also makes it safe to replace a table from a query that reads it. A table has one
-writer at a time.
+leaves some of its files behind. So Spark writes into the folder `<path>.aside`, and the finished
+files are then renamed into place. If that swap is interrupted, the next use of the table completes
+it. Replaced files are moved aside and never deleted. A table has one writer at a time.
 """
 
-import re
+import json
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +19,13 @@ from fuelmart.functions.columns import named
 from fuelmart.operators.validation import ValidationError, check_schema
 from fuelmart.sources import files
 
-FULL, PARTITIONS, APPEND = "full", "partitions", "append"
-WRITE_NUMBER = "write_number"
+WRITTEN_AT = "written_at"
 
-_WRITE_FOLDER = re.compile(rf"write=(\d+)-({FULL}|{PARTITIONS}|{APPEND})-([0-9a-f]+)-?([\w-]*)")
+_WHOLE, _PARTITIONS, _ADDED = "whole", "partitions", "added"
+_NOTE = "_note.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    version: str
-    tag: str
-    folder: str
-
-
 @dataclass(frozen=True, eq=False)
 class Layout:
     """One folder per date in `partition_by`, with each file sorted by `sort_by`.
@@ -71,176 +61,164 @@ class Layout:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A typed table in a folder. It reads as empty until its first write.
+    """A typed table that any Parquet reader finds at `path`. It is empty until its first write.
 
-    A table with an `origin` starts as a copy of those rows without copying them: they are read
-    in place until a write replaces them. A write may carry a `tag` saying what it was made from.
+    A replacing write may leave a small `note` with the table, saying what it was made from.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     layout: Layout | None = None
-    origin: DataFrame | None = None
 
     def exists(self) -> bool:
-        """Whether the table has an origin or a finished write."""
-        return self.origin is not None or bool(self._current_writes())
-
-    def uses_origin(self) -> bool:
-        """Whether some rows may still be read from the origin."""
-        return self.origin is not None and all(w.kind != FULL for w in self._current_writes())
-
-    def version(self) -> str:
-        """An identifier that changes with every write; empty before the first."""
-        writes = self._current_writes()
-        return writes[-1].version if writes else ""
-
-    def tag(self) -> str:
-        """The tag of the latest write; empty if it has none."""
-        writes = self._current_writes()
-        return writes[-1].tag if writes else ""
+        """Whether the table has been written."""
+        self._finish_swap()
+        return files.exists(self.spark, self.path)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The present rows, which later writes do not affect; only some `partitions` if given."""
-        return self.read_numbered(partitions).drop(WRITE_NUMBER)
-
-    def read_numbered(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """As `read`, with the number of the write that stored each row; null for the origin's."""
-        writes = self._current_writes()
-        if self.layout is None or (partitions is None and len(writes) == 1):
-            folders = [write.folder for write in writes]
-        else:
-            located = self._partition_folders(writes)
-            wanted = located if partitions is None else partitions
-            folders = [folder for label in wanted for folder in located.get(label, ())]
-        stored = self._scan(folders)
-        if not self.uses_origin():
-            return stored
-        return stored.unionByName(self._inherited(writes, partitions), allowMissingColumns=True)
+        """The present rows, or those of some `partitions`. Use them before they are replaced."""
+        return self.read_stamped(partitions).drop(WRITTEN_AT)
+
+    def read_stamped(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """As `read`, with the time at which each row's file was written."""
+        folders = [self.path] if self._entries() else []
+        if partitions is not None:
+            present = sorted(set(self.partitions()).intersection(partitions))
+            folders = [f"{self.path}/{self.layout.partition_by}={label}" for label in present]
+        if not folders:
+            return self._no_rows().withColumn(WRITTEN_AT, F.lit(None).cast("timestamp"))
+        reader = self.spark.read.schema(self.schema).options(
+            basePath=self.path, ignoreCorruptFiles=False, ignoreMissingFiles=False
+        )
+        written_at = F.col("_metadata.file_modification_time").alias(WRITTEN_AT)
+        return reader.parquet(*folders).select(*map(named, self.schema.names), written_at)
 
     def partitions(self) -> list[str]:
-        """The written partitions, as ISO dates in ascending order."""
-        return sorted(self._partition_folders(self._current_writes()))
+        """The partitions, as ISO dates in ascending order."""
+        return [name.partition("=")[2] for name in self._entries()]
 
-    def partitions_since(self, version: str) -> list[str] | None:
-        """The partitions written after `version`, or None if any of them may have changed."""
-        writes = self._current_writes()
-        versions = [write.version for write in writes]
-        if version not in versions:
-            return None
-        return sorted(self._partition_folders(writes[versions.index(version) + 1 :]))
+    def note(self) -> dict:
+        """What the latest replacing write noted."""
+        path = f"{self.path}/{_NOTE}"
+        noted = self.exists() and files.exists(self.spark, path)
+        return json.loads(files.read_text(self.spark, path)) if noted else {}
 
     def undeclared_columns(self) -> list[str]:
         """Columns of the newest partition that the schema lacks, and a rewrite would thus lose."""
-        located = self._partition_folders(self._current_writes())
-        if not located:
+        if not (entries := self._entries()):
             return []
-        stored = self.spark.read.parquet(located[max(located)][-1])
+        stored = self.spark.read.parquet(f"{self.path}/{entries[-1]}")
         return stored.drop(*self.schema.names).columns
 
     def unused_folders(self) -> list[str]:
-        """Replaced partitions and replaced or failed writes, which a retention job may remove."""
-        current = self._current_writes()
-        latest = current[-1].number if current else 0
-        earlier = (write for write in self._all_writes() if write.number < latest)
-        unused = {write.folder for write in earlier if write not in current}
-        if self.layout is not None:
-            in_use = self._partition_folders(current)
-            for write in current:
-                for label, folders in self._partition_folders([write]).items():
-                    unused |= set(folders) - set(in_use[label])
-        return sorted(unused)
+        """The folders of replaced files and failed writes, which a retention job may remove."""
+        self._finish_swap()
+        names = files.children(self.spark, self._aside)
+        return [f"{self._aside}/{name}" for name in names if name != "receipts"]
 
     def ensure(self) -> None:
         """Create the table, typed and empty, unless it exists."""
         if not self.exists():
             self.replace(self._no_rows())
 
-    def replace(self, frame: DataFrame, tag: str = "", grouped: bool = False) -> str:
-        """Make `frame` the whole table, and return the plain Parquet folder that holds it."""
-        return self._write(frame, FULL, tag, grouped)
-
-    def replace_partitions(self, frame: DataFrame, tag: str = "", grouped: bool = False) -> None:
-        """Replace whole each partition in which `frame` has rows; leave the others untouched."""
+    def replace(self, frame: DataFrame, note: dict | None = None, grouped: bool = False) -> None:
+        """Make `frame` the whole table. It may be a query of the table itself."""
+        self._write(frame, _WHOLE, grouped, {f"{_WHOLE}/{_NOTE}": json.dumps(note or {})})
+
+    def replace_partitions(
+        self,
+        frame: DataFrame,
+        clearing: Collection[str] = (),
+        note: dict | None = None,
+        grouped: bool = False,
+    ) -> None:
+        """Replace each partition in which `frame` has rows, and empty the others of `clearing`."""
         if self.layout is None:
             raise ValueError(f"{self.path} is not partitioned")
-        self._write(frame, PARTITIONS, tag, grouped)
+        if not self.exists():
+            self.replace(frame, note, grouped)
+            return
+        texts = {f"{_PARTITIONS}/{_NOTE}": json.dumps(note or {})}
+        self._write(frame, _PARTITIONS, grouped, texts, clearing)
 
     def append(self, frame: DataFrame, tag: str = "") -> None:
-        """Add rows, matching columns by name. Repeating the latest write's tag adds nothing."""
-        if not tag or tag != self.tag():
-            self._write(frame, APPEND, tag, grouped=False)
+        """Add rows, matching columns by name. An append with an earlier one's tag adds nothing."""
+        kind = _ADDED if self.exists() else _WHOLE
+        if not tag or not files.exists(self.spark, f"{self._aside}/receipts/{tag}"):
+            self._write(frame, kind, False, {f"receipts/{tag}": ""} if tag else {})
 
-    def _write(self, frame: DataFrame, kind: str, tag: str, grouped: bool) -> str:
+    @property
+    def _aside(self) -> str:
+        return f"{self.path.rstrip('/')}.aside"
+
+    def _entries(self) -> list[str]:
+        """The names of the table's files or partition folders. Anything else is an error."""
+        self._finish_swap()
+        names = files.children(self.spark, self.path)
+        for name in names:
+            if self.layout is None and name.endswith(".parquet"):
+                continue
+            if self.layout is None or not name.startswith(f"{self.layout.partition_by}="):
+                raise OSError(f"{self.path} is not a table: it holds {name!r}")
+        return names
+
+    def _write(
+        self,
+        frame: DataFrame,
+        kind: str,
+        grouped: bool,
+        texts: dict[str, str],
+        clearing: Collection[str] = (),
+    ) -> None:
+        """Write rows and small `texts` aside. Renaming their folder to `pending` commits them."""
         problems = list(check_schema(frame, self.schema).values())
         problems += [f"{name} is unknown" for name in frame.drop(*self.schema.names).columns]
         if problems:
             raise ValidationError([f"{self.path}: {problem}" for problem in problems])
-        number = max((write.number for write in self._all_writes()), default=0) + 1
-        name = f"write={number:06d}-{kind}-{uuid.uuid4().hex[:12]}" + (f"-{tag}" if tag else "")
-        if not _WRITE_FOLDER.fullmatch(name):
-            raise ValueError(f"tag {tag!r} may hold only letters, digits, '_' and '-'")
-
+        present = self._entries()
         rows = frame.select(*map(named, self.schema.names))
         if self.layout is None:
             writer = rows.write
         else:
             writer = self.layout.arrange(rows, grouped).write.partitionBy(self.layout.partition_by)
-        folder = f"{self.path}/{name}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return folder
-
-    def _all_writes(self) -> list[_Write]:
-        writes = []
-        for name in files.children(self.spark, self.path):
-            match = _WRITE_FOLDER.fullmatch(name)
-            if match is None:
-                raise OSError(f"{self.path} is not a table: it holds {name!r}")
-            number, kind, version, tag = match.groups()
-            writes.append(_Write(int(number), kind, version, tag, f"{self.path}/{name}"))
-        return sorted(writes)
-
-    def _current_writes(self) -> list[_Write]:
-        """The finished writes from the latest full one on, oldest first."""
-        current = []
-        for write in reversed(self._all_writes()):
-            if files.exists(self.spark, f"{write.folder}/_SUCCESS"):
-                current.append(write)
-                if write.kind == FULL:
-                    break
-        return current[::-1]
-
-    def _partition_folders(self, writes: list[_Write]) -> dict[str, list[str]]:
-        located = {}
-        for write in writes:
-            for name in files.children(self.spark, write.folder):
-                label = name.partition("=")[2]
-                earlier = located.get(label, []) if write.kind == APPEND else []
-                located[label] = [*earlier, f"{write.folder}/{name}"]
-        return located
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._no_rows().withColumn(WRITE_NUMBER, F.lit(0))
-        schema = T.StructType([*self.schema, T.StructField("write", T.StringType())])
-        reader = self.spark.read.schema(schema).options(
-            basePath=self.path, ignoreCorruptFiles=False, ignoreMissingFiles=False
-        )
-        number = F.substring_index("write", "-", 1).cast("int").alias(WRITE_NUMBER)
-        return reader.parquet(*folders).select(*map(named, self.schema.names), number)
+        folder = f"{self._aside}/unfinished-{uuid.uuid4().hex}"
+        writer.parquet(f"{folder}/{kind}")
+        if clearing:
+            untouched = set(present).difference(files.children(self.spark, f"{folder}/{kind}"))
+            emptied = (name for name in untouched if name.partition("=")[2] in clearing)
+            texts = texts | {f"emptied/{name}": "" for name in emptied}
+        for name, text in texts.items():
+            files.write_text(self.spark, f"{folder}/{name}", text)
+        files.move(self.spark, folder, f"{self._aside}/pending")
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        """Rename a committed write into place. Every step can be repeated after a crash."""
+        spark, pending = self.spark, f"{self._aside}/pending"
+        if not files.exists(spark, pending):
+            return
+
+        def retire(entry: str) -> None:
+            if files.exists(spark, self.path + entry):
+                files.move(spark, self.path + entry, f"{pending}/old{entry}")
+
+        if files.exists(spark, f"{pending}/{_WHOLE}"):
+            retire("")
+            files.move(spark, f"{pending}/{_WHOLE}", self.path)
+        for name in files.children(spark, f"{pending}/emptied"):
+            retire(f"/{name}")
+        if files.exists(spark, f"{pending}/{_PARTITIONS}/{_NOTE}"):
+            for name in [*files.children(spark, f"{pending}/{_PARTITIONS}"), _NOTE]:
+                retire(f"/{name}")
+                files.move(spark, f"{pending}/{_PARTITIONS}/{name}", f"{self.path}/{name}")
+        files.move_contents(spark, f"{pending}/{_ADDED}", self.path)
+        files.move_contents(spark, f"{pending}/receipts", f"{self._aside}/receipts")
+        files.move(spark, pending, f"{self._aside}/replaced-{uuid.uuid4().hex}")
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _inherited(self, writes: list[_Write], partitions: Collection[str] | None) -> DataFrame:
-        rows = self.origin
-        if partitions is not None:
-            rows = rows.where(self.layout.label.isin(*partitions))
-        if replaced := self._partition_folders([w for w in writes if w.kind == PARTITIONS]):
-            rows = rows.where(~self.layout.label.isin(*replaced))
-        return rows
-
 
 def parquet_roundtrip(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` to a new Parquet folder for the next task, and return it as read back."""

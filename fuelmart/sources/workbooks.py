@@ -7,7 +7,8 @@ unpacks cells. Typing, checking and everything else are column expressions over
 import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
+from statistics import median_low
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fuelmart.functions.columns import as_rows, kind_of
 from fuelmart.functions.dates import from_day_serial
+from fuelmart.operators.validation import store_report
 from fuelmart.schemas import HEADERS, RECEIVED, SHEET_ROW, SHEET_SCHEMA, WORKBOOK, schema_of
 from fuelmart.session import ship_code_with_tasks
 from fuelmart.sources.xlsx import BOOLEAN, DATE, NUMBER, TEXT, UNREADABLE, Cell, first_sheet_rows
@@ -26,7 +28,9 @@ log = logging.getLogger(__name__)
 # Cell texts that stand for a missing value.
 MISSING_WORDS = ("", "N/A", "n/a", "NA", "#N/A", "null", "NULL", "None", "NaN", "nan")
 
-MIN_HEADER_CELLS = 3
+USUAL_HEADER_ROW = 18
+# A header row that is not declared is looked for among this many filled rows.
+HEADER_SEARCH_ROWS = 200
 ROWS_PER_BATCH = 1_000
 
 _FITTING_CELLS = {"text": [TEXT], "boolean": [BOOLEAN]}
@@ -56,10 +60,11 @@ _DECODED = schema_of(
 class SheetFormat:
     """Where the headers stand, counting from 1, and which texts are missing values.
 
-    Without a `header_row`, each file's first row of three or more cells, all text, is taken.
+    Without a `header_row`, it is found in each file, and numbers can be headers too. A file in
+    which none is found keeps all its rows, under `Column 1` and so on, and is reported.
     """
 
-    header_row: int | None = 18
+    header_row: int | None = USUAL_HEADER_ROW
     missing_words: tuple[str, ...] = MISSING_WORDS
 
 
@@ -100,25 +105,47 @@ def _held_back(identity: list, rows: Iterator[tuple], schema: pa.Schema) -> pa.R
 
 
 def _file_rows(content: bytes, sheet_format: SheetFormat) -> Iterator[tuple]:
-    header_row, missing, names = sheet_format.header_row, set(sheet_format.missing_words), {}
-    for number, found in first_sheet_rows(content):
-        cells = [cell for cell in found if cell[1] != TEXT or cell[2] not in missing]
-        if header_row is None and _looks_like_headers(cells):
-            header_row = number
+    header_row, names, error = sheet_format.header_row, {}, None
+    rows, searching = _filled_rows(content, set(sheet_format.missing_words)), header_row is None
+    if searching:
+        first_rows = list(islice(rows, HEADER_SEARCH_ROWS))
+        header_row, rows = _find_header_row(dict(first_rows)), chain(first_rows, rows)
+        error = None if header_row else "no header row was found"
+    for number, cells in rows:
         if number == header_row:
-            leftmost = {text: column for column, kind, text in reversed(cells) if kind == TEXT}
+            headers = [cell for cell in cells if searching or cell[1] == TEXT]
+            leftmost = {text: column for column, _, text in reversed(headers)}
             names = {column: text for text, column in leftmost.items()}
-        elif cells and header_row is not None and number > header_row:
+        elif number > header_row:
             entries = [
                 (names.get(column) or f"Column {column}", (column, kind, text, column in names))
                 for column, kind, text in cells
             ]
             yield number, entries, None, None
-    yield None, None, [(text, column) for column, text in sorted(names.items())], None
+    yield None, None, [(text, column) for column, text in sorted(names.items())], error
+
+
+def _filled_rows(content: bytes, missing: set[str]) -> Iterator[tuple[int, list[Cell]]]:
+    for number, found in first_sheet_rows(content):
+        if cells := [cell for cell in found if cell[1] != TEXT or cell[2] not in missing]:
+            yield number, cells
 
 
-def _looks_like_headers(cells: list[Cell]) -> bool:
-    return len(cells) >= MIN_HEADER_CELLS and all(kind == TEXT for _, kind, _ in cells)
+def _find_header_row(rows: dict[int, list[Cell]]) -> int:
+    """The first row with text that is as wide as the table, or nearly so and all text.
+
+    Titles and notes above a table are narrower than it. Where that does not decide, as in a sheet
+    of one column, the usual row is taken if it is filled. Zero means that there is no header.
+    """
+    widest = max(map(len, rows.values()), default=0)
+    wide = {number: cells for number, cells in rows.items() if 2 * len(cells) > widest}
+    if widest > 1 or USUAL_HEADER_ROW not in rows:
+        for number, cells in wide.items():
+            n_texts = sum(kind == TEXT for _, kind, _ in cells)
+            full_width = len(cells) >= median_low(map(len, wide.values()))
+            if n_texts and (full_width or n_texts == len(cells) > 2):
+                return number
+    return USUAL_HEADER_ROW if USUAL_HEADER_ROW in rows else 0
 
 
 def is_data_row() -> Column:
@@ -209,12 +236,16 @@ def check_headers(
     return sheets.groupBy(WORKBOOK).agg(*totals).select(WORKBOOK, as_rows(verdicts))
 
 
-def report_unreadable(sheets: DataFrame, logged: int = 100) -> DataFrame:
-    """Return every file that could not be read, with the reason, and warn about the first ones."""
+def report_unreadable(sheets: DataFrame, folder: str | None = None, logged: int = 100) -> DataFrame:
+    """Store and return every file that could not be read, with the reason.
+
+    The log says where the report is, and repeats its first lines.
+    """
     unreadable = sheets.where(F.col("error").isNotNull()).select(WORKBOOK, "file_name", "error")
-    first = unreadable.orderBy("file_name").take(logged + 1)
-    for file in first[:logged]:
-        log.warning("unreadable workbook %s: %s", file.file_name, file.error)
-    if len(first) > logged:
-        log.warning("%d workbooks are unreadable in all", unreadable.count())
+    if first := unreadable.orderBy("file_name").take(logged):
+        unreadable, path = store_report(unreadable, folder)
+        for file in first:
+            log.warning("unreadable workbook %s: %s", file.file_name, file.error)
+        n_files = len(first) if len(first) < logged else unreadable.count()
+        log.warning("%d workbooks are unreadable in all; %s lists them", n_files, path)
     return unreadable

@@ -1,58 +1,59 @@
 """Loads that are fed by a stream."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fuelmart.config import LoadConfig
-from fuelmart.operators.cleaning import conform
-from fuelmart.operators.merge import dedupe_latest
+from fuelmart.operators.validation import FailureReport
+from fuelmart.plans import staging
 from fuelmart.plans.batches import valid_rows
-from fuelmart.plans.staging import conversions, precedence
 from fuelmart.plans.warehouse import Warehouse
 from fuelmart.plans.weekly import load_issues
-from fuelmart.plans.workbook_load import judge_workbooks
+from fuelmart.plans.workbook_load import archive_workbooks, judge_workbooks
+from fuelmart.sources.deliveries import read_delivery
+from fuelmart.sources.files import path_of
 from fuelmart.streaming.runner import run_available
 
-_SOURCE = "source_row"
-
 
 def load_arriving_issues(
     feed: DataFrame, warehouse: Warehouse, config: LoadConfig, progress_folder: str
-) -> list[str]:
-    """Run the weekly load on issues that arrive whole and in date order.
+) -> list[FailureReport]:
+    """Run the weekly load on a stream of Parquet files whose issues come whole and in date order.
 
-    A rejected issue does not stop the stream; its failures are logged and returned. A batch that
-    Spark delivers twice finds the mark already moved and adds nothing.
+    The stream only says which files are new. They are then read as a table, so that each has its
+    schema checked and the mark reaches the scan. A rejected issue does not stop the stream; each
+    micro-batch's refusals are returned. A batch that Spark delivers twice finds the mark already
+    moved and adds nothing.
     """
-    problems = []
+    reports = []
 
     def load(batch: DataFrame, _: str) -> None:
-        problems.extend(load_issues(batch, warehouse, config).problems)
+        if paths := [path_of(uri) for (uri,) in batch.distinct().collect()]:
+            delivery = read_delivery(warehouse.spark, paths, feed.schema)
+            reports.append(load_issues(delivery.rows, warehouse, config, delivery.faults).refusals)
 
-    run_available(feed, progress_folder, load)
-    return problems
+    run_available(feed.select("_metadata.file_path"), progress_folder, load)
+    return reports
 
 
 def load_arriving_workbooks(
     files: DataFrame, warehouse: Warehouse, config: LoadConfig, progress_folder: str
-) -> list[str]:
-    """Append the rows of each acceptable file to raw, and list every file once in the ledger.
+) -> list[FailureReport]:
+    """Archive and append to raw the rows of each acceptable file, and list every file once.
 
-    Files may come in any order, so no mark applies. Returns what was wrong with the others.
+    Files may come in any order, so no mark applies. Returns each micro-batch's refusals.
     """
-    problems = []
+    reports = []
 
     def load(batch: DataFrame, tag: str) -> None:
-        judged = judge_workbooks(batch, config, config.default_mark)
+        judged = judge_workbooks(batch, config, config.default_mark, warehouse.reports)
+        if judged.summary.n_loaded:
+            archive_workbooks(warehouse, judged)
         warehouse.raw.append(judged.rows, tag)
         warehouse.ledger.append(judged.ledger, tag)
-        problems.extend(judged.problems)
+        reports.append(judged.refusals)
 
     run_available(files, progress_folder, load)
-    return problems
+    return reports
 
 
 def upsert_arriving_rows(
@@ -60,20 +61,9 @@ def upsert_arriving_rows(
 ) -> None:
     """Keep staging current from valid rows that arrive in any order, however late.
 
-    Each staged row is stored with the position of the row that it came from, so a lesser row
-    that arrives later loses and Spark has to keep no state. Rows staged by other jobs have no
-    position and always give way. A batch rewrites only the months that it touches.
+    A micro-batch only appends its rows to raw, and one refresh merges all that the run brought.
+    Streamed and loaded rows thus compete under one precedence: a lesser row that arrives later
+    loses, no refresh undoes a correction, and Spark has to keep no state.
     """
-    grain = warehouse.grain
-    source_type = T.StructType([grain.raw[name] for name in precedence(feed, grain)])
-    schema = T.StructType([*grain.staging, T.StructField(_SOURCE, source_type)])
-    staging = replace(warehouse.staging, schema=schema)
-    sources = conversions() | {_SOURCE: F.struct(*precedence(feed, grain))}
-
-    def merge(batch: DataFrame, _: str) -> None:
-        if months := staging.layout.partitions_of(batch):
-            versions = staging.read(months).unionByName(conform(batch, schema.names, sources))
-            staging.replace_partitions(dedupe_latest(versions, grain.keys, [_SOURCE]))
-
-    needed = dict.fromkeys([*grain.staging.names, *grain.arrival])
-    run_available(valid_rows(feed, config).select(*needed), progress_folder, merge)
+    run_available(valid_rows(feed, config), progress_folder, warehouse.raw.append)
+    staging.refresh(warehouse)

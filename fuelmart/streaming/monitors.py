@@ -12,7 +12,8 @@ from fuelmart.operators.merge import dedupe_latest
 from fuelmart.operators.validation import breaks_column
 from fuelmart.plans.batches import gate_rules, is_station_fuel
 from fuelmart.schemas import ISSUE, KEY, PRICE, PRODUCT, REGION, ROW_ID, SERIES, STATE, UNIT, WEEK
-from fuelmart.sources.tables import Table
+from fuelmart.session import scratch_folder
+from fuelmart.sources.tables import Layout, Table, parquet_roundtrip
 from fuelmart.streaming.runner import run_available
 
 # A row is old if its week started more than this many days before its issue came out.
@@ -26,7 +27,8 @@ def monitor_gate(feed: DataFrame, config: LoadConfig, folder: str) -> Table:
     """Keep counts of invalid and old rows per issue, counting a resent row once, however late.
 
     The state is a bit set of row ids per count. Unlike `dropDuplicates`, it absorbs copies before
-    the shuffle and keeps one state row for up to 64 ids.
+    the shuffle and keeps one state row for up to 64 ids. A trigger emits only the state rows that
+    it changed, and totals only their issues again.
     """
     rules, fuel = gate_rules(config), is_station_fuel(config)
     counted = {
@@ -48,10 +50,18 @@ def monitor_gate(feed: DataFrame, config: LoadConfig, folder: str) -> Table:
     def totals(words: DataFrame) -> DataFrame:
         return words.groupBy(ISSUE).agg(*[F.sum(F.bit_count(name)).alias(name) for name in counted])
 
-    counts = Table(feed.sparkSession, f"{folder}/counts", totals(seen).schema)
-    run_available(
-        seen, f"{folder}/progress", lambda words, _: counts.replace(totals(words)), "complete"
-    )
+    spark, per_issue = feed.sparkSession, Layout(ISSUE)
+    words = Table(spark, f"{folder}/words", seen.schema, per_issue)
+    counts = Table(spark, f"{folder}/counts", totals(seen).schema, per_issue)
+
+    def update(changed: DataFrame, tag: str) -> None:
+        changed = parquet_roundtrip(changed, scratch_folder(spark, "changed-words"))
+        words.append(changed, tag)
+        versions = words.read(per_issue.partitions_of(changed)).groupBy(ISSUE, "word")
+        latest = versions.agg(*[F.bit_or(name).alias(name) for name in counted])
+        counts.replace_partitions(totals(latest))
+
+    run_available(seen, f"{folder}/progress", update, "update")
     return counts
 
 

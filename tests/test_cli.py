@@ -11,7 +11,7 @@ from fuelmart.cli import EXIT_OK, EXIT_REFUSED, main
 from fuelmart.jobs import Job
 from fuelmart.registry import all_queries
 from fuelmart.schemas import BY_STATE, FEED_SCHEMA, PRICE
-from tests.builders import deliver, feed_row, sheet_row, values, workbook
+from tests.builders import deliver, feed_row, issue, sheet_row, values, workbook
 
 
 @pytest.fixture
@@ -35,6 +35,46 @@ def test_a_skipped_issue_succeeds_and_a_rejected_one_fails(run, inbox, warehouse
     assert values(warehouse.fact.read(), PRICE) == [6.0]
 
 
+@pytest.mark.parametrize("job", ["weekly", "watch", "validate"])
+def test_every_file_has_its_schema_checked_and_takes_its_issue_down(
+    spark, run, inbox, warehouse, job
+):
+    def with_column(name: str, data_type: T.DataType | None) -> T.StructType:
+        others = [field for field in FEED_SCHEMA if field.name != name]
+        return T.StructType(others + ([T.StructField(name, data_type)] if data_type else []))
+
+    deliver(inbox, [feed_row(1, 0), feed_row(2, 1, price=9.0)])
+    deliver(inbox, [feed_row(3, 1)], with_column("produto", None))
+    deliver(inbox, [feed_row(4, 2, brand="own")], with_column("brand", T.StringType()))
+    deliver(inbox, [feed_row(5, 3, price="5.0")], with_column(PRICE, T.StringType()))
+    (inbox / "4.parquet").write_text("made-up damage")
+    assert run(job) == EXIT_REFUSED
+    (report,) = Path(warehouse.reports).glob("2*")
+    assert values(spark.read.parquet(str(report)), "issue_date", "column_name", "rule_name") == [
+        (issue(1), "produto", "has_column"),
+        (issue(2), "brand", "declared"),
+        (issue(3), PRICE, "has_type"),
+        (None, "file", "readable"),
+    ]
+    assert values(warehouse.fact.read(), PRICE) == ([] if job == "validate" else [5.0])
+
+
+@pytest.mark.parametrize("job", ["weekly", "watch", "validate"])
+def test_the_report_names_every_refused_spreadsheet(spark, run, inbox, warehouse, caplog, job):
+    inbox.mkdir()
+    for number in range(120):
+        (inbox / f"broken{number:03}.xlsx").write_text("made-up damage")
+    (inbox / "zero.xlsx").write_bytes(workbook([sheet_row(price=0)]))
+    assert run(job, "--source-kind", "workbooks") == EXIT_REFUSED
+    (report,) = Path(warehouse.reports).iterdir()
+    assert values(spark.read.parquet(str(report)), "file_name", "rule_name") == [
+        *[(f"broken{number:03}.xlsx", "readable") for number in range(120)],
+        ("zero.xlsx", "greater_than"),
+    ]
+    assert f"every case is listed in {report}" in caplog.text and "zero.xlsx: 0.000" in caplog.text
+    assert Path(warehouse.root).exists() == (job == "watch")
+
+
 def test_settings_give_locations_allowed_values_and_extra_columns(spark, run, inbox, tmp_path):
     wider = T.StructType([*FEED_SCHEMA, T.StructField("brand", T.StringType())])
     deliver(inbox, [feed_row(1, estado="ATLANTIS", brand="own")], wider)
@@ -73,13 +113,18 @@ def test_maintenance_jobs_keep_the_fact_intact(spark, run, inbox, warehouse, cap
     assert values(spark.read.parquet(published), PRICE) == [6.0]
     assert unused
     assert published not in unused
+    assert run("withdraw", str(issue(0))) == EXIT_OK
+    assert warehouse.fact.partitions() == []
 
 
-def test_spreadsheets_load_and_replay_from_a_landing_folder(run, inbox, warehouse):
+def test_spreadsheets_load_and_replay_from_a_landing_folder(run, inbox, warehouse, capsys):
     fact = replace(warehouse, grain=BY_STATE).fact
     inbox.mkdir()
     (inbox / "1_2024-01-15T09h00m00.xlsx").write_bytes(workbook([sheet_row(price=5.0)]))
     assert run("weekly", "--source-kind", "workbooks") == EXIT_OK
+    summary = json.loads(capsys.readouterr().out)
+    assert (summary["first_week"], summary["last_week_end"]) == ("2024-01-07", "2024-01-13")
+    assert (summary["n_loaded"], summary["products"]) == (1, "GASOLINA COMUM")
     (inbox / "2_2024-01-22T09h00m00.xlsx").write_bytes(workbook([sheet_row(price=5.5)]))
     for job, price in (("weekly", 5.0), ("replay", 5.5), ("watch", 5.5)):
         assert run(job, "--source-kind", "workbooks") == EXIT_OK

@@ -80,9 +80,10 @@ def test_cleaning_reports_what_is_left(spark, tmp_path, caplog):
 def test_archiving_a_date_again_replaces_that_batch_and_no_other(spark, warehouse):
     archive = warehouse.archive
     archive_issues(archive, feed(spark, feed_row(1, 0), feed_row(2, 1), feed_row(3, 1)))
-    before = files_under(archive.path)
+    before = files_under(f"{archive.path}/batch_date={sunday(0)}")
     archive_issues(archive, feed(spark, feed_row(4, 1, issued=2), feed_row(5, 1, issued=3)))
-    assert values(archive.read(), "batch_date", "row_id") == [(sunday(0), 1), (sunday(1), 5)]
+    stored = spark.read.parquet(archive.path)
+    assert values(stored, "batch_date", "row_id") == [(sunday(0), 1), (sunday(1), 5)]
     assert before.items() <= files_under(archive.path).items()
 
 
@@ -109,6 +110,15 @@ def test_refresh_takes_the_latest_time_then_issue_then_row_and_deletes_nothing(s
     assert files_under(warehouse.root) == before
 
 
+def test_a_refresh_never_opens_the_months_that_raw_lacks(spark, warehouse):
+    warehouse.staging.replace(staged(spark, staged_row(-9), staged_row(0, price=9.0)))
+    corrupt_data_files(f"{warehouse.staging.path}/month=2023-11-01")
+    warehouse.raw.append(feed(spark, *VERSIONS))
+    staging.refresh(warehouse)
+    assert values(warehouse.staging.read(["2024-01-01"]), PRICE) == [1.0, 5.0]
+    assert warehouse.staging.partitions() == ["2023-11-01", "2024-01-01"]
+
+
 def test_a_failed_refresh_leaves_staging_as_it_was(spark, warehouse):
     warehouse.staging.replace(staged(spark, staged_row(price=9.0)))
     warehouse.raw.append(feed(spark, *VERSIONS))
@@ -130,18 +140,21 @@ def test_rebuild_keeps_repeats_which_the_next_refresh_removes(spark, warehouse):
 def test_compaction_keeps_the_winners_in_raws_own_schema(spark, warehouse):
     warehouse.raw.append(feed(spark, *VERSIONS))
     assert values(compact(warehouse), "row_id", "n_versions") == [(1, 2), (4, 3)]
-    assert values(warehouse.raw.read()) == values(feed(spark, VERSIONS[0], VERSIONS[4]))
+    stored = spark.read.parquet(warehouse.raw.path).drop("month")
+    assert values(stored) == values(feed(spark, VERSIONS[0], VERSIONS[4]))
 
 
 @pytest.mark.parametrize("stored_staging", [True, False])
 def test_fact_has_a_folder_per_week_sorted_by_state_and_product(spark, warehouse, stored_staging):
     cells = [(state, fuel) for state in ("PARA", "ACRE", "BAHIA") for fuel in (DIESEL, ETHANOL)]
     rows = [staged_row(week, estado=s, produto=p) for s, p in cells for week in (0, 1)]
-    warehouse = replace(warehouse, origins={"staging": staged(spark, *rows)})
-    if stored_staging:
-        warehouse.staging.replace(warehouse.staging.read())
     warehouse.fact.replace(staged(spark, staged_row(-5)))
-    weeks = sorted(Path(fact.publish_whole(warehouse)).glob("data_inicial=*"))
+    if stored_staging:
+        warehouse.staging.replace(staged(spark, *rows))
+        fact.publish(warehouse)
+    else:
+        fact.publish_whole(warehouse, staged(spark, *rows))
+    weeks = sorted(Path(warehouse.fact.path).glob("data_inicial=*"))
     assert [week.name for week in weeks] == ["data_inicial=2024-01-07", "data_inicial=2024-01-14"]
     for week in weeks:
         stored = pq.read_table(week).to_pylist()
@@ -162,16 +175,17 @@ def test_rewriting_touched_weeks_keeps_serving_the_files_of_the_others(spark, wa
 def test_a_drill_down_opens_no_week_outside_its_quarters(spark, warehouse):
     days = [date(2023, 3, 31), date(2023, 4, 1), date(2023, 9, 30), date(2023, 10, 1)]
     rows = staged(spark, *[staged_row(data_inicial=day) for day in days])
-    table = fact.publish_as(replace(warehouse, origins={"staging": rows}), "drill_down_fact")
+    fact.publish_whole(replace(warehouse, catalog_names={"fact": "drill_down_fact"}), rows)
     for day in (days[0], days[-1]):
-        (folder,) = Path(warehouse.fact.path).glob(f"*/data_inicial={day}")
+        (folder,) = Path(warehouse.fact.path).glob(f"data_inicial={day}")
         corrupt_data_files(folder)
+    table = spark.table("drill_down_fact")
     chosen = fact.select_quarters(table, calendar_covering(rows), 2023, (2, 3))
     assert values(chosen, WEEK, PRICE) == [(day, 5.0) for day in days[1:3]]
 
 
 def test_calendar_is_stored_in_date_order(warehouse):
-    fact.publish_calendar(warehouse)
+    fact.publish(warehouse)
     (file,) = Path(warehouse.calendar.path).rglob("*.parquet")
     days = pq.read_table(file)["data"].to_pylist()
     assert days == sorted(days)
@@ -181,3 +195,4 @@ def test_a_new_extract_replaces_the_previous_one(spark, tmp_path):
     for week in (0, 1):
         extract = fact.export_extract(staged(spark, staged_row(week)), f"{tmp_path}/extract")
     assert values(extract, WEEK, "semana", "dia_semana") == [(sunday(1), 2, "Sunday")]
+    assert values(spark.read.parquet(f"{tmp_path}/extract")) == values(extract)

@@ -9,14 +9,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fuelmart.config import LoadConfig
+from fuelmart.plans import staging, weekly
 from fuelmart.registry import equivalent_sql
-from fuelmart.schemas import BY_STATE, FEED_SCHEMA, ISSUE, STAGING_SCHEMA, WEEK
+from fuelmart.schemas import BY_STATE, FEED_SCHEMA, ISSUE, PRICE, STAGING_SCHEMA, WEEK
 from fuelmart.sources.dataset import Dataset
 from fuelmart.sources.landing import arriving_files
 from fuelmart.sources.tables import Table
 from fuelmart.streaming import loads, monitors, queries
-from tests.builders import deliver, files_under, issue, sheet_row, sunday, values, workbook
+from tests.builders import (
+    deliver,
+    feed,
+    feed_row,
+    files_under,
+    issue,
+    sheet_row,
+    sunday,
+    values,
+    workbook,
+)
 from tests.comparison import assert_same_table, run_sql
+from tests.plans import physical_plan
 
 
 @pytest.fixture
@@ -86,24 +98,24 @@ def assert_batch_answer(table: Table, query, data: Dataset) -> None:
 
 @pytest.mark.parametrize("crash_after", ["raw", "control"])
 def test_weekly_load(data, warehouse, tmp_path, deliver_twice, crash_after):
-    problems = deliver_twice(
-        lambda feed: loads.load_arriving_issues(feed, warehouse, data.config, f"{tmp_path}/done"),
+    (refusals,) = deliver_twice(
+        lambda rows: loads.load_arriving_issues(rows, warehouse, data.config, f"{tmp_path}/done"),
         split(rows_of(data, "price_feed"), lambda row: row[ISSUE] <= issue(1)),
         FEED_SCHEMA,
         crash_after,
     )
-    assert problems
-    assert all(problem.startswith(str(issue(1))) for problem in problems)
+    assert refusals.problems
+    assert all(problem.startswith(str(issue(1))) for problem in refusals.problems)
     assert_batch_answer(warehouse.fact, queries.stream_weekly_load, data)
 
 
 def test_upsert_lets_no_lesser_row_win_by_arriving_later(data, warehouse, tmp_path, deliver_twice):
     warehouse.staging.replace(data.staged)
     deliver_twice(
-        lambda feed: loads.upsert_arriving_rows(feed, warehouse, data.config, f"{tmp_path}/done"),
+        lambda rows: loads.upsert_arriving_rows(rows, warehouse, data.config, f"{tmp_path}/done"),
         split_at_random(rows_of(data, "price_feed")),
         FEED_SCHEMA,
-        crash_after="staging",
+        crash_after="raw",
     )
     assert_batch_answer(warehouse.staging, queries.stream_upsert_staging, data)
 
@@ -111,7 +123,7 @@ def test_upsert_lets_no_lesser_row_win_by_arriving_later(data, warehouse, tmp_pa
 def test_gate_monitor_counts_a_row_resent_in_a_later_run_once(data, tmp_path, deliver_twice):
     early, late = split_at_random(rows_of(data, "price_feed"))
     counts = deliver_twice(
-        lambda feed: monitors.monitor_gate(feed, data.config, f"{tmp_path}/monitor"),
+        lambda rows: monitors.monitor_gate(rows, data.config, f"{tmp_path}/monitor"),
         (early, late + early[::2]),
         FEED_SCHEMA,
         crash_after="counts",
@@ -160,3 +172,55 @@ def test_each_workbook_is_loaded_and_listed_once(spark, warehouse, tmp_path, cra
         ("c.xlsx", "loaded", 1, sunday(0)),
     ]
     assert warehouse.raw.read().count() == 3
+
+
+@pytest.fixture
+def three_triggers(spark, tmp_path):
+    """Three issues, one per trigger. Each restates week 0 at a new price and adds its own week."""
+    for week in (1, 2, 3):
+        restated = feed_row(1000 * week, 0, issued=week, price=5.0 + week)
+        deliver(tmp_path / "inbox", [restated, feed_row(1000 * week + 100, week)])
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+    return reader.parquet(str(tmp_path / "inbox"))
+
+
+@pytest.fixture
+def rows_written(monkeypatch) -> dict[str, list[int]]:
+    """For each table, the number of rows in each write to it."""
+    write, sizes = Table._write, {}
+
+    def count_and_write(table, rows, *arguments):
+        sizes.setdefault(Path(table.path).name, []).append(rows.count())
+        write(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "_write", count_and_write)
+    return sizes
+
+
+def test_upsert_merges_once_per_run_and_no_refresh_undoes_it(
+    spark, warehouse, tmp_path, three_triggers, rows_written
+):
+    loads.upsert_arriving_rows(three_triggers, warehouse, LoadConfig(), f"{tmp_path}/done")
+    assert rows_written == {"raw": [2, 2, 2], "staging": [4]}
+    warehouse.raw.append(feed(spark, feed_row(1, 0)))
+    staging.refresh(warehouse)
+    assert values(warehouse.staging.read(), WEEK, PRICE)[0] == (sunday(0), 8.0)
+
+
+def test_the_gate_monitor_emits_only_the_state_that_changed(tmp_path, three_triggers, rows_written):
+    monitors.monitor_gate(three_triggers, LoadConfig(), f"{tmp_path}/monitor")
+    assert rows_written == {"words": [2, 2, 2], "counts": [1, 1, 1]}
+
+
+def test_the_mark_reaches_the_scan_of_each_micro_batch(
+    warehouse, tmp_path, three_triggers, monkeypatch
+):
+    archive, plans = weekly.archive_batch, []
+
+    def explain_and_archive(table, rows, batch_date):
+        plans.append(physical_plan(rows, "formatted"))
+        archive(table, rows, batch_date)
+
+    monkeypatch.setattr(weekly, "archive_batch", explain_and_archive)
+    loads.load_arriving_issues(three_triggers, warehouse, LoadConfig(), f"{tmp_path}/done")
+    assert "GreaterThanOrEqual(data_inicial,2024-01-22" in plans[-1]

@@ -1,13 +1,18 @@
-"""Stored tables: every write is all or nothing, and no write harms earlier files."""
+"""Stored tables: plain Parquet at one path, where every write is all or nothing."""
 
+from dataclasses import replace
 from datetime import date
+from itertools import count
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fuelmart.operators.validation import ValidationError
+from fuelmart.plans.freshness import MADE_FROM, changed_partitions, partition_digests
+from fuelmart.sources import files
 from fuelmart.sources.catalog import register_table
 from fuelmart.sources.tables import Layout, Table, parquet_roundtrip
 from tests.builders import files_under, frame, values
@@ -26,6 +31,11 @@ def new_table(spark, tmp_path):
     return lambda **options: Table(spark, f"{tmp_path}/t", T.StructType.fromDDL(COLUMNS), **options)
 
 
+def seen_from_outside(table: Table) -> list[tuple]:
+    """The rows that another engine finds in all the files under the table's path."""
+    return duckdb.sql(f"SELECT day, n FROM '{table.path}/**/*.parquet' ORDER BY ALL").fetchall()
+
+
 @pytest.mark.parametrize("layout", [None, Layout("day")])
 def test_ensure_creates_a_typed_empty_table_only_once(new_table, rows, layout):
     table = new_table(layout=layout)
@@ -50,17 +60,19 @@ def test_append_matches_names_and_keeps_repeats_and_old_files(new_table, rows, l
 
 def test_an_append_repeated_with_the_same_tag_adds_nothing(new_table, rows):
     table = new_table()
-    for tag in ("batch-1", "batch-1", "batch-2"):
+    for tag in ("batch-1", "batch-1", "batch-2", "batch-1"):
         table.append(rows((ONE, 1)), tag)
     assert table.read().count() == 2
 
 
 def test_a_table_can_be_replaced_from_itself(new_table, rows):
     table = new_table()
-    first = table.replace(rows((ONE, 1), (TWO, 2)))
+    table.replace(rows((ONE, 1), (TWO, 2)))
+    replaced = {file.name for file in files_under(table.path)}
     table.replace(table.read().where(F.col("n") > 1))
-    assert values(table.read()) == [(TWO, 2)]
-    assert table.unused_folders() == [first]
+    assert values(table.read()) == seen_from_outside(table) == [(TWO, 2)]
+    set_aside = {file.name for folder in table.unused_folders() for file in files_under(folder)}
+    assert set_aside == replaced
 
 
 @pytest.mark.parametrize("write", ["replace", "replace_partitions", "append"])
@@ -73,41 +85,48 @@ def test_a_failed_write_leaves_the_old_table(new_table, rows, write):
     assert values(table.read()) == [(ONE, 1)]
 
 
-def test_files_of_a_write_that_never_finished_are_not_read(new_table, rows):
-    table = new_table()
-    table.replace(rows((ONE, 1)))
-    unfinished = table.replace(rows((TWO, 2)))
-    Path(unfinished, "_SUCCESS").unlink()
-    assert values(table.read()) == [(ONE, 1)]
-    assert table.unused_folders() == []
-    table.append(rows((THREE, 3)))
-    assert values(table.read()) == [(ONE, 1), (THREE, 3)]
-    assert table.unused_folders() == [unfinished]
+@pytest.mark.parametrize(
+    ("write", "options", "after"),
+    [
+        ("replace", {}, [(TWO, 3), (THREE, 4)]),
+        ("replace_partitions", {"clearing": [str(ONE)]}, [(TWO, 3), (THREE, 4)]),
+        ("append", {"tag": "once"}, [(ONE, 1), (TWO, 2), (TWO, 3), (THREE, 4)]),
+    ],
+)
+def test_a_crash_at_any_rename_gives_the_old_or_the_new_table(
+    new_table, rows, monkeypatch, write, options, after
+):
+    move, before = files.move, [(ONE, 1), (TWO, 2)]
+    for n_moves in count():
+        table = new_table(layout=Layout("day"))
+        table = replace(table, path=f"{table.path}{n_moves}")
+        table.replace(rows(*before))
+        allowed = iter([move] * n_moves)
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(files, "move", lambda *paths, left=allowed: next(left)(*paths))
+                getattr(table, write)(rows((TWO, 3), (THREE, 4)), **options)
+            break
+        except StopIteration:
+            assert values(table.read()) == seen_from_outside(table) == (after if n_moves else before)
+    assert n_moves > 3 and seen_from_outside(table) == after
 
 
 def test_replacing_partitions_touches_no_others_and_is_traceable(new_table, rows):
     table = new_table(layout=Layout("day"))
-    first = table.replace(rows((ONE, 1), (TWO, 2), (TWO, 3)))
-    start = table.version()
-    assert table.partitions_since(start) == []
+    table.replace(rows((ONE, 1), (TWO, 2), (TWO, 3)))
+    untouched = files_under(f"{table.path}/day={ONE}")
+    copy = replace(table, path=f"{table.path}-copy")
+    copy.replace(table.read(), {MADE_FROM: partition_digests(table)})
+    assert changed_partitions(partition_digests(table), copy) == []
     table.replace_partitions(rows((TWO, 4), (THREE, 5)))
-    assert values(table.read()) == [(ONE, 1), (TWO, 4), (THREE, 5)]
+    assert values(table.read()) == seen_from_outside(table) == [(ONE, 1), (TWO, 4), (THREE, 5)]
     assert values(table.read(["2024-01-02", "2030-01-01"])) == [(TWO, 4)]
-    assert table.partitions_since(start) == ["2024-01-02", "2024-01-03"]
-    assert table.unused_folders() == [f"{first}/day=2024-01-02"]
+    assert changed_partitions(partition_digests(table), copy) == ["2024-01-02", "2024-01-03"]
+    assert files_under(f"{table.path}/day={ONE}") == untouched
     table.replace(rows((THREE, 6)))
-    assert values(table.read()) == [(THREE, 6)]
-    assert table.partitions_since(start) is None
-
-
-def test_an_origin_shows_through_until_it_is_replaced(new_table, rows):
-    table = new_table(layout=Layout("day"), origin=rows((ONE, 1), (TWO, 2), (None, 0)))
-    table.append(rows((ONE, 3)))
-    table.replace_partitions(rows((TWO, 4)))
-    assert values(table.read()) == [(ONE, 1), (ONE, 3), (TWO, 4), (None, 0)]
-    assert values(table.read(["2024-01-01"]), "n") == [1, 3]
-    table.replace(rows((THREE, 5)))
-    assert values(table.read()) == [(THREE, 5)]
+    assert seen_from_outside(table) == [(THREE, 6)]
+    assert len(changed_partitions(partition_digests(table), copy)) == 3
 
 
 def test_rows_of_another_shape_are_refused_rather_than_trimmed(new_table, rows):
@@ -117,7 +136,7 @@ def test_rows_of_another_shape_are_refused_rather_than_trimmed(new_table, rows):
 
 
 def test_a_folder_of_foreign_files_is_not_mistaken_for_an_empty_table(new_table, rows):
-    table = new_table()
+    table = new_table(layout=Layout("day"))
     rows((ONE, 1)).write.parquet(table.path)
     with pytest.raises(OSError, match="is not a table"):
         table.read()
@@ -130,10 +149,10 @@ def test_parquet_hand_over_keeps_headers_and_never_overwrites(spark, tmp_path):
         parquet_roundtrip(batch, f"{tmp_path}/batch")
 
 
-def test_a_catalog_name_moves_to_a_new_folder_and_leaves_the_old_files(spark, new_table, rows):
+def test_a_catalog_name_follows_its_table_and_can_move_to_another(new_table, rows):
     table = new_table(layout=Layout("day"))
-    folders = [table.replace(rows((day, 1))) for day in (ONE, TWO)]
-    for folder in folders:
-        named = register_table(spark, "moving_name", folder, table.schema, "day")
-    assert values(named) == [(TWO, 1)]
-    assert files_under(folders[0])
+    other = replace(table, path=f"{table.path} other")
+    for target, day in ((table, ONE), (table, TWO), (other, THREE), (other, ONE)):
+        target.replace(rows((day, 1)))
+        assert values(register_table(target, "moving_name")) == [(day, 1)]
+    assert Path(table.path, f"day={TWO}").is_dir()

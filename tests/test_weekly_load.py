@@ -11,7 +11,9 @@ from fuelmart.plans.archive import restore, restored_totals
 from fuelmart.plans.control import read_mark
 from fuelmart.plans.quarantine import load_passing_rows
 from fuelmart.plans.weekly import WRITE_ORDER, load_issues, replay_issues
-from fuelmart.schemas import PRICE, WEEK
+from fuelmart.plans.withdrawal import withdraw
+from fuelmart.schemas import DAY, PRICE, WEEK
+from fuelmart.sources.tables import Table
 from tests.builders import at, feed, feed_row, files_under, issue, sunday, values
 
 CONFIG = LoadConfig()
@@ -50,11 +52,11 @@ def test_a_backlog_gives_what_loading_its_issues_one_by_one_gives(warehouse, tmp
 def test_rejected_and_empty_batches_write_nothing(warehouse):
     rejected = [feed_row(1), feed_row(2, estado="-", price=0.0)]
     report = load(warehouse, *rejected, feed_row(3, 1, produto="GNV"))
-    assert values(report.failures) == [
+    assert values(warehouse.spark.read.parquet(report.refusals.path)) == [
         (issue(0), "estado", "not_null", None, 1),
         (issue(0), PRICE, "greater_than", "0.000", 1),
     ]
-    assert len(report.problems) == 2
+    assert len(report.refusals.problems) == 2
     assert load(warehouse).runs == []
     assert not Path(warehouse.root).exists()
 
@@ -80,6 +82,53 @@ def test_a_further_run_changes_no_table_even_if_a_rejected_issue_reached_further
     assert files_under(warehouse.root) == before
 
 
+def test_a_rejected_issue_is_reported_until_it_is_corrected_and_then_loads(warehouse):
+    reaching, later = feed_row(2, 3, issued=0, price=6.0), feed_row(3, 1)
+    load(warehouse, feed_row(1, 0, price=0.0), reaching)
+    load(warehouse, later)
+    unchanged = load(warehouse, reaching, feed_row(1, 0, price=0.0), later)
+    assert [run.outcome for run in unchanged.runs] == ["rejected", "skipped"]
+    assert values(unchanged.refusals.failures, "failure_case") == ["0.000"]
+    corrected = load(warehouse, feed_row(1, 0), reaching, later)
+    assert [run.outcome for run in corrected.runs] == ["loaded", "skipped"]
+    assert prices(warehouse) == [(sunday(1), 5.0), (sunday(3), 6.0)]
+
+
+def test_each_run_leaves_the_fact_and_a_covering_calendar_at_their_names_and_paths(spark, warehouse):
+    warehouse = replace(warehouse, catalog_names={"fact": "served_fact", "calendar": "served_days"})
+    for weeks, last_day in (([0], date(2026, 12, 31)), ([0, 1, 160], date(2027, 12, 31))):
+        load(warehouse, *[feed_row(week, week) for week in weeks])
+        for served in (spark.table("served_fact"), spark.read.parquet(warehouse.fact.path)):
+            assert values(served, WEEK) == list(map(sunday, weeks))
+        for served in (spark.table("served_days"), spark.read.parquet(warehouse.calendar.path)):
+            assert values(served, DAY)[-1] == last_day
+
+
+@pytest.mark.parametrize("stop_before", ["fact", "raw"])
+def test_a_withdrawal_brings_back_old_values_even_if_it_stops(
+    spark, warehouse, monkeypatch, stop_before
+):
+    wrong = [feed_row(2, 0, issued=9, price=9.0), feed_row(3, 9)]
+    replay_issues(feed(spark, feed_row(1, 0), *wrong), warehouse, CONFIG)
+    write = Table.replace_partitions
+
+    def stop(table, *arguments, **options):
+        if Path(table.path).name == stop_before:
+            raise OSError("simulated crash")
+        write(table, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(Table, "replace_partitions", stop)
+        withdraw(warehouse, issue(9))
+    withdraw(warehouse, issue(9))
+    assert prices(warehouse) == [(sunday(0), 5.0)]
+    assert warehouse.fact.partitions() == warehouse.archive.partitions() == [str(sunday(0))]
+    assert values(warehouse.raw.read(), "row_id") == [1]
+    before = files_under(warehouse.root)
+    withdraw(warehouse, issue(9))
+    assert files_under(warehouse.root) == before
+
+
 def test_a_weekly_run_writes_only_the_month_that_it_touches(warehouse):
     load(warehouse, feed_row(1, 0), feed_row(2, 4))
     before = files_under(warehouse.root)

@@ -8,10 +8,11 @@ import pytest
 
 from fuelmart.analytics import regions, states
 from fuelmart.config import ETHANOL, PETROL, LoadConfig
+from fuelmart.plans.archive import restore
 from fuelmart.plans.control import read_mark
 from fuelmart.plans.workbook_load import judge_workbooks, load_workbooks
-from fuelmart.schemas import BY_STATE, WEEK, WHOLESALE
-from tests.builders import SHEET_HEADERS, sheet_row, stored_workbooks, values, workbook
+from fuelmart.schemas import BY_STATE, PRICE, WEEK, WHOLESALE
+from tests.builders import SHEET_HEADERS, sheet_row, stored_workbooks, sunday, values, workbook
 
 CONFIG = LoadConfig()
 FIRST, SECOND = date(2022, 6, 19), date(2022, 6, 26)
@@ -54,6 +55,22 @@ def test_first_load_idle_run_increment_and_replay(spark, warehouse):
     assert run(HISTORY, after=CONFIG.default_mark) == ("loaded", 17, 8, SECOND)
 
 
+def test_a_partial_replay_keeps_the_mark_and_the_archive_whole(spark, warehouse):
+    warehouse = replace(warehouse, grain=BY_STATE)
+    files = stored_workbooks(
+        spark,
+        workbook([sheet_row(0), sheet_row(5), sheet_row(5, "PARA")]),
+        workbook([sheet_row(5, price=6.0)]),
+        workbook([sheet_row(0, price=7.0)]),
+    )
+    for number in (1, 2, 3):
+        one = files.where(f"workbook_id = {number}")
+        load_workbooks(one, warehouse, CONFIG, after=CONFIG.default_mark)
+        assert read_mark(warehouse.control, date.min) == sunday(5)
+    restore(warehouse)
+    assert values(warehouse.fact.read(), PRICE) == [5.0, 6.0, 7.0]
+
+
 def test_each_file_is_judged_whole_and_extra_columns_travel_along(spark):
     files = stored_workbooks(
         spark,
@@ -68,7 +85,7 @@ def test_each_file_is_judged_whole_and_extra_columns_travel_along(spark):
     outcomes = [outcome for _, outcome in values(batch.ledger, "workbook_id", "outcome")]
     assert outcomes == ["loaded", "rejected", "bad_schema", "bad_schema", "skipped", "unreadable"]
     assert values(batch.rows, "workbook_id", "extra_cells") == [(1, {"OBSERVAÇÃO": "a note"})]
-    assert values(batch.failures, "workbook_id", "column_name", "rule_name") == [
+    assert values(batch.refusals.failures, "workbook_id", "column_name", "rule_name") == [
         (2, "estado", "in_set"),
         (2, "preco_medio_revenda", "not_null"),
         (3, "preco_medio_revenda", "no_text"),

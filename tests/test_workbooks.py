@@ -173,3 +173,22 @@ def test_an_empty_payload_is_still_listed_and_other_files_are_not(spark, tmp_pat
     sheets = workbooks.decode_sheets(landed_files(spark, str(tmp_path)))
     assert values(workbooks.report_unreadable(sheets), "workbook_id") == [1]
     assert workbooks.declared_rows(sheets).count() == 1
+
+
+def test_the_inferred_read_loses_no_sheet_however_its_headers_look(spark):
+    sheets = decoded(
+        spark,
+        workbook([["ACRE", 5.0]], ["state", "price"], header_row=3),
+        workbook([["PARA", "-", 6.0]], ["state", 2024, "price"]),
+        workbook([[7.0]], ["price"]),
+        workbook([[8.0, 9.0]], [1, 2], header_row=3),
+        header_row=None,
+    )
+    rows = inferred_rows(sheets)
+    assert values(rows.where("workbook_id < 4"), "price", "state", "2024") == [
+        (5.0, "ACRE", None),
+        (6.0, "PARA", "-"),
+        (7.0, None, None),
+    ]
+    assert values(rows.where("workbook_id = 4"), "Column 2") == [2, 9, None]
+    assert values(workbooks.report_unreadable(sheets), "workbook_id") == [4]
