@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelmart.analytics import measures
+from fuelmart.analytics.series import place_of
 from fuelmart.functions.columns import as_rows
 from fuelmart.functions.dates import month_label, month_start, quarter_label, year_label
 from fuelmart.functions.sets import SKETCH_BITS
@@ -19,7 +20,8 @@ def drill_down_totals(fact: DataFrame) -> DataFrame:
 
     Distinct areas do not add up from months to longer periods, but first appearances do. Each
     area is therefore counted in the first month of a period in which a place has it. The fact
-    is read once, and only monthly totals are multiplied by the period levels.
+    is read once, and only monthly totals are multiplied by the period levels. In a fact without
+    areas, each state counts as one.
     """
     month, earlier = F.col("month"), F.col("earlier_month")
     labels = {
@@ -58,9 +60,9 @@ def _area_months(fact: DataFrame) -> DataFrame:
         "country": F.lit(EVERYTHING),
     }
     levels = as_rows({"place_level": F.lit(level), "place": places[level]} for level in places)
-    in_order = Window.partitionBy(AREA, *_PLACE).orderBy("month")
+    in_order = Window.partitionBy(place_of(fact)[-1], *_PLACE).orderBy("month")
     return (
-        fact.groupBy(AREA, PRODUCT, STATE, REGION, month_start(WEEK).alias("month"))
+        fact.groupBy(*place_of(fact), PRODUCT, REGION, month_start(WEEK).alias("month"))
         .agg(measures.row_count(), F.sum(PRICE).alias("total"), *measures.price_range())
         .select("*", levels)
         .withColumn("earlier_month", F.lag("month").over(in_order))

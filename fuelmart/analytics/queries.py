@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fuelmart.analytics import cube, dispersion, regions, relations, series, states
 from fuelmart.config import PETROL
 from fuelmart.plans.calendar import calendar_covering
+from fuelmart.plans.queries import load_workbooks_to_fact
 from fuelmart.session import scratch_folder
 from fuelmart.sources.dataset import Dataset
 from fuelmart.sources.tables import parquet_roundtrip
@@ -37,6 +38,17 @@ def tax_cut_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.before_and_after(Dataset(spark, data_dir).staged, TAX_CUT)
 
 
+def workbooks_to_tax_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the spreadsheets, and show how far each state's prices fell with the 2022 tax cut."""
+    return states.levels_around(load_workbooks_to_fact(spark, data_dir), TAX_CUT)
+
+
+def workbooks_to_state_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the spreadsheets, and give each state's latest prices, ranges and ratios to petrol."""
+    board = series.board(load_workbooks_to_fact(spark, data_dir), yardstick=PETROL)
+    return board.withColumnRenamed("price_ratio", "petrol_ratio")
+
+
 def day_weighted_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give true calendar-month prices by sharing each week between the months that it covers."""
     return states.calendar_month_prices(Dataset(spark, data_dir).staged)

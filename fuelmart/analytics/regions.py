@@ -97,7 +97,7 @@ def nationwide_moves(fact: DataFrame, states: DataFrame, least_change: float = 0
     A region's change is the geometric mean over its series priced in both weeks, so areas that
     come or go cannot cause one. The regions are those in `states`, not those stored in the fact.
     """
-    weekly = whole_weeks_apart()
+    weekly = whole_weeks_apart(fact)
     step = F.log(PRICE) - F.lag(F.log(PRICE)).over(weekly)
     consecutive = F.datediff(WEEK, F.lag(WEEK).over(weekly)) == 7
     least, greatest = F.col("min_change"), F.col("max_change")

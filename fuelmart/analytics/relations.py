@@ -4,25 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelmart.analytics.measures import row_count
-from fuelmart.analytics.series import whole_weeks_apart
+from fuelmart.analytics.series import place_of, whole_weeks_apart
 from fuelmart.config import ETHANOL, PETROL
 from fuelmart.functions.dates import date_month, date_year
 from fuelmart.functions.numbers import exceeds, settled
-from fuelmart.schemas import AREA, MONTH, PRICE, PRODUCT, STATE, WEEK, WHOLESALE, YEAR
+from fuelmart.schemas import MONTH, PRICE, PRODUCT, STATE, WEEK, WHOLESALE, YEAR
 
 # A litre of ethanol takes a car about 70% as far as a litre of petrol.
 ETHANOL_BREAK_EVEN = 0.7
 
 
 def ethanol_parity(fact: DataFrame, break_even: float = ETHANOL_BREAK_EVEN) -> DataFrame:
-    """Per state and month, ethanol's price relative to petrol's in the same area and week."""
+    """Per state and month, ethanol's price relative to petrol's in the same place and week."""
 
     def price_of(product: str) -> Column:
         return F.max(F.when(F.col(PRODUCT) == product, F.col(PRICE)))
 
     return (
         fact.where(F.col(PRODUCT).isin(ETHANOL, PETROL) & (F.col(PRICE) > 0))
-        .groupBy(AREA, WEEK, STATE)
+        .groupBy(*place_of(fact), WEEK)
         .agg((price_of(ETHANOL) / price_of(PETROL)).alias("ratio"))
         .where(F.isnotnull("ratio"))
         .groupBy(STATE, date_year(WEEK).alias(YEAR), date_month(WEEK).alias(MONTH))
@@ -40,7 +40,7 @@ def pass_through(fact: DataFrame) -> DataFrame:
     Constant changes leave the line or the correlation null. They are recognised by their range,
     since a computed variance need not be exactly zero.
     """
-    weekly = whole_weeks_apart()
+    weekly = whole_weeks_apart(fact)
 
     def change(name: str) -> Column:
         return settled(F.col(name) - F.lag(name).over(weekly))

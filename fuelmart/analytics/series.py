@@ -1,34 +1,49 @@
-"""Analyses along each series: the weekly prices of one product in one area."""
+"""Analyses along each series: the weekly prices of one product in one area, or in one state."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fuelmart.functions.dates import date_series
 from fuelmart.functions.numbers import exceeds, falls_below
-from fuelmart.schemas import AREA, KEY, PRICE, PRODUCT, SERIES, STATE, WEEK
+from fuelmart.schemas import AREA, PRICE, PRODUCT, STATE, WEEK
 
 
-def whole_series(*split_by: Column) -> WindowSpec:
+def place_of(fact: DataFrame) -> list[str]:
+    """The columns that say where a price was surveyed. Spreadsheets have states but no areas."""
+    return [STATE, AREA] if AREA in fact.columns else [STATE]
+
+
+def series_of(fact: DataFrame) -> list[str]:
+    """The columns that identify a series at this fact's grain."""
+    return [*place_of(fact), PRODUCT]
+
+
+def key_of(fact: DataFrame) -> list[str]:
+    """The columns that identify a row at this fact's grain."""
+    return [WEEK, *series_of(fact)]
+
+
+def whole_series(fact: DataFrame, *split_by: Column) -> WindowSpec:
     """A window per series. The area leads because its many values make the sort cheap."""
-    return Window.partitionBy(AREA, PRODUCT, STATE, *split_by)
+    return Window.partitionBy(*reversed(place_of(fact)), PRODUCT, *split_by)
 
 
-def in_date_order() -> WindowSpec:
+def in_date_order(fact: DataFrame) -> WindowSpec:
     """Each series from its first row to its last."""
-    return whole_series().orderBy(WEEK)
+    return whole_series(fact).orderBy(WEEK)
 
 
-def whole_weeks_apart() -> WindowSpec:
+def whole_weeks_apart(fact: DataFrame) -> WindowSpec:
     """A series' rows that share a weekday. A row exactly a week earlier is the preceding one."""
-    return whole_series(F.dayofweek(WEEK)).orderBy(WEEK)
+    return whole_series(fact, F.dayofweek(WEEK)).orderBy(WEEK)
 
 
 def gaps(fact: DataFrame) -> DataFrame:
     """Neighbouring rows more than a week apart, with the number of weeks missing between them."""
     days = F.datediff("next_seen", "last_seen")
-    next_seen = F.lead(WEEK).over(in_date_order()).alias("next_seen")
+    next_seen = F.lead(WEEK).over(in_date_order(fact)).alias("next_seen")
     return (
-        fact.select(*SERIES, F.col(WEEK).alias("last_seen"), next_seen)
+        fact.select(*series_of(fact), F.col(WEEK).alias("last_seen"), next_seen)
         .where(days > 7)
         .withColumn("n_missing", F.floor((days - 1) / 7))
     )
@@ -36,21 +51,21 @@ def gaps(fact: DataFrame) -> DataFrame:
 
 def fill_gaps(fact: DataFrame) -> DataFrame:
     """Every row, plus one per missing week that carries the last known price forward."""
-    until = F.coalesce(F.date_sub(F.lead(WEEK).over(in_date_order()), 1), F.col(WEEK))
+    until = F.coalesce(F.date_sub(F.lead(WEEK).over(in_date_order(fact)), 1), F.col(WEEK))
     is_filled = F.col(WEEK) > F.col("observed_on")
     return (
-        fact.select(*SERIES, PRICE, F.col(WEEK).alias("observed_on"), until.alias("until"))
+        fact.select(*series_of(fact), PRICE, F.col(WEEK).alias("observed_on"), until.alias("until"))
         .withColumn(WEEK, date_series("observed_on", "until", "7 days"))
-        .select(*KEY, PRICE, is_filled.alias("is_filled"), "observed_on")
+        .select(*key_of(fact), PRICE, is_filled.alias("is_filled"), "observed_on")
     )
 
 
 def moving_statistics(fact: DataFrame) -> DataFrame:
     """Each row's four-week mean and 52-week range. The spans are in days, so gaps shorten them."""
-    by_day = whole_series().orderBy("day")
+    by_day = whole_series(fact).orderBy("day")
     four_weeks, year = (by_day.rangeBetween(1 - 7 * weeks, 0) for weeks in (4, 52))
     return fact.withColumn("day", F.unix_date(WEEK)).select(
-        *KEY,
+        *key_of(fact),
         F.count(PRICE).over(four_weeks).alias("n_4w"),
         F.avg(PRICE).over(four_weeks).alias("mean_4w"),
         F.min(PRICE).over(year).alias("low_52w"),
@@ -66,8 +81,8 @@ def latest_prices(fact: DataFrame) -> DataFrame:
     age, price = F.col("age"), F.col(PRICE)
     newest_week = fact.agg(F.max(WEEK)).scalar()
     return (
-        fact.withColumn("age", F.datediff(F.max(WEEK).over(whole_series()), WEEK))
-        .groupBy(*SERIES)
+        fact.withColumn("age", F.datediff(F.max(WEEK).over(whole_series(fact)), WEEK))
+        .groupBy(*series_of(fact))
         .agg(
             F.max(WEEK).alias("latest_week"),
             F.max(F.when(age == 0, price)).alias("latest_price"),
@@ -78,6 +93,31 @@ def latest_prices(fact: DataFrame) -> DataFrame:
     )
 
 
+def board(fact: DataFrame, yardstick: str) -> DataFrame:
+    """Each series at its own latest week: price, four-week mean, 52-week range and past gaps.
+
+    `price_ratio` compares that price with the product `yardstick` in the same place and week.
+    """
+    age, price = F.col("age"), F.col(PRICE)
+    same_market = Window.partitionBy(*place_of(fact), WEEK)
+    compared = fact.withColumns(
+        {
+            "age": F.datediff(F.max(WEEK).over(whole_series(fact)), WEEK),
+            "after_gap": F.datediff(WEEK, F.lag(WEEK).over(in_date_order(fact))) > 7,
+            "yardstick": F.max(F.when(F.col(PRODUCT) == yardstick, price)).over(same_market),
+        }
+    )
+    return compared.groupBy(*series_of(fact)).agg(
+        F.max(WEEK).alias("latest_week"),
+        F.max(F.when(age == 0, price)).alias("latest_price"),
+        F.avg(F.when(age < 4 * 7, price)).alias("mean_4w"),
+        F.min(F.when(age < 52 * 7, price)).alias("low_52w"),
+        F.max(F.when(age < 52 * 7, price)).alias("high_52w"),
+        F.count_if("after_gap").alias("n_gaps"),
+        F.max(F.when(age == 0, F.try_divide(price, "yardstick"))).alias("price_ratio"),
+    )
+
+
 def price_jumps(prices: DataFrame, rise: float = 1.05, fall: float = 0.95) -> DataFrame:
     """Rows priced above `rise` or below `fall` times the previous row of their series."""
     ratio = F.col(PRICE) / F.col("previous_price")
@@ -85,10 +125,10 @@ def price_jumps(prices: DataFrame, rise: float = 1.05, fall: float = 0.95) -> Da
     return (
         prices.where(F.col(PRICE) > 0)
         .select(
-            *KEY,
+            *key_of(prices),
             PRICE,
-            F.lag(WEEK).over(in_date_order()).alias("previous_week"),
-            F.lag(PRICE).over(in_date_order()).alias("previous_price"),
+            F.lag(WEEK).over(in_date_order(prices)).alias("previous_week"),
+            F.lag(PRICE).over(in_date_order(prices)).alias("previous_price"),
         )
         .withColumns({"price_ratio": ratio, "direction": direction})
         .where(F.isnotnull("direction"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelmart.analytics import measures
+from fuelmart.analytics.series import series_of
 from fuelmart.functions.dates import date_month, date_series, date_year, month_start
 from fuelmart.functions.numbers import settled
 from fuelmart.schemas import (
@@ -13,7 +14,6 @@ from fuelmart.schemas import (
     MONTH,
     PRICE,
     PRODUCT,
-    SERIES,
     STATE,
     WEEK,
     WEEK_END,
@@ -74,7 +74,7 @@ def before_and_after(fact: DataFrame, event: date, days: int = 56) -> DataFrame:
     week, price = F.col(WEEK), F.col(PRICE)
     return (
         fact.where((week >= event - timedelta(days)) & (week < event + timedelta(days)))
-        .groupBy(*SERIES)
+        .groupBy(*series_of(fact))
         .agg(
             F.avg(F.when(week < event, price)).alias("before"),
             F.avg(F.when(week >= event, price)).alias("after"),
@@ -90,6 +90,23 @@ def before_and_after(fact: DataFrame, event: date, days: int = 56) -> DataFrame:
     )
 
 
+def levels_around(fact: DataFrame, event: date, days: int = 56) -> DataFrame:
+    """Each state's mean price in the `days` before an event, in those after it, and ever since."""
+    distance = F.datediff(WEEK, F.lit(event))
+    periods = {
+        "before": distance.between(-days, -1),
+        "after": distance.between(0, days - 1),
+        "later": distance >= days,
+    }
+    counts = [F.count_if(inside).alias(f"n_{name}") for name, inside in periods.items()]
+    means = [
+        F.avg(F.when(inside, F.col(PRICE))).alias(f"price_{name}")
+        for name, inside in periods.items()
+    ]
+    change = settled(F.col("price_after") - F.col("price_before"))
+    return fact.groupBy(STATE, PRODUCT).agg(*counts, *means).withColumn("price_change", change)
+
+
 def calendar_month_prices(fact: DataFrame) -> DataFrame:
     """Monthly prices in which each row weighs as many days as it covers of the month.
 

@@ -5,15 +5,16 @@ and drifts back, and the national level has momentum. One regression, shared by
 learns how much of each to expect, so it also serves series that it has never seen.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fuelmart.analytics.series import whole_weeks_apart
+from fuelmart.analytics.series import key_of, whole_weeks_apart
 from fuelmart.models.fitting import TYPING_ERROR, fit_ridge, report_errors
 from fuelmart.operators.joins import broadcast_if_small
-from fuelmart.schemas import KEY, PRICE, PRODUCT, WEEK
+from fuelmart.schemas import PRICE, PRODUCT, WEEK
 from fuelmart.session import checkpoint
 
 OFFSET_LAGS = range(1, 6)
@@ -28,7 +29,7 @@ def forecast_prices(fact: DataFrame, test_start: date) -> DataFrame:
     change = fit_ridge(training, FEATURES, "change", penalty=1e-3)
     predicted = F.coalesce(F.round(F.exp(F.col("anchor") + change), 6), "previous_price")
     tested = examples.where(F.col(WEEK) >= test_start).select(
-        *KEY,
+        *key_of(fact),
         "previous_price",
         F.col(PRICE).alias("actual_price"),
         predicted.alias("predicted_price"),
@@ -37,8 +38,10 @@ def forecast_prices(fact: DataFrame, test_start: date) -> DataFrame:
     return tested
 
 
-def _earlier(value: Column | str, lag: int = 1) -> Column:
-    return F.lag(value, lag).over(whole_weeks_apart())
+def _earlier_in(fact: DataFrame) -> Callable[..., Column]:
+    """A function that gives a value of the same series some rows of whole weeks earlier."""
+    weekly = whole_weeks_apart(fact)
+    return lambda value, lag=1: F.lag(value, lag).over(weekly)
 
 
 def _calendar_week() -> Column:
@@ -47,8 +50,9 @@ def _calendar_week() -> Column:
 
 def _national_levels(fact: DataFrame) -> DataFrame:
     """Each product's mean weekly `move` in log price, and the `level` to which moves add up."""
-    step = F.log(PRICE) - _earlier(F.log(PRICE))
-    usable = (F.datediff(WEEK, _earlier(WEEK)) == 7) & (F.abs(step) < TYPING_ERROR)
+    earlier = _earlier_in(fact)
+    step = F.log(PRICE) - earlier(F.log(PRICE))
+    usable = (F.datediff(WEEK, earlier(WEEK)) == 7) & (F.abs(step) < TYPING_ERROR)
     so_far = Window.partitionBy(PRODUCT).orderBy("calendar_week")
     return (
         fact.select(PRODUCT, _calendar_week(), F.when(usable, step).alias("step"))
@@ -63,18 +67,18 @@ def _examples(fact: DataFrame) -> DataFrame:
 
     The anchor is last week's log price, repaired if it was mistyped.
     """
-    offset = F.log(PRICE) - F.col("level")
+    earlier, offset = _earlier_in(fact), F.log(PRICE) - F.col("level")
     lagged = (
-        fact.select(*KEY, PRICE, _calendar_week())
+        fact.select(*key_of(fact), PRICE, _calendar_week())
         .join(broadcast_if_small(_national_levels(fact)), [PRODUCT, "calendar_week"])
         .select(
-            *KEY,
+            *key_of(fact),
             PRICE,
-            _earlier(WEEK).alias("previous_week"),
-            _earlier(PRICE).alias("previous_price"),
-            _earlier("level").alias("previous_level"),
-            *[_earlier(offset, lag).alias(f"offset_{lag}") for lag in OFFSET_LAGS],
-            *[F.zeroifnull(_earlier("move", lag)).alias(f"move_{lag}") for lag in MOVE_LAGS],
+            earlier(WEEK).alias("previous_week"),
+            earlier(PRICE).alias("previous_price"),
+            earlier("level").alias("previous_level"),
+            *[earlier(offset, lag).alias(f"offset_{lag}") for lag in OFFSET_LAGS],
+            *[F.zeroifnull(earlier("move", lag)).alias(f"move_{lag}") for lag in MOVE_LAGS],
         )
         .where(F.datediff(WEEK, "previous_week") == 7)
         .withColumn("usual", _middle("offset_1", "offset_2", "offset_3"))
@@ -86,7 +90,7 @@ def _examples(fact: DataFrame) -> DataFrame:
 
     anchor = F.col("previous_level") + repaired(1)
     return lagged.select(
-        *KEY,
+        *key_of(fact),
         PRICE,
         "previous_price",
         anchor.alias("anchor"),

@@ -73,12 +73,9 @@ def _with_repaired_retail(fact: DataFrame) -> DataFrame:
 
 
 def _report(estimates: DataFrame, training: DataFrame) -> None:
-    """Compare the test rows with a baseline: the retail price times the product's median share.
-
-    Shares are taken to the millionth, so that equal ones can be counted before the shuffle.
-    """
-    millionths = F.rint(F.try_divide(F.col(WHOLESALE).cast("double"), PRICE) * 1e6)
-    typical = medians(training, [PRODUCT], millionths / 1e6, "median_share")
+    """Compare the test rows with a baseline: the retail price times the product's median share."""
+    share = F.try_divide(F.col(WHOLESALE).cast("double"), PRICE)
+    typical = medians(training, [PRODUCT], share, "median_share")
     tested = estimates.where(F.col("row_role") == "test").join(
         broadcast_if_small(typical), PRODUCT, "left"
     )

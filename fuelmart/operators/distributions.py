@@ -42,14 +42,24 @@ def quantiles(
 ) -> DataFrame:
     """One column per named fraction p: the value at position p × (n − 1), interpolated linearly.
 
-    Spark's `percentile` holds a group's distinct values in one task, so it is used only after
-    checking that they fit. Otherwise the values are ranked across tasks.
+    Spark's `percentile` holds a group's distinct values in one task, so it is used only for the
+    groups in which they fit. The values of the others are ranked across tasks.
     """
-    if not oversized_groups(counts, keys, max_values).isEmpty():
-        ranked = running_totals(counts, keys, ["value"], F.col("n"))
-        return ranked.groupBy(*keys).agg(
-            *[_ranked_quantile(fraction).alias(name) for name, fraction in fractions.items()]
-        )
+    large = oversized_groups(counts, keys, max_values)
+    if large.isEmpty():
+        return _quantiles_in_one_task(counts, keys, fractions)
+    large = broadcast_if_small(large)
+    ranked = running_totals(join_groups(counts, large, keys, "semi"), keys, ["value"], F.col("n"))
+    across_tasks = ranked.groupBy(*keys).agg(
+        *[_ranked_quantile(fraction).alias(name) for name, fraction in fractions.items()]
+    )
+    small = join_groups(counts, large, keys, "anti")
+    return _quantiles_in_one_task(small, keys, fractions).unionByName(across_tasks)
+
+
+def _quantiles_in_one_task(
+    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
     found = counts.groupBy(*keys).agg(
         F.percentile("value", list(fractions.values()), F.col("n")).alias("_found")
     )

@@ -7,23 +7,38 @@ from pyspark.sql import functions as F
 
 from fuelmart.operators.cleaning import nullify_sentinels
 from fuelmart.operators.ordering import preview
-from fuelmart.profiling import measures, structure, text
-from fuelmart.profiling.sheets import profile_headers
-from fuelmart.schemas import AREA, FEED_ORDER, ISSUE, PRODUCT, ROW_ID, UNIT
-from fuelmart.session import checkpoint
+from fuelmart.profiling import measures, sheets, structure, text
+from fuelmart.schemas import (
+    AREA,
+    FEED_ORDER,
+    ISSUE,
+    MARGIN,
+    PRICE,
+    PRODUCT,
+    ROW_ID,
+    STATIONS,
+    UNIT,
+    WHOLESALE,
+)
 from fuelmart.sources.dataset import Dataset
-from fuelmart.sources.landing import landed_files
-from fuelmart.sources.workbooks import decode_sheets, report_unreadable
 
 LAYERS = ("price_feed", "raw_prices", "staged_prices")
 
 
 def profile_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explore a folder of spreadsheets: size, types, nulls, domains and range of every header."""
-    folder = Dataset(spark, data_dir).unpack_workbooks()
-    sheets = checkpoint(decode_sheets(landed_files(spark, folder)))
-    report_unreadable(sheets)
-    return profile_headers(sheets)
+    return sheets.profile_headers(Dataset(spark, data_dir).sheets())
+
+
+def describe_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the spreadsheets' measures by mean, spread and quartiles, per product and unit."""
+    decoded = Dataset(spark, data_dir).sheets()
+    return sheets.describe_numbers(decoded, (PRODUCT, UNIT), (STATIONS, PRICE, WHOLESALE, MARGIN))
+
+
+def workbook_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the texts under every spreadsheet header: all of up to 30, else the five at each end."""
+    return sheets.list_texts(Dataset(spark, data_dir).sheets())
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:

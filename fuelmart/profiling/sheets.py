@@ -1,10 +1,18 @@
 """A profile of spreadsheets by header, taken before any schema is imposed on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fuelmart.schemas import SHEET_ROW, WORKBOOK
-from fuelmart.sources.workbooks import cell_number
+from fuelmart.functions.columns import as_rows
+from fuelmart.operators.distributions import moments, quantiles
+from fuelmart.operators.joins import join_groups
+from fuelmart.profiling.measures import QUARTILES
+from fuelmart.profiling.text import value_lists
+from fuelmart.schemas import HEADERS, RECEIVED, SHEET_ROW, WORKBOOK
+from fuelmart.session import checkpoint
+from fuelmart.sources.workbooks import cell_number, cell_under, is_data_row
 from fuelmart.sources.xlsx import TEXT
 
 # The disguised nulls that survive reading; the reader itself nulls the other usual ones.
@@ -18,7 +26,7 @@ def profile_headers(sheets: DataFrame) -> DataFrame:
     by_text = (
         sheets.select(F.explode("cells").alias("header_text", "cell"))
         .where("cell.has_header")
-        .groupBy("header_text", F.when(cell["kind"] == TEXT, cell["text"]).alias("text"))
+        .groupBy("header_text", _cell_text(cell).alias("text"))
         .agg(
             F.count("*").alias("n_cells"),
             F.count(number).alias("n_number"),
@@ -49,3 +57,43 @@ def profile_headers(sheets: DataFrame) -> DataFrame:
         F.try_divide(F.sum("total"), F.sum("n_number")).alias("mean_number"),
         F.max("max_number").alias("max_number"),
     )
+
+
+def describe_numbers(sheets: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The count, mean, deviation, range and exact quartiles of the number cells of each measure.
+
+    Rows are grouped by their texts in the columns `by`. All rows together form one more group,
+    in which those columns are null. Values are counted first, and only the counts are doubled.
+    """
+    cells = as_rows(
+        {"header_text": F.lit(HEADERS[name]), "value": cell_number(cell_under(HEADERS[name]))}
+        for name in measures
+    )
+    texts = [_cell_text(cell_under(HEADERS[name])).alias(name) for name in by]
+    keys = [*by, "header_text"]
+    rows = sheets.where(is_data_row()).select(*texts, cells)
+    counts = checkpoint(rows.groupBy(*keys, "value").agg(F.count("*").alias("n")))
+    overall = counts.groupBy("header_text", "value").agg(F.sum("n").alias("n"))
+    counts = counts.dropna(subset=by).unionByName(overall, allowMissingColumns=True)
+    numbers = counts.dropna(subset="value")
+    described = counts.groupBy(*keys).agg(F.sum("n").alias("n_rows"))
+    for figures in (moments(numbers, keys), quantiles(numbers, keys, QUARTILES)):
+        described = join_groups(described, figures, keys, "left")
+    statistics = ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
+    return described.fillna(0, "n_values").select(*keys, "n_rows", "n_values", *statistics)
+
+
+def list_texts(sheets: DataFrame) -> DataFrame:
+    """The texts under each header in the order received: all if few, else those at both ends."""
+    order = (RECEIVED, WORKBOOK, SHEET_ROW)
+    cells = (
+        sheets.select(*order, F.explode("cells").alias("column_name", "cell"))
+        .where("cell.has_header")
+        .withColumn("cell_value", _cell_text(F.col("cell")))
+        .dropna(subset="cell_value")
+    )
+    return value_lists(cells, order).withColumnRenamed("column_name", "header_text")
+
+
+def _cell_text(cell: Column) -> Column:
+    return F.when(cell["kind"] == TEXT, cell["text"])

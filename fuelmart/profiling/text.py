@@ -60,12 +60,19 @@ def sentinel_hits(
 def domains(
     frame: DataFrame, order_by: Sequence[str], max_listed: int = 30, edge: int = 5
 ) -> DataFrame:
-    """Each text column's values by first appearance: all if few, else `edge` from either end.
+    """Each text column's values by first appearance: all if few, else `edge` from either end."""
+    cells = text_cells(frame, order_by).where(F.isnotnull("cell_value"))
+    return value_lists(cells, order_by, max_listed, edge).drop("n_cells")
+
+
+def value_lists(
+    cells: DataFrame, order_by: Sequence[str], max_listed: int = 30, edge: int = 5
+) -> DataFrame:
+    """As `domains`, from rows of `column_name` and `cell_value`, and with each value's `n_cells`.
 
     Both ends are found by a bounded rank, which Spark applies before the shuffle, so a column
     with billions of values is never numbered in one task.
     """
-    cells = text_cells(frame, order_by).where(F.isnotnull("cell_value"))
     values = checkpoint(first_appearances(cells, order_by))
     sizes = values.groupBy("column_name").agg(F.count("*").alias("n_distinct"))
     place, size = F.col("place"), F.col("n_distinct")
@@ -80,7 +87,7 @@ def domains(
     first = end(F.asc, max(max_listed, edge)).where((size <= max_listed) | (place <= edge))
     last = end(F.desc, edge).withColumn("place", size + 1 - place)
     return first.unionByName(last.where((size > max_listed) & (place > edge))).select(
-        "column_name", place.cast("long").alias("seen_order"), "cell_value", "n_distinct"
+        "column_name", place.cast("long").alias("seen_order"), "cell_value", "n_cells", "n_distinct"
     )
 
 

@@ -3,12 +3,14 @@
 import html
 import io
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
-from statistics import fmean
+from itertools import pairwise
+from statistics import fmean, stdev
 from zipfile import BadZipFile, ZipFile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -201,9 +203,97 @@ def test_load_after_the_stored_mark(run, files, data_dir):
 
 
 def test_failures_are_listed_for_exactly_the_refused_files(run, files):
-    refused = [file for file in files if judge(file, FIRST_MARK)[0] not in ("loaded", "skipped")]
-    listed = {row.workbook_id for row in run("validate_workbooks")}
-    assert listed == {file["workbook_id"] for file in refused}
+    reasons = defaultdict(set)
+    for row in run("validate_workbooks"):
+        reasons[row.workbook_id].add(row.rule_name)
+    causes = {
+        "unreadable": {"readable"},
+        "bad_schema": {"has_header", "no_text"},
+        "rejected": {"in_set", "not_null", "greater_than"},
+    }
+    for file in files:
+        found, (outcome, _) = reasons[file["workbook_id"]], judge(file, FIRST_MARK)
+        gravest = next((name for name, rules in causes.items() if rules & found), None)
+        assert gravest == (outcome if outcome in causes else None)
+
+
+def price_series(files: list[dict]) -> dict[tuple, dict[date, float]]:
+    series = defaultdict(dict)
+    for row in (dict(zip(SHEET_HEADERS, row, strict=True)) for row in fact_rows(files, FIRST_MARK)):
+        series[row[STATE], row[PRODUCT]][row[START]] = row[PRICE]
+    return series
+
+
+def test_tax_cut(run, files):
+    expected = []
+    for name, prices in price_series(files).items():
+        days = {(week - date(2022, 7, 1)).days: price for week, price in prices.items()}
+        spans = (range(-56, 0), range(56), range(56, 10**6))
+        periods = [[price for day, price in days.items() if day in span] for span in spans]
+        before, after, later = (fmean(period) if period else None for period in periods)
+        change = round(after - before, 9) if before and after else None
+        expected.append((*name, *map(len, periods), before, after, later, change))
+    assert_same_rows(run("workbooks_to_tax_cut"), expected)
+
+
+def test_state_board(run, files):
+    series, expected = price_series(files), []
+    for (state, product), prices in series.items():
+        last = max(prices)
+        month, year = ([p for week, p in prices.items() if (last - week).days < n] for n in (28, 364))
+        n_gaps = sum((later - week).days > 7 for week, later in pairwise(sorted(prices)))
+        petrol = series.get((state, "GASOLINA COMUM"), {}).get(last)
+        figures = (fmean(month), min(year), max(year), n_gaps, petrol and prices[last] / petrol)
+        expected.append((state, product, last, prices[last], *figures))
+    assert_same_rows(run("workbooks_to_state_board"), expected)
+
+
+def test_weekly_runs(run, files):
+    waiting, mark, expected = defaultdict(list), FIRST_MARK, []
+    for file in files:
+        day = file["received_at"].date()
+        waiting[max(day + timedelta(7 - day.isoweekday() % 7), date(2024, 1, 14))].append(file)
+    for run_date in sorted(waiting):
+        outcomes, batches = zip(*(judge(file, mark) for file in waiting[run_date]), strict=True)
+        rows = [row for batch in batches for row in batch.values()]
+        starts, ends = ([row[name].date() for row in rows if row[name]] for name in (START, END))
+        mark = max([mark, *starts])
+        n_refused = sum(outcome not in ("loaded", "skipped") for outcome in outcomes)
+        dates = (min(starts, default=None), max(ends, default=None))
+        products = "|".join(sorted({row[PRODUCT] for row in rows})) or None
+        expected.append((run_date, len(outcomes), n_refused, len(rows), *dates, products, mark))
+    assert_same_rows(run("workbook_run_report"), expected)
+
+
+def test_description(run, files):
+    groups, expected = defaultdict(list), []
+    for row in (row for file in files for row in file["rows"].values()):
+        groups[None, None].append(row)
+        if type(row.get(PRODUCT)) is type(row.get(UNIT)) is str:
+            groups[row[PRODUCT], row[UNIT]].append(row)
+    for group, rows in groups.items():
+        for header in (STATIONS, PRICE, WHOLESALE, MARGIN):
+            numbers = [float(row[header]) for row in rows if type(row.get(header)) is Number]
+            spread = stdev(numbers) if len(numbers) > 1 else None
+            points = np.percentile(numbers, range(0, 101, 25)).tolist() if numbers else [None] * 5
+            mean = fmean(numbers) if numbers else None
+            expected.append((*group, header, len(rows), len(numbers), mean, spread, *points))
+    assert_same_rows(run("describe_workbooks"), expected)
+
+
+def test_value_lists(run, files):
+    texts = defaultdict(Counter)
+    for file in sorted(files, key=lambda file: (file["received_at"], file["workbook_id"])):
+        for _, row in sorted(file["rows"].items()):
+            for header in (header for header, cell in row.items() if type(cell) is str):
+                texts[header][row[header]] += 1
+    expected = [
+        (header, place, text, n_cells, len(counts))
+        for header, counts in texts.items()
+        for place, (text, n_cells) in enumerate(counts.items(), 1)
+        if len(counts) <= 30 or place <= 5 or place > len(counts) - 5
+    ]
+    assert_same_rows(run("workbook_value_lists"), expected)
 
 
 def test_stream_ledger(run, files):
