@@ -6,17 +6,20 @@ before the shuffle, so a huge group of them is no hot key. Whenever a digest is
 are compared byte for byte with the located one, and a ledger records the outcome.
 """
 
-import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
-from fuelmart.llm.exchange import lookup_side, session_settings, stored
+from fuelmart.llm.exchange import lookup_side, session_settings
 from fuelmart.session import scratch_folder
-from fuelmart.sources.files import exists
+from fuelmart.sources.files import literal, path_of
+from fuelmart.sources.tables import Table, parquet_roundtrip
+from fuelmart.streaming.runner import run_available
 
 _SOURCE_SCHEMA = "doc_id long, text string"
 _LOCATOR = "struct<file: string, row: long>"
@@ -29,6 +32,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
@@ -57,7 +61,7 @@ class DuplicateLedger:
         parent, _, name = source.rstrip("/").rpartition("/")
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern, the only way to stream from a single file.
-        rows = self._located(reader, [f"{_literal(parent or '.')}/{{{_literal(name)}}}"])
+        rows = self._located(reader, [f"{literal(parent or '.')}/{{{literal(name)}}}"])
         arrival = F.struct(F.current_timestamp().alias("batch_time"), "locator", "doc_id")
         digest, file = F.col("digest"), F.col("file")
         # The second grouping tells each micro-batch which files it consists of.
@@ -67,26 +71,15 @@ class DuplicateLedger:
             .agg(F.min("arrival").alias("first"), F.count("*").alias("n_seen"))
         )
         with session_settings(self.spark, _STATE_ON_DISK):
-            query = (
-                state.writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.folder}/progress")
-                .trigger(availableNow=True)
-                .foreachBatch(self._record)
-                .start()
-            )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    def entries(self) -> DataFrame:
+            run_available(state, f"{self.folder}/progress", self._record, "update")
+
+    @property
+    def entries(self) -> Table:
         """One row per document seen: `doc_id`, `locator`, `digest` and that digest's `first_id`.
 
         `colliding_text` is the text if it differs from the first with its digest, else null.
         """
-        if not exists(self.spark, f"{self.folder}/entries"):
-            return self.spark.createDataFrame([], _LEDGER_SCHEMA)
-        return self.spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.folder}/entries").drop("batch")
+        return Table(self.spark, f"{self.folder}/entries", T.StructType.fromDDL(_LEDGER_SCHEMA))
 
     def groups(self) -> DataFrame:
         """One row per document seen: `doc_id`, `keep_id`, `group_size`, `kept`, `digest`, `locator`.
@@ -94,7 +87,7 @@ class DuplicateLedger:
         Of equal texts, exactly one row is kept: the one with the largest id, where null is the
         smallest, and of repeated rows the last.
         """
-        entries = self.entries().withColumn("text_key", F.struct("digest", "colliding_text"))
+        entries = self.entries.read().withColumn("text_key", F.struct("digest", "colliding_text"))
         candidate = F.struct("doc_id", "locator")
         copies = (
             entries.groupBy("text_key")
@@ -111,14 +104,9 @@ class DuplicateLedger:
             "locator",
         )
 
-    def _record(self, updates: DataFrame, batch_id: int) -> None:
-        """Check a micro-batch's hits against the located texts, and write its part of the ledger.
-
-        A batch that is delivered again writes the same part again.
-        """
-        folder = scratch_folder(self.spark, "digest-updates")
-        updates.write.parquet(folder)
-        updates = self.spark.read.schema(updates.schema).parquet(folder)
+    def _record(self, updates: DataFrame, tag: str) -> None:
+        """Check a micro-batch's hits against the located texts, and add its documents once."""
+        updates = parquet_roundtrip(updates, scratch_folder(self.spark, "digest-updates"))
         arrived = self._read(updates.where("digest is null").select("file"))
         hits = updates.where("digest is not null and n_seen > 1").select(
             "digest", F.col("first.doc_id").alias("first_id"), "first.locator"
@@ -138,48 +126,54 @@ class DuplicateLedger:
         alone = updates.where("digest is not null and n_seen = 1").select(
             "first.doc_id", "first.locator", "digest", F.col("first.doc_id").alias("first_id")
         )
-        entries = checked.unionByName(alone, allowMissingColumns=True)
-        entries.write.mode("overwrite").parquet(f"{self.folder}/entries/batch={batch_id}")
+        self.entries.append(checked.unionByName(alone, allowMissingColumns=True), tag)
 
     def _read(self, files: DataFrame) -> DataFrame:
         """The rows of the listed source files."""
-        paths = [_literal(unquote(file)) for (file,) in files.distinct().collect()]
+        paths = [path_of(file) for (file,) in files.distinct().collect()]
         if not paths:
             schema = f"{_SOURCE_SCHEMA}, digest string, locator {_LOCATOR}"
             return self.spark.createDataFrame([], schema).limit(0)
         return self._located(self.spark.read, paths)
 
-    def _located(self, reader, paths: Iterable[str]) -> DataFrame:
+    def _located(self, reader: DataFrameReader | DataStreamReader, paths: Iterable[str]) -> DataFrame:
         text = F.coalesce("text", F.lit(""))
         rows = reader.schema(_SOURCE_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
-        return rows.select(
-            "doc_id", text.alias("text"), self.digest(text).alias("digest"), _locator()
-        )
-
-
-def _locator() -> Column:
-    """Where a row that is read from Parquet lies."""
-    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    return F.struct(file.alias("file"), row.alias("row")).alias("locator")
+        digest = self.digest(text).alias("digest")
+        return rows.select("doc_id", text.alias("text"), digest, _locator(rows))
 
 
-def _literal(path: str) -> str:
-    """A path that Spark will not read as a pattern."""
-    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+def _locator(rows: DataFrame) -> Column:
+    """Where each row of a Parquet scan lies."""
+    metadata = rows.metadataColumn("_metadata")
+    file, row = metadata["file_path"].alias("file"), metadata["row_index"].alias("row")
+    return F.struct(file, row).alias("locator")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One row of each distinct text, with all its columns, as `DuplicateLedger.groups` keeps it.
 
-    The rows are first landed as files in the shared folder, so any DataFrame can be streamed.
+    A Parquet table is streamed from where it lies; any other DataFrame is stored first.
     """
-    spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "exact-copies")
-    names = {name: f"column_{number}" for number, name in enumerate(docs.columns)}
-    names["text"] = "text"
-    landed = docs.toDF(*names.values()).withColumn("doc_id", F.col(names["doc_id"]).cast("long"))
-    landed.write.parquet(f"{folder}/landed")
-    ledger = DuplicateLedger(spark, f"{folder}/ledger")
-    ledger.ingest(f"{folder}/landed")
+    spark = docs.sparkSession
+    if (source := _parquet_source(docs)) is None:
+        source = scratch_folder(spark, "documents")
+        docs.write.parquet(source)
+    ledger = DuplicateLedger(spark, scratch_folder(spark, "duplicate-ledger"))
+    ledger.ingest(source)
     dropped = lookup_side(ledger.groups().where("not kept").select("locator"), "dropped-copies")
-    rows = spark.read.schema(landed.schema).parquet(f"{folder}/landed").select("*", _locator())
-    return rows.join(dropped, "locator", "left_anti").select(*names.values()).toDF(*docs.columns)
+    rows = spark.read.schema(docs.schema).parquet(literal(source))
+    located = rows.select(F.struct("*").alias("columns"), _locator(rows))
+    return located.join(dropped, "locator", "left_anti").select("columns.*")
+
+
+def _parquet_source(docs: DataFrame) -> str | None:
+    """The Parquet file or folder of which `docs` is the whole, unchanged content, if any."""
+    files = docs.inputFiles()
+    is_bare_scan = docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    if not (is_bare_scan and files and files[0].endswith(".parquet")):
+        return None
+    uri = files[0] if len(files) == 1 else files[0].rpartition("/")[0]
+    whole = docs.sparkSession.read.parquet(path_of(uri))
+    same = set(whole.inputFiles()) == set(files) and whole.schema == docs.schema
+    return unquote(uri) if same else None
