@@ -44,7 +44,8 @@ class Windows(NamedTuple):
         The `boundary` token stands for whatever lies before a document's start.
         """
         offsets, n_windows = offsets_of(lengths), -(-lengths // shape.stride)
-        begins, ends = (np.repeat(edges, n_windows)[:, None] for edges in (offsets[:-1], offsets[1:]))
+        begins = np.repeat(offsets[:-1], n_windows)[:, None]
+        ends = np.repeat(offsets[1:], n_windows)[:, None]
         steps = np.arange(-shape.overlap - 1, shape.stride)
         positions = begins + shape.stride * ranges(0, n_windows)[:, None] + steps
         inside = (positions >= begins) & (positions < ends)

@@ -152,7 +152,8 @@ def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
     firsts = np.flatnonzero(tokens["first"].to_numpy(zero_copy_only=False))
     bounds = np.append(firsts, len(tokens))
     data, offsets = text_bytes(tokens["piece"])
-    texts = [raw.decode(errors="replace") for raw in binary_array(data, offsets[bounds]).to_pylist()]
+    spelt = binary_array(data, offsets[bounds]).to_pylist()
+    texts = [raw.decode(errors="replace") for raw in spelt]
     missing = np.flatnonzero(tokens["id"].is_null().to_numpy(zero_copy_only=False))
     return pa.record_batch(
         {

@@ -164,13 +164,14 @@ def _segment_mask(data: np.ndarray) -> np.ndarray:
 
 
 def fit_deobfuscator(docs: DataFrame) -> Deobfuscator:
-    """Count the character 4-grams of every whole text. The table's size is fixed by the alphabet."""
+    """Count the character 4-grams of every whole text, in a table of fixed size."""
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(_N_SYMBOLS**ORDER, np.int64)
         for piece in slices(batches):
             data, _ = _padded(piece["text"])
-            symbols = np.frombuffer(data.tobytes().translate(_SYMBOL_OF), np.uint8) * is_letter(data)
+            symbols = np.frombuffer(data.tobytes().translate(_SYMBOL_OF), np.uint8)
+            symbols = symbols * is_letter(data)
             ngrams = np.zeros(len(data), np.int32)
             for back in reversed(range(ORDER)):
                 ngrams <<= _SYMBOL_BITS

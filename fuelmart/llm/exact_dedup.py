@@ -82,7 +82,7 @@ class DuplicateLedger:
         return Table(self.spark, f"{self.folder}/entries", T.StructType.fromDDL(_LEDGER_SCHEMA))
 
     def groups(self) -> DataFrame:
-        """One row per document seen: `doc_id`, `keep_id`, `group_size`, `kept`, `digest`, `locator`.
+        """Per document seen: `doc_id`, `keep_id`, `group_size`, `kept`, `digest` and `locator`.
 
         Of equal texts, exactly one row is kept: the one with the largest id, where null is the
         smallest, and of repeated rows the last.
@@ -136,7 +136,9 @@ class DuplicateLedger:
             return self.spark.createDataFrame([], schema).limit(0)
         return self._located(self.spark.read, paths)
 
-    def _located(self, reader: DataFrameReader | DataStreamReader, paths: Iterable[str]) -> DataFrame:
+    def _located(
+        self, reader: DataFrameReader | DataStreamReader, paths: Iterable[str]
+    ) -> DataFrame:
         text = F.coalesce("text", F.lit(""))
         rows = reader.schema(_SOURCE_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
         digest = self.digest(text).alias("digest")

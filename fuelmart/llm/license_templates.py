@@ -61,7 +61,12 @@ _UNLICENSE = "This is free and unencumbered software released into the public do
 
 def _named(*names: str) -> tuple[str, ...]:
     """The usual ways in which a notice names a licence."""
-    forms = ("{}", "This work is licensed under the {}", "Licensed under {}", "Released under the {}")
+    forms = (
+        "{}",
+        "This work is licensed under the {}",
+        "Licensed under {}",
+        "Released under the {}",
+    )
     return tuple(form.format(name) for name in names for form in forms)
 
 

@@ -63,7 +63,8 @@ def _passages(files: DataFrame) -> DataFrame:
     comments = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
     pieces = F.concat(whole.otherwise(nothing), comments, F.split(text, _SENTENCE_END))
     passages = F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(_CUE)))
-    return files.where(text.rlike(_CUE)).select("file", F.posexplode(passages).alias("part", "text"))
+    numbered = F.posexplode(passages).alias("part", "text")
+    return files.where(text.rlike(_CUE)).select("file", numbered)
 
 
 def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,7 +78,7 @@ def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each `term` with its `idf` among the licences, and its weight in each unit template vector."""
+    """Each `term` with its `idf` among the licences, and its weight in each template's vector."""
     texts = [(name, text) for name, wordings in templates.items() for text in wordings]
     rows = [(name, number, text) for number, (name, text) in enumerate(texts)]
     frame = spark.createDataFrame(rows, "license string, template int, text string").coalesce(1)
@@ -139,6 +140,7 @@ def _nearest_ancestors(directories: DataFrame, own: DataFrame) -> DataFrame:
     steps = F.split("directory", "/")
     depths = F.sequence(F.lit(0), F.size(steps))
     above = F.transform(depths, lambda depth: F.array_join(F.slice(steps, 1, depth), "/"))
-    ancestors = directories.dropna().select("directory", F.posexplode(above).alias("depth", "ancestor"))
+    by_depth = F.posexplode(above).alias("depth", "ancestor")
+    ancestors = directories.dropna().select("directory", by_depth)
     found = ancestors.join(lookup_side(licensed, "licensed-directories"), "ancestor")
     return found.groupBy("directory").agg(F.max_by("own", "depth").alias("nearest"))

@@ -182,7 +182,8 @@ def _train_stage(encoded: DataFrame, model: SubwordModel, stage: Stage) -> Subwo
             turn = (np.cumsum(part.trains) + len(part.ids)) % STAGES[-1].documents.stop
             taken = part.trains & np.isin(turn, stage.documents)
             ids = part.ids[np.repeat(taken, part.n_ids)]
-            copy.train(model.windows(ids, part.n_ids[taken]), stage.batch_size, LEARNING_RATE, number)
+            windows = model.windows(ids, part.n_ids[taken])
+            copy.train(windows, stage.batch_size, LEARNING_RATE, seed=number)
             n_seen += len(ids)
         return np.append(copy.state - state, np.float32(1)) * n_seen
 

@@ -72,7 +72,8 @@ class HammingIndex:
 
     def _keys(self, classes: np.ndarray, fingerprints: np.ndarray) -> list[np.ndarray]:
         """For each block, one number per fingerprint from its class, the block and its bits."""
-        return [
-            classes << 24 | block << 16 | (fingerprints >> low & (1 << high - low) - 1).view(np.int64)
-            for block, (low, high) in enumerate(zip(self.edges, self.edges[1:]))
-        ]
+        keys = []
+        for block, (low, high) in enumerate(zip(self.edges, self.edges[1:])):
+            bits = (fingerprints >> low) & ((1 << (high - low)) - 1)
+            keys.append(classes << 24 | block << 16 | bits.view(np.int64))
+        return keys

@@ -100,7 +100,8 @@ class TokenShards:
     @property
     def manifest(self) -> DataFrame:
         """One row per shard: `shard`, `file`, `n_docs`, `n_tokens` and its `start` position."""
-        return self.spark.read.schema(f"{_SHARD_ROWS}, start long").parquet(f"{self.folder}/manifest")
+        reader = self.spark.read.schema(f"{_SHARD_ROWS}, start long")
+        return reader.parquet(f"{self.folder}/manifest")
 
     def documents(self) -> DataFrame:
         """Every document as stored: `doc_id`, its `start` position and its `ids`."""

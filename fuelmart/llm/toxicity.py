@@ -56,7 +56,8 @@ def fit_toxicity_model(
     examples = restored.join(sample, "doc_id").select("text", "toxic").distinct()
     examples = stored(examples, "toxicity-examples")
     cues = _select_cues(examples, max_cues)
-    return ToxicityModel(deobfuscator, cues, *_fit_noisy_or(_cue_patterns(examples, cues), len(cues)))
+    strengths, background = _fit_noisy_or(_cue_patterns(examples, cues), len(cues))
+    return ToxicityModel(deobfuscator, cues, strengths, background)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -141,7 +142,9 @@ def _cue_patterns(examples: DataFrame, cues: pd.Index) -> pa.Table:
     return found.groupBy("cues", "toxic").count().toArrow()
 
 
-def _noisy_or(rows: np.ndarray, strengths: np.ndarray, background: float, n_rows: int) -> np.ndarray:
+def _noisy_or(
+    rows: np.ndarray, strengths: np.ndarray, background: float, n_rows: int
+) -> np.ndarray:
     return 1 - (1 - background) * np.exp(np.bincount(rows, np.log1p(-strengths), n_rows))
 
 

@@ -185,7 +185,8 @@ def _dictionary(word_lists: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]
 def _distinct_words(bucket: pa.Table) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
     """A bucket's distinct words, their corpus counts, and which of them each block asked for."""
     asked = [unpack(packed.as_py()) for packed in bucket["words"]]
-    words, indices = _dictionary([binary_array(data, offsets_of(sizes)) for data, sizes, _ in asked])
+    word_lists = [binary_array(data, offsets_of(sizes)) for data, sizes, _ in asked]
+    words, indices = _dictionary(word_lists)
     block_counts = np.concatenate([counts for _, _, counts in asked])
     return words, np.bincount(np.concatenate(indices), block_counts).astype(np.int64), indices
 
@@ -206,7 +207,8 @@ def _by_position(documents: pa.Table, answers: pa.Table) -> Iterator[EncodedText
     documents = documents.sort_by("part")
     (buckets,) = unpack(documents["slots"][0].as_py())
     answer_of = np.argsort(np.argsort(buckets, kind="stable"))
-    ids, sizes, counts = unpack_column(answers.sort_by("bucket")["answers"]) or np.zeros((3, 0), int)
+    in_bucket_order = answers.sort_by("bucket")["answers"]
+    ids, sizes, counts = unpack_column(in_bucket_order) if len(answers) else np.zeros((3, 0), int)
     ids_of, counts = _id_lists(ids, offsets_of(sizes)).take(answer_of), counts[answer_of]
     for doc_ids, packed in zip(documents["doc_ids"][1:], documents["slots"][1:]):
         counted, n_words, slots = unpack(packed.as_py())

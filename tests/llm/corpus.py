@@ -39,7 +39,8 @@ def reworded(text: str, seed: int, n_changes: int) -> str:
 def table_of(rows: list[tuple], **columns: list) -> pa.Table:
     """Rows of `doc_id` and `text`, with further columns."""
     ids, texts = ([row[field] for row in rows] for field in range(2))
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())} | columns)
+    own = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
+    return pa.table(own | columns)
 
 
 def documents(spark: SparkSession, rows: list[tuple], **columns: list) -> DataFrame:

@@ -55,7 +55,7 @@ def test_a_tokenizer_that_depends_on_more_than_words_is_refused(library, tmp_pat
 
 
 def test_odd_rows_make_the_round_trip_through_many_blocks(spark, path, library):
-    rows = [*enumerate(ODD_TEXTS), (None, prose(1, 30_000)), (20, "twice"), (20, "twice"), (20, "or")]
+    rows = [*enumerate(ODD_TEXTS), (None, prose(1, 30_000)), *[(20, "twice")] * 2, (20, "or")]
     rows += [(100 + n, prose(n, 200)) for n in range(20)]
     found = bpe.decode(bpe.encode(documents(spark, rows), path, block_bytes=3_000), path).collect()
     assert same_rows(found, [(doc_id, ids_of(library, text), text or "") for doc_id, text in rows])
@@ -77,7 +77,8 @@ def test_each_distinct_word_is_encoded_once(spark):
 def test_any_ids_decode_as_the_library_does(spark, path, library):
     lists = [list(range(256)), [50256, 60_000, 13], ids_of(library, "🙂")[:1], []]
     encoded = spark.createDataFrame([*enumerate(lists), (9, None)], "doc_id long, ids array<int>")
-    expected = [(n, ids, library.decode(ids, skip_special_tokens=False)) for n, ids in enumerate(lists)]
+    texts = library.decode_batch(lists, skip_special_tokens=False)
+    expected = zip(range(len(lists)), lists, texts)
     assert same_rows(bpe.decode(encoded, path).collect(), [*expected, (9, [], "")])
 
 
@@ -92,5 +93,6 @@ def test_the_query_on_the_dataset(spark, small_dir, library):
     for row in stored_rows(small_dir):
         ids = ids_of(library, row["text"])
         contents = (np.array(ids, "<u4"), library.decode(ids, skip_special_tokens=False).encode())
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
+        expected.append((row["doc_id"], len(ids), *digests))
     assert same_rows(queries.bpe_round_trip(spark, small_dir).collect(), expected)

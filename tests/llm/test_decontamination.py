@@ -51,7 +51,8 @@ def test_window_fingerprints_are_weighted_majorities():
     hashes, weights = rng.integers(0, 2**64, 80_000, np.uint64), rng.integers(1, 40, 80_000)
     starts, sizes = np.sort(rng.integers(0, 79_000, 300)), rng.integers(1, 900, 300)
     signs = (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1).astype(int) * 2 - 1
-    for start, size, found in zip(starts, sizes, window_fingerprints(hashes, weights, starts, sizes)):
+    fingerprints = window_fingerprints(hashes, weights, starts, sizes)
+    for start, size, found in zip(starts, sizes, fingerprints):
         votes = weights[start : start + size] @ signs[start : start + size]
         assert int(found) == sum(1 << bit for bit in range(64) if votes[bit] > 0)
 
@@ -60,7 +61,8 @@ def test_window_fingerprints_are_weighted_majorities():
 def test_the_index_finds_every_fingerprint_within_the_radius(radius, n_blocks):
     rng = np.random.default_rng(radius)
     stored, classes = rng.integers(0, 2**64, 400, np.uint64), rng.integers(1, 3, 400)
-    flips = [sum(1 << int(bit) for bit in rng.permutation(64)[: radius + n % 3 - 1]) for n in range(400)]
+    distances = rng.integers(radius - 1, radius + 2, 400)
+    flips = [sum(1 << int(bit) for bit in rng.permutation(64)[:distance]) for distance in distances]
     asked = stored ^ np.array(flips, np.uint64)
     near = (np.bitwise_count(asked[:, None] ^ stored) <= radius) & (classes[:, None] == classes)
     found = HammingIndex(classes, stored, radius, n_blocks).within_radius(classes, asked)
@@ -99,7 +101,8 @@ def test_odd_documents_and_items(spark):
     matches = find_benchmark_items(docs, benchmark(spark, items))
     flagged = flag_contaminated(docs, matches).collect()
     dirty = {20, 23, 24, None}
-    assert same_rows(flagged, [(n, n in dirty, int(n in dirty), float(n in dirty)) for n, _ in rows])
+    expected = [(n, True, 1, 1.0) if n in dirty else (n, False, 0, 0.0) for n, _ in rows]
+    assert same_rows(flagged, expected)
     kept = drop_contaminated(docs, matches)
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == {n for n, _ in rows} - dirty

@@ -38,7 +38,7 @@ def groups(ledger: DuplicateLedger) -> list:
 
 
 def test_state_outlives_runs_and_bytes_decide_when_digests_collide(spark, source, tmp_path):
-    ledger = DuplicateLedger(spark, str(tmp_path / "ledger"), lambda text: F.length(text).cast("string"))
+    ledger = DuplicateLedger(spark, f"{tmp_path}/ledger", lambda text: F.hex(F.length(text)))
     ledger.ingest(str(source))
     pq.write_table(table_of(SECOND), source / "a second.parquet")
     ledger.ingest(str(source))

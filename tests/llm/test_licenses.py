@@ -26,7 +26,7 @@ TREE = [
     ("p/docs/LICENSE", "Ask us about the license.", "MIT", "p/LICENSE"),
     ("q/license.py", "# SPDX-License-Identifier: MPL-2.0", "MPL-2.0", "q/license.py"),
     ("q/plain.txt", "She lost her driving license in public.", None, None),
-    ("q/late.txt", prose(1, 100_000) + "\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "q/late.txt"),
+    ("q/late", prose(1, 100_000) + "\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "q/late"),
     ("q/by.txt", "Licensed under CC BY 4.0.", "CC-BY-4.0", "q/by.txt"),
     ("q/closed.txt", "Some words. All rights reserved.", ALL_RIGHTS_RESERVED, "q/closed.txt"),
     (None, "Released under the MIT License.", "MIT", None),

@@ -33,13 +33,14 @@ def baseline(rows: list[tuple], trains) -> dict:
     tokens = [(doc_id, [*(text or "").encode().lower().split(), None]) for doc_id, text in rows]
     counts = Counter(token for doc_id, own in tokens if trains(doc_id) for token in own)
     total = counts.total()
+    smoothed = total + len(counts) + 1
     return {
         doc_id: (
             not trains(doc_id),
             len(own),
             sum(token in counts for token in own),
             total,
-            pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own)),
+            pytest.approx(sum(math.log10((counts[token] + 1) / smoothed) for token in own)),
         )
         for doc_id, own in tokens
     }
@@ -67,7 +68,8 @@ def test_the_gradients_equal_finite_differences(model):
         getattr(analytic.view(0), name)[rows] += gradient
     numeric, before = [], model.log_probabilities(batch).sum()
     for step in np.eye(model.state.shape[1]) * 1e-7:
-        numeric.append((before - model.with_state(model.state + step).log_probabilities(batch).sum()) / 1e-7)
+        after = model.with_state(model.state + step).log_probabilities(batch).sum()
+        numeric.append((before - after) / 1e-7)
     assert analytic.state[0] == pytest.approx(numeric, abs=1e-4)
 
 
@@ -83,7 +85,8 @@ def test_odd_rows_and_unfamiliar_text(spark):
     familiar = prose(99, 300)
     scrambled = "".join(random.Random(1).sample(familiar, len(familiar)))
     rows = [(n, prose(n, 400)) for n in range(40)] + [(0, prose(0, 400)), (41, prose(41, 200_000))]
-    rows += [*enumerate(ODD_TEXTS, 50), *enumerate([familiar, scrambled, *ODD_TEXTS], 100), (None, "Ta")]
+    rows += [*enumerate(ODD_TEXTS, 50), (None, "Ta")]
+    rows += enumerate([familiar, scrambled, *ODD_TEXTS], 100)
     vocabulary = tokenizer_file(queries.BYTE_LEVEL_VOCABULARY)
     found = score_texts(documents(spark, rows), vocabulary, F.col("doc_id") < 100).collect()
     assert len(found) == len(rows) and all(-math.inf < row.score < 0 for row in found)
@@ -106,5 +109,6 @@ def test_the_query_on_the_dataset(spark, medium_dir):
     expected = baseline(rows, lambda doc_id: zlib.crc32(b"%d" % doc_id) % 7 != 2)
     assert {row.doc_id: row[1:6] for row in found} == expected
     held_out = [row for row in found if row.held_out]
-    perplexity = 10 ** -(sum(row.score for row in held_out) / sum(row.n_subwords for row in held_out))
+    n_subwords = sum(row.n_subwords for row in held_out)
+    perplexity = 10 ** -(sum(row.score for row in held_out) / n_subwords)
     assert perplexity < 70

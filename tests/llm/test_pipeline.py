@@ -13,7 +13,8 @@ from fuelmart.llm.queries import BYTE_LEVEL_VOCABULARY, read_table
 from tests.llm.corpus import CLASHING, prose, reworded, same_rows, table_of
 
 ITEM = prose(900, 30)
-CLEAN = [*[(n, prose(n, 150)) for n in range(10, 30)], (30, prose(30, 200_000)), (None, prose(31, 50))]
+CLEAN = [(n, prose(n, 150)) for n in range(10, 30)]
+CLEAN += [(30, prose(30, 200_000)), (None, prose(31, 50))]
 DROPPED_BY = {
     "language_id": [(1, None), (2, ""), (3, "12 34 !!")],
     "exact_dedup": [(4, CLEAN[0][1]), CLEAN[1]],

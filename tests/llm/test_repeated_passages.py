@@ -32,7 +32,7 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
 
 def removed(spark, rows: list[tuple], length: int, **options) -> list[tuple]:
     found = remove_repeated_passages(documents(spark, rows), length, **options).collect()
-    return [(doc_id, size, list(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in found]
+    return [(*row[:2], list(map(tuple, row.removed)), bytes(row.kept_bytes)) for row in found]
 
 
 def as_runs(lists: list[list[bytes]]) -> list:

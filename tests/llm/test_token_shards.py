@@ -23,7 +23,8 @@ def path() -> str:
 
 def laid_out(path: str, sorted_rows: list[tuple]) -> list[tuple]:
     tokenizer = Tokenizer.from_file(path)
-    lists = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for _, text in sorted_rows]
+    texts = [text or "" for _, text in sorted_rows]
+    lists = [[*one.ids, 1] for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
     starts = accumulate(map(len, lists), initial=0)
     return [(doc_id, start, ids) for (doc_id, _), start, ids in zip(sorted_rows, starts, lists)]
 
@@ -52,14 +53,16 @@ def test_a_corpus_in_many_shards_can_be_read_counted_and_searched(spark, path, t
     rows = [(None, "no id"), (-7, prose(1, 50_000)), *enumerate(ODD_TEXTS), (20, "a"), (20, "a")]
     rows += [(20, "b"), *[(10**n, prose(n, 300)) for n in range(2, 18)]]
     folder = str(tmp_path / "shards")
-    shards = TokenShards.write(documents(spark, rows[::-1]), folder, path, 1, shard_text_bytes=20_000)
+    docs = documents(spark, rows[::-1])
+    shards = TokenShards.write(docs, folder, path, 1, shard_text_bytes=20_000)
     expected = laid_out(path, rows)
     assert same_rows(shards.documents().collect(), expected)
     assert shards.manifest.count() == len(list((tmp_path / "shards").glob("*.wmx"))) > 3
 
     tokens = [token for _, _, ids in expected for token in ids]
     begin, common = len(tokens) - 3_000, tokens[-2]
-    assert same_rows(shards.tokens_between(begin, 10**9).collect(), enumerate(tokens[begin:], begin))
+    last_tokens = shards.tokens_between(begin, 10**9).collect()
+    assert same_rows(last_tokens, enumerate(tokens[begin:], begin))
     counts = [(token, tokens.count(token)) for token in (1, common, 99_999)]
     assert same_rows(shards.counts([1, common, 99_999]).collect(), counts)
     places = [

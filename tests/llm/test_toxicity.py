@@ -75,7 +75,8 @@ def test_a_disguised_insult_counts_anywhere_in_a_text(spark, model):
     found = score_toxicity(documents(spark, rows), model).collect()
     assert len(found) == len(rows)
     for row in found:
-        assert 0.7 < row.score <= 1 if row.doc_id is None or row.doc_id >= 100 else 0 < row.score < 0.1
+        insults = row.doc_id is None or row.doc_id >= 100
+        assert 0.7 < row.score <= 1 if insults else 0 < row.score < 0.1
 
 
 def test_without_labels_or_documents(spark):
@@ -90,5 +91,6 @@ def test_held_out_accuracy_on_the_dataset(spark, medium_dir):
     found = queries.toxicity_scores(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in found)
     assert all(row.predicted == (row.score >= 0.7) for row in found)
-    pairs = [(row.predicted, truth[row.doc_id]) for row in found if row.held_out and row.doc_id in truth]
+    tested = [row for row in found if row.held_out and row.doc_id in truth]
+    pairs = [(row.predicted, truth[row.doc_id]) for row in tested]
     assert pairs.count((1, 0)) == 0 and pairs.count((1, 1)) > pairs.count((0, 1))
