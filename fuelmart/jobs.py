@@ -69,7 +69,8 @@ class Job:
 
     def issues(self) -> Delivery:
         """The delivered issues in raw's schema. A file with a column that raw lacks is at fault."""
-        return read_delivery(self.warehouse.spark, [self.folder("issues")], self.warehouse.grain.raw)
+        warehouse = self.warehouse
+        return read_delivery(warehouse.spark, [self.folder("issues")], warehouse.grain.raw)
 
     def workbooks(self) -> DataFrame:
         """The delivered spreadsheet files."""

@@ -47,7 +47,7 @@ class ValidationError(Exception):
         self.reports = [report for report in reports if report.problems]
         self.problems = [*problems, *(line for report in reports for line in report.problems)]
         paths = ", ".join(report.path for report in self.reports)
-        heading = f"validation failed; every case is listed in {paths}" if paths else "validation failed"
+        heading = "validation failed" + (f"; every case is listed in {paths}" if paths else "")
         super().__init__("\n  ".join([f"{heading}:", *self.problems]))
 
     @property

@@ -5,7 +5,6 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fuelmart.config import LoadConfig
 from fuelmart.operators.cleaning import newer_than

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fuelmart.config import LoadConfig
 from fuelmart.operators.cleaning import keep_values

@@ -79,7 +79,8 @@ def _faults_of(uri: str, schema: T.StructType) -> list[tuple[str, str]]:
     """The column and the broken rule of each fault of one file."""
     system, path = fs.FileSystem.from_uri(uri)
     try:
-        found = from_arrow_schema(pq.read_schema(path, filesystem=system), prefer_timestamp_ntz=True)
+        stored = pq.read_schema(path, filesystem=system)
+        found = from_arrow_schema(stored, prefer_timestamp_ntz=True)
     except (pa.ArrowInvalid, TypeError):
         return [(_WHOLE_FILE, "readable")]
     in_folder_names = [name for name in REQUIRED_COLUMNS if f"/{name}=" in path]

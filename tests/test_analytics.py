@@ -1,6 +1,6 @@
 """The analyses on a few rows whose results were worked out by hand, at both grains."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 
@@ -58,7 +58,8 @@ def test_the_gap_needs_both_regions_and_is_compared_with_earlier_years(fact):
     north = [staged_row(-1, price=5.5), staged_row(0, price=7.0), staged_row(1)]
     rows = fact(*north, staged_row(-1, **SOUTH), staged_row(0, **SOUTH))
     gap = regions.gap(rows, {"north": "NORTE", "south": "SUL"})
-    assert values(gap, WEEK, "price_gap") == [(sunday(-1), 0.5), (sunday(0), 2.0), (sunday(1), None)]
+    expected = [(sunday(-1), 0.5), (sunday(0), 2.0), (sunday(1), None)]
+    assert values(gap, WEEK, "price_gap") == expected
     assert values(regions.yearly_gap(gap, 2024), "ano", "widening") == [(2023, 0.0), (2024, 1.5)]
 
 
@@ -112,7 +113,8 @@ def test_ethanol_is_the_better_buy_at_exactly_seven_tenths(fact):
 
 
 def test_the_cube_counts_a_place_once_per_period(fact):
-    totals = cube.drill_down_totals(fact(staged_row(0), staged_row(9), staged_row(9, 2, 8.0, **SOUTH)))
+    rows = fact(staged_row(0), staged_row(9), staged_row(9, 2, 8.0, **SOUTH))
+    totals = cube.drill_down_totals(rows)
     overall = totals.where("place_level = 'country' and period_level = 'all'")
     assert values(overall, "n_rows", "n_areas", "mean_price") == [(3, 2, 6.0)]
 

@@ -46,7 +46,7 @@ def test_thirty_values_are_listed_whole_and_thirty_one_by_their_ends(spark):
     rows = [(n, f"v{n % 30}", f"v{30 - n}") for n in range(31)]
     listed = values(text.domains(frame(spark, "n long, few string, many string", rows), ["n"]))
     assert listed[:30] == [("few", n + 1, f"v{n}", 30) for n in range(30)]
-    assert listed[30:] == [("many", n, f"v{31 - n}", 31) for n in (1, 2, 3, 4, 5, 27, 28, 29, 30, 31)]
+    assert listed[30:] == [("many", n, f"v{31 - n}", 31) for n in (*range(1, 6), *range(27, 32))]
 
 
 def test_quartiles_are_interpolated_and_the_deviation_is_a_samples(spark):
@@ -80,8 +80,9 @@ def test_a_misspelling_is_traced_to_the_allowed_value(spark):
 
 
 def test_a_margin_may_be_off_by_a_cent_and_no_more(spark):
-    faulty = {"data_final": None, "regiao": None, "num_postos": 0, "margem_media_revenda": Decimal(-1)}
-    rows = staged(spark, staged_row(0, price=5.01), staged_row(1, price=5.011), staged_row(2, **faulty))
+    faulty = staged_row(2, data_final=None, regiao=None, num_postos=0)
+    faulty["margem_media_revenda"] = Decimal(-1)
+    rows = staged(spark, staged_row(0, price=5.01), staged_row(1, price=5.011), faulty)
     lookup = frame(spark, "estado string, regiao string", [("ACRE", "NORTE")])
     assert values(inconsistencies(rows, lookup)) == [("ACRE", 2024, 3, 0, 1, 1, 1, 1, 2)]
 

@@ -108,7 +108,8 @@ def test_a_crash_at_any_rename_gives_the_old_or_the_new_table(
                 getattr(table, write)(rows((TWO, 3), (THREE, 4)), **options)
             break
         except StopIteration:
-            assert values(table.read()) == seen_from_outside(table) == (after if n_moves else before)
+            expected = after if n_moves else before
+            assert values(table.read()) == seen_from_outside(table) == expected
     assert n_moves > 3 and seen_from_outside(table) == after
 
 

@@ -94,7 +94,7 @@ def test_a_rejected_issue_is_reported_until_it_is_corrected_and_then_loads(wareh
     assert prices(warehouse) == [(sunday(1), 5.0), (sunday(3), 6.0)]
 
 
-def test_each_run_leaves_the_fact_and_a_covering_calendar_at_their_names_and_paths(spark, warehouse):
+def test_the_fact_and_a_covering_calendar_keep_their_names_and_paths(spark, warehouse):
     warehouse = replace(warehouse, catalog_names={"fact": "served_fact", "calendar": "served_days"})
     for weeks, last_day in (([0], date(2026, 12, 31)), ([0, 1, 160], date(2027, 12, 31))):
         load(warehouse, *[feed_row(week, week) for week in weeks])

@@ -240,7 +240,8 @@ def test_state_board(run, files):
     series, expected = price_series(files), []
     for (state, product), prices in series.items():
         last = max(prices)
-        month, year = ([p for week, p in prices.items() if (last - week).days < n] for n in (28, 364))
+        ages = {(last - week).days: price for week, price in prices.items()}
+        month, year = ([price for age, price in ages.items() if age < n] for n in (28, 364))
         n_gaps = sum((later - week).days > 7 for week, later in pairwise(sorted(prices)))
         petrol = series.get((state, "GASOLINA COMUM"), {}).get(last)
         figures = (fmean(month), min(year), max(year), n_gaps, petrol and prices[last] / petrol)
