@@ -24,7 +24,7 @@ from fuelmart.plans.workbook_load import judge_workbooks, load_workbooks
 from fuelmart.schemas import BY_AREA, BY_STATE, ISSUE
 from fuelmart.session import checkpoint
 from fuelmart.sources.deliveries import Delivery, read_delivery
-from fuelmart.sources.landing import arriving_files, landed_files
+from fuelmart.sources.landing import arriving_files, arriving_paths, landed_files
 from fuelmart.streaming import loads
 
 log = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ def watch(job: Job) -> None:
         reports = loads.load_arriving_workbooks(files, warehouse, job.config, progress)
         refresh(job)
     else:
-        feed = warehouse.spark.readStream.schema(warehouse.grain.raw).parquet(job.folder("issues"))
+        feed = arriving_paths(warehouse.spark, job.folder("issues"))
         reports = loads.load_arriving_issues(feed, warehouse, job.config, progress)
     _fail_on(*reports)
 

@@ -36,7 +36,7 @@ def publish(warehouse: Warehouse) -> None:
     digests = partition_digests(staging)
     if MADE_FROM not in fact.note():
         fact.replace(staging.read(), {MADE_FROM: digests}, grouped=True)
-    elif months := changed_partitions(digests, staging):
+    elif months := changed_partitions(digests, fact):
         weeks = [week for week in fact.partitions() if f"{week[:-2]}01" in months]
         fact.replace_partitions(staging.read(months), weeks, {MADE_FROM: digests}, grouped=True)
     _serve(warehouse)

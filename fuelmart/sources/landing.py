@@ -34,6 +34,11 @@ def arriving_files(
     return _identified(reader, folder)
 
 
+def arriving_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with one row per new file of any kind. It opens none, so damage cannot stop it."""
+    return spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA)
+
+
 def _identified(reader, folder: str) -> DataFrame:
     found = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.{xlsx,XLSX}")
     name = F.substring_index("path", "/", -1)

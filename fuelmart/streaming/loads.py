@@ -28,7 +28,7 @@ def load_arriving_issues(
 
     def load(batch: DataFrame, _: str) -> None:
         if paths := [path_of(uri) for (uri,) in batch.distinct().collect()]:
-            delivery = read_delivery(warehouse.spark, paths, feed.schema)
+            delivery = read_delivery(warehouse.spark, paths, warehouse.grain.raw)
             reports.append(load_issues(delivery.rows, warehouse, config, delivery.faults).refusals)
 
     run_available(feed.select("_metadata.file_path"), progress_folder, load)
