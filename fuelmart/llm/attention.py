@@ -89,12 +89,12 @@ class AttentionModel:
         """A model that predicts the smoothed `counts`, which must descend, in every context.
 
         Classes hold equal sums of the square roots of probabilities, which minimises the expected
-        number of logits per token.
+        number of logits per token. Tokens that never occur share no class with those that do.
         """
         shares = (counts + 0.01) / (counts + 0.01).sum()
         roots = np.cumsum(np.sqrt(shares))
         cuts = np.searchsorted(roots, np.arange(1, roots[-1])) + 1
-        bounds = np.unique([0, *cuts, len(counts)])
+        bounds = np.unique([0, *cuts, np.count_nonzero(counts), len(counts)])
         n_weights = sum(map(math.prod, _parameter_shapes(shape, bounds)))
         model = cls(shape, bounds, np.zeros((2, n_weights), np.float32))
         weights, random = model.view(0), np.random.default_rng(seed)
