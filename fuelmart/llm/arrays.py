@@ -74,6 +74,25 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def varint_planes(values: np.ndarray) -> list[np.ndarray]:
+    """Mostly small integers, seven bits per plane. A plane has only the values that need it."""
+    planes = []
+    while len(values):
+        goes_on = values > 0x7F
+        planes.append((values & 0x7F).astype(np.uint8) | goes_on.view(np.uint8) << 7)
+        values = values.compress(goes_on) >> 7
+    return planes
+
+
+def from_varint_planes(planes: list[np.ndarray]) -> np.ndarray:
+    """The integers that `varint_planes` was given."""
+    values = np.zeros(0, np.int64)
+    for plane in reversed(planes):
+        higher, values = values, (plane & 0x7F).astype(np.int64)
+        values[np.flatnonzero(plane > 0x7F)] |= higher << 7
+    return values
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress flat arrays into one value. Each byte plane is compressed by itself."""
     compressor = zstandard.ZstdCompressor(level=1)

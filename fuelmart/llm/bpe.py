@@ -6,14 +6,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from fuelmart.llm.arrays import list_array, offsets_of
-from fuelmart.llm.exchange import MAX_BROADCAST_ROWS
 from fuelmart.llm.texts import binary_array, is_ascii_letter, is_space, text_bytes
-from fuelmart.llm.word_table import BLOCK_BYTES, EncodedTexts, Encoder, WordTable
+from fuelmart.llm.word_table import BLOCK_BYTES, EncodedTexts, Encoder, WordTable, id_bytes
 
 WORDS_PER_CALL = 2_000
 
@@ -97,8 +98,43 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
     return table.map_encoded(encoder, id_lists, "doc_id long, ids array<int>")
 
 
-def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
-    """Each `id` of a byte-level vocabulary with the bytes of its `piece`."""
+def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`doc_id`, `ids` and the `text` that they spell, special tokens included.
+
+    Null ids and ids outside the vocabulary spell nothing, and broken UTF-8 becomes U+FFFD.
+    """
+    pieces = _piece_table(encoded.sparkSession, load_tokenizer(tokenizer_path))
+
+    @F.arrow_udf("string")
+    def text_of(lists: pa.Array) -> pa.Array:
+        return _join_pieces(lists.flatten(), offsets_of(lists.value_lengths()), pieces.value)
+
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    return encoded.select("doc_id", ids.alias("ids"), text_of(ids).alias("text"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`encode` and `decode` in one pass: `doc_id`, `id_bytes` and the decoded `text`.
+
+    The ids are little-endian unsigned 32-bit integers in one binary value, as trainers read them.
+    """
+    tokenizer = load_tokenizer(tokenizer_path)
+    pieces = _piece_table(docs.sparkSession, tokenizer)
+
+    def both_ways(part: EncodedTexts) -> pa.Table:
+        packed = id_bytes(part.ids, part.id_offsets).cast(pa.binary())
+        texts = _join_pieces(pa.array(part.ids), part.id_offsets, pieces.value)
+        return pa.table({"doc_id": part.doc_ids, "id_bytes": packed, "text": texts})
+
+    return WordTable.of(docs, split_words).map_encoded(
+        word_encoder(docs.sparkSession, tokenizer),
+        lambda _, parts: pa.concat_tables(map(both_ways, parts)),
+        "doc_id long, id_bytes binary, text string",
+    )
+
+
+def _piece_table(spark: SparkSession, tokenizer: Tokenizer) -> Broadcast[pa.RecordBatch]:
+    """Each `id` of a byte-level vocabulary with the bytes of its `piece`, sent to all executors."""
     if not isinstance(tokenizer.decoder, decoders.ByteLevel):
         raise ValueError("only byte-level vocabularies can be decoded")
     # Printable Latin-1 bytes stand for themselves; the others are numbered from U+0100 on.
@@ -112,53 +148,11 @@ def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
         for token in vocabulary
     ]
     ids = pa.array(vocabulary.values(), pa.int32())
-    return spark.createDataFrame(pa.table({"id": ids, "piece": pieces}))
-
+    return spark.sparkContext.broadcast(pa.record_batch({"id": ids, "piece": pieces}))
 
-def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """`doc_id`, `ids` and the `text` that they spell, special tokens included.
 
-    Null ids and ids outside the vocabulary spell nothing, and broken UTF-8 becomes U+FFFD. The
-    vocabulary is broadcast, so a document's pieces stay together and in order without a shuffle.
-    """
-    tokenizer = load_tokenizer(tokenizer_path)
-    if tokenizer.get_vocab_size() > MAX_BROADCAST_ROWS:
-        raise ValueError(f"the vocabulary has more than {MAX_BROADCAST_ROWS} pieces")
-    pieces = F.broadcast(piece_table(encoded.sparkSession, tokenizer))
-    tokens = encoded.select(
-        F.col("doc_id").cast("long"), F.posexplode_outer("ids").alias("position", "id")
-    )
-    first = (F.coalesce("position", F.lit(0)) == 0).alias("first")
-    spelt = tokens.join(pieces, "id", "left").select(
-        "doc_id", first, F.col("id").cast("int"), "piece"
-    )
-    return spelt.mapInArrow(_join_pieces, "doc_id long, ids array<int>, text string")
-
-
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of tokens into rows of documents, holding back the one that may go on."""
-    held = []
-    for batch in batches:
-        firsts = np.flatnonzero(batch["first"].to_numpy(zero_copy_only=False))
-        if len(firsts):
-            yield _documents(pa.concat_batches([*held, batch.slice(0, firsts[-1])]))
-            held, batch = [], batch.slice(firsts[-1])
-        held.append(batch)
-    if held:
-        yield _documents(pa.concat_batches(held))
-
-
-def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    firsts = np.flatnonzero(tokens["first"].to_numpy(zero_copy_only=False))
-    bounds = np.append(firsts, len(tokens))
-    data, offsets = text_bytes(tokens["piece"])
-    spelt = binary_array(data, offsets[bounds]).to_pylist()
-    texts = [raw.decode(errors="replace") for raw in spelt]
-    missing = np.flatnonzero(tokens["id"].is_null().to_numpy(zero_copy_only=False))
-    return pa.record_batch(
-        {
-            "doc_id": tokens["doc_id"].take(firsts),
-            "ids": list_array(tokens["id"].drop_null(), bounds - np.searchsorted(missing, bounds)),
-            "text": pa.array(texts, pa.string()),
-        }
-    )
+def _join_pieces(ids: pa.Array, offsets: np.ndarray, pieces: pa.RecordBatch) -> pa.Array:
+    """A map-side hash join of ids with the piece table, which keeps each text's pieces in order."""
+    data, piece_offsets = text_bytes(pieces["piece"].take(pc.index_in(ids, pieces["id"])))
+    spelt = binary_array(data, piece_offsets[offsets]).to_pylist()
+    return pa.array([raw.decode(errors="replace") for raw in spelt], pa.string())

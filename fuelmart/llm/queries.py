@@ -1,6 +1,5 @@
 """Ready-made corpus queries: each runs one operator over a dataset folder's whole `documents`."""
 
-import hashlib
 import zlib
 from collections.abc import Callable
 
@@ -83,11 +82,10 @@ def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the decoded text."""
     vocabulary = bpe.tokenizer_file(BYTE_LEVEL_VOCABULARY)
-    decoded = bpe.decode(bpe.encode(read_table(spark, sf_dir), vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.encode_and_decode(read_table(spark, sf_dir), vocabulary).select(
         "doc_id",
-        _n_tokens(),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        F.expr("octet_length(id_bytes) div 4").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 

@@ -17,7 +17,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fuelmart.llm.arrays import narrow, offsets_of, pack, positions_by_key, unpack, unpack_column
+from fuelmart.llm.arrays import (
+    from_varint_planes,
+    narrow,
+    offsets_of,
+    pack,
+    positions_by_key,
+    unpack,
+    unpack_column,
+    varint_planes,
+)
 from fuelmart.llm.exchange import bucket_count, stored
 from fuelmart.llm.texts import (
     SLICE_BYTES,
@@ -159,7 +168,7 @@ def _block_rows(block: int, pieces: list[tuple], n_buckets: int) -> pa.RecordBat
 
     rows = [{"part": _VOCABULARY_PART, "slots": pack(buckets)}]
     for part, ((doc_ids, counted, _, offsets), index) in enumerate(zip(pieces, indices)):
-        slots = pack(counted, narrow(np.diff(offsets)), slot_of[index])
+        slots = pack(counted, narrow(np.diff(offsets)), *varint_planes(slot_of[index]))
         rows.append({"part": part, "doc_ids": doc_ids, "slots": slots})
     for bucket, slots in positions_by_key(buckets):
         data, offsets = text_bytes(vocabulary.take(slots))
@@ -194,7 +203,7 @@ def _distinct_words(bucket: pa.Table) -> tuple[pa.Array, np.ndarray, list[np.nda
 def _answer(bucket: pa.Table, encode: Encoder) -> pa.Table:
     """Encode a bucket's distinct words, and answer each block in the order in which it asked."""
     words, counts, indices = _distinct_words(bucket)
-    ids_of = _id_lists(*encode(words))
+    ids_of = id_bytes(*encode(words))
     answers = []
     for index in indices:
         ids, offsets = _take_ids(ids_of, index)
@@ -209,21 +218,21 @@ def _by_position(documents: pa.Table, answers: pa.Table) -> Iterator[EncodedText
     answer_of = np.argsort(np.argsort(buckets, kind="stable"))
     in_bucket_order = answers.sort_by("bucket")["answers"]
     ids, sizes, counts = unpack_column(in_bucket_order) if len(answers) else np.zeros((3, 0), int)
-    ids_of, counts = _id_lists(ids, offsets_of(sizes)).take(answer_of), counts[answer_of]
+    ids_of, counts = id_bytes(ids, offsets_of(sizes)).take(answer_of), counts[answer_of]
     for doc_ids, packed in zip(documents["doc_ids"][1:], documents["slots"][1:]):
-        counted, n_words, slots = unpack(packed.as_py())
-        word_offsets = offsets_of(n_words)
+        counted, n_words, *planes = unpack(packed.as_py())
+        slots, word_offsets = from_varint_planes(planes), offsets_of(n_words)
         ids, offsets = _take_ids(ids_of, slots)
         yield EncodedTexts(
             doc_ids.values, counted, counts[slots], word_offsets, ids, offsets[word_offsets]
         )
 
 
-def _id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Lists of ids as byte strings, which Arrow gathers faster than it does lists."""
-    return binary_array(ids.astype(np.int32).view(np.uint8), offsets * 4)
+def id_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of ids as little-endian 32-bit byte strings, which travel far faster than lists."""
+    return binary_array(ids.astype("<u4").view(np.uint8), offsets * 4)
 
 
 def _take_ids(id_lists: pa.Array, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(id_lists.take(positions))
-    return data.view(np.int32), offsets >> 2
+    return data.view("<i4"), offsets >> 2

@@ -61,6 +61,13 @@ def test_odd_rows_make_the_round_trip_through_many_blocks(spark, path, library):
     assert same_rows(found, [(doc_id, ids_of(library, text), text or "") for doc_id, text in rows])
 
 
+def test_odd_rows_make_the_round_trip_in_one_pass(spark, path, library):
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (None, "no id")]
+    found = bpe.encode_and_decode(documents(spark, rows), path).collect()
+    packed = [np.array(ids_of(library, text), "<u4").tobytes() for _, text in rows]
+    assert same_rows(found, [(n, ids, text or "") for (n, text), ids in zip(rows, packed)])
+
+
 def test_each_distinct_word_is_encoded_once(spark):
     docs = documents(spark, [(n, f" the word{n % 7} the end") for n in range(60)])
     encoded = spark.sparkContext.accumulator(0)

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
@@ -47,7 +48,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     library, expected = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL_VOCABULARY)), []
     for doc_id, text in CLEAN:
         ids = library.encode(text).ids
-        expected.append((doc_id, ids, len(ids), hashlib.sha256(text.encode()).hexdigest()))
+        packed = np.array(ids, "<u4").tobytes()
+        expected.append((doc_id, packed, len(ids), hashlib.sha256(text.encode()).hexdigest()))
     assert same_rows(tokenize(spark, docs, folder).collect(), expected)
 
 
