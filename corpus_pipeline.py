@@ -41,15 +41,14 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `ids`, `n_tokens` and the digest of the text that the ids decode to.
+    """Each row's `doc_id`, `id_bytes`, `n_tokens` and the digest of the text that they decode to.
 
-    A null or empty text has no ids.
+    The ids are little-endian unsigned 32-bit integers. A null or empty text has none.
     """
-    vocabulary = bpe.tokenizer_file(BYTE_LEVEL_VOCABULARY)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(docs, bpe.tokenizer_file(BYTE_LEVEL_VOCABULARY)).select(
         "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
+        "id_bytes",
+        F.expr("octet_length(id_bytes) div 4").alias("n_tokens"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 
