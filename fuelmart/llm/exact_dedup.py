@@ -116,7 +116,9 @@ class DuplicateLedger:
         originals = originals.join(hits, "locator").select(
             "digest", "first_id", F.col("text").alias("first_text")
         )
-        repeats = arrived.join(hits, "digest", "left_semi").join(originals, "digest", "left")
+        # Adaptive execution splits a hot digest only in a join that has its stage to itself.
+        repeats = arrived.join(hits, "digest", "left_semi").hint("rebalance")
+        repeats = repeats.join(originals, "digest", "left")
         colliding = F.when(
             F.col("first_text").isNull(), F.raise_error(F.lit("a source file has changed"))
         ).when(F.col("text") != F.col("first_text"), F.col("text"))

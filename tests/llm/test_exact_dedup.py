@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from fuelmart.llm import queries
+from fuelmart.llm import exchange, queries
 from fuelmart.llm.exact_dedup import DuplicateLedger, drop_exact_copies
 from fuelmart.registry import equivalent_sql
 from tests.llm.corpus import documents, same_rows, table_of
@@ -63,7 +63,8 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, source, tmp_path, mo
     assert same_rows(groups(ledger), GROUPS)
 
 
-def test_dropping_keeps_one_whole_row_per_text(spark):
+def test_dropping_keeps_one_whole_row_per_text_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "MAX_BROADCAST_ROWS", -1)
     long = "long " * 400_000
     rows = [*FIRST, *SECOND, (7, "twice"), (7, "twice"), (None, long), (8, long), (None, "alone")]
     docs = documents(spark, rows)
