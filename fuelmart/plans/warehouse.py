@@ -1,6 +1,7 @@
 """The set of tables that the load jobs maintain."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +53,9 @@ class Warehouse:
     ) -> "Warehouse":
         """A new warehouse in the shared folder, with copies of the tables in `contents`."""
         warehouse = cls(spark, scratch_folder(spark, "warehouse"), grain)
-        for name, rows in contents.items():
-            if rows is not None:
-                getattr(warehouse, name).replace(rows)
+        given = [name for name, rows in contents.items() if rows is not None]
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda name: getattr(warehouse, name).replace(contents[name]), given))
         return warehouse
 
     @classmethod
