@@ -1,10 +1,5 @@
 """Ready-made corpus queries: each runs one operator over a dataset folder's whole `documents`."""
 
-import zlib
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +70,9 @@ def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         bpe.tokenizer_file(WORD_LEVEL_VOCABULARY),
         END_OF_DOCUMENT_ID,
     )
-    checksum = _digest_of_ids(zlib.crc32, "long").alias("ids_crc32")
-    return shards.documents().select("doc_id", "start", _n_tokens(), checksum)
+    return shards.documents(packed=True).select(
+        "doc_id", "start", _n_tokens("ids"), F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +80,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary = bpe.tokenizer_file(BYTE_LEVEL_VOCABULARY)
     return bpe.encode_and_decode(read_table(spark, sf_dir), vocabulary).select(
         "doc_id",
-        F.expr("octet_length(id_bytes) div 4").alias("n_tokens"),
+        _n_tokens("id_bytes"),
         F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
@@ -111,15 +107,5 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def _n_tokens() -> Column:
-    return F.size("ids").cast("long").alias("n_tokens")
-
-
-def _digest_of_ids(digest: Callable[[np.ndarray], int | str], result_type: str) -> Column:
-    """A digest of `ids` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([digest(ids.values.to_numpy().astype("<u4")) for ids in lists])
-
-    return digests("ids")
+def _n_tokens(packed_ids: str) -> Column:
+    return (F.octet_length(packed_ids) / 4).cast("long").alias("n_tokens")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fuelmart.llm.arrays import list_array, narrow, offsets_of, pack, run_offsets, unpack
 from fuelmart.llm.bpe import load_tokenizer, split_words, word_encoder
 from fuelmart.llm.wavelet import BitPlane, WaveletMatrix
-from fuelmart.llm.word_table import BLOCK_BYTES, EncodedTexts, WordTable
+from fuelmart.llm.word_table import BLOCK_BYTES, EncodedTexts, WordTable, id_bytes
 from fuelmart.sources.files import exists, full_uri
 
 TOKENS_PER_BATCH = 1 << 19
@@ -103,8 +103,12 @@ class TokenShards:
         reader = self.spark.read.schema(f"{_SHARD_ROWS}, start long")
         return reader.parquet(f"{self.folder}/manifest")
 
-    def documents(self) -> DataFrame:
-        """Every document as stored: `doc_id`, its `start` position and its `ids`."""
+    def documents(self, packed: bool = False) -> DataFrame:
+        """Every document as stored: `doc_id`, its `start` position and its `ids`.
+
+        They are a list or, if `packed`, little-endian unsigned 32-bit integers in a binary value.
+        """
+        as_column, ids_type = (id_bytes, "binary") if packed else (list_array, "array<int>")
 
         def read(shard: Shard, start: int) -> Iterator[dict]:
             ids = shard.tokens.to_array()
@@ -115,10 +119,10 @@ class TokenShards:
                 yield {
                     "doc_id": shard.doc_ids[begin:end],
                     "start": start + offsets[:-1],
-                    "ids": list_array(values, offsets - offsets[0]),
+                    "ids": as_column(values, offsets - offsets[0]),
                 }
 
-        return self._map_shards(self.manifest, read, "doc_id long, start long, ids array<int>")
+        return self._map_shards(self.manifest, read, f"doc_id long, start long, ids {ids_type}")
 
     def tokens_between(self, begin: int, end: int) -> DataFrame:
         """The `token` at each `position` from `begin` up to `end`; other shards stay unread."""
