@@ -121,6 +121,6 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     return arrays
 
 
-def unpack_column(column: pa.ChunkedArray) -> list[np.ndarray]:
+def unpack_column(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     """Unpack every value of a non-empty column and join the corresponding arrays end to end."""
     return [np.concatenate(parts) for parts in zip(*(unpack(value.as_py()) for value in column))]

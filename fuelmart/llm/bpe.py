@@ -87,11 +87,10 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
     output row, also if it is repeated or has no id.
     """
 
-    def id_lists(_: int, parts: Iterator[EncodedTexts]) -> pa.Table:
-        return pa.concat_tables(
-            pa.table({"doc_id": part.doc_ids, "ids": list_array(part.ids, part.id_offsets)})
-            for part in parts
-        )
+    def id_lists(_: int, parts: Iterator[EncodedTexts]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            ids = list_array(part.ids, part.id_offsets)
+            yield pa.record_batch({"doc_id": part.doc_ids, "ids": ids})
 
     encoder = word_encoder(docs.sparkSession, load_tokenizer(tokenizer_path))
     table = WordTable.of(docs, split_words, block_bytes=block_bytes)
@@ -121,14 +120,14 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = load_tokenizer(tokenizer_path)
     pieces = _piece_table(docs.sparkSession, tokenizer)
 
-    def both_ways(part: EncodedTexts) -> pa.Table:
+    def both_ways(part: EncodedTexts) -> pa.RecordBatch:
         packed = id_bytes(part.ids, part.id_offsets).cast(pa.binary())
         texts = _join_pieces(pa.array(part.ids), part.id_offsets, pieces.value)
-        return pa.table({"doc_id": part.doc_ids, "id_bytes": packed, "text": texts})
+        return pa.record_batch({"doc_id": part.doc_ids, "id_bytes": packed, "text": texts})
 
     return WordTable.of(docs, split_words).map_encoded(
         word_encoder(docs.sparkSession, tokenizer),
-        lambda _, parts: pa.concat_tables(map(both_ways, parts)),
+        lambda _, parts: map(both_ways, parts),
         "doc_id long, id_bytes binary, text string",
     )
 

@@ -93,7 +93,7 @@ def score_texts(
     table = WordTable.of(docs, _lower_case_words, trains, block_bytes=BLOCK_BYTES)
     encoded = table.map_encoded(
         word_encoder(docs.sparkSession, tokenizer, prefix=" "),
-        lambda _, parts: pa.concat_tables(_slice_row(part, end_id) for part in parts),
+        lambda _, parts: (_slice_row(part, end_id) for part in parts),
         _SLICE_ROWS,
     )
     encoded = stored(encoded, "subword-ids")
@@ -130,7 +130,7 @@ def _lower_case_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array,
     return binary_array(lower_ascii(data).compress(in_word), bounds), words.offsets
 
 
-def _slice_row(part: EncodedTexts, end_id: int) -> pa.Table:
+def _slice_row(part: EncodedTexts, end_id: int) -> pa.RecordBatch:
     ids, n_ids = part.ended_with(end_id)
     documents = _Documents(
         trains=part.counted,
@@ -140,7 +140,7 @@ def _slice_row(part: EncodedTexts, end_id: int) -> pa.Table:
         n_ids=n_ids,
         ids=narrow(ids),
     )
-    return pa.table(
+    return pa.record_batch(
         {
             "doc_ids": pa.ListArray.from_arrays([0, len(part.doc_ids)], part.doc_ids),
             "n_training_docs": [part.counted.sum()],

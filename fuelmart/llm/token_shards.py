@@ -82,14 +82,14 @@ class TokenShards:
         system, root = fs.FileSystem.from_uri(full_uri(spark, folder))
         system.create_dir(root)
 
-        def write_shard(number: int, parts: Iterator[EncodedTexts]) -> pa.Table:
+        def write_shard(number: int, parts: Iterator[EncodedTexts]) -> Iterator[pa.RecordBatch]:
             shard, name = _shard_of(parts, end_id), f"shard-{number:014x}.wmx"
             unfinished = f"{root}/.{uuid.uuid4().hex}"
             with system.open_output_stream(unfinished) as output:
                 output.write(shard.to_bytes())
             system.move(unfinished, f"{root}/{name}")
             sizes = {"n_docs": [len(shard.doc_ids)], "n_tokens": [len(shard.tokens)]}
-            return pa.table({"shard": [number], "file": [name], **sizes})
+            yield pa.record_batch({"shard": [number], "file": [name], **sizes})
 
         table = WordTable.of(docs, split_words, in_id_order=True, block_bytes=shard_text_bytes)
         shards = table.map_encoded(encoder, write_shard, _SHARD_ROWS)

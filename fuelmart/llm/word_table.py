@@ -9,12 +9,13 @@ is, and no key is hot.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fuelmart.llm.arrays import (
@@ -115,26 +116,42 @@ class WordTable:
     def map_encoded(
         self,
         encode: Encoder,
-        consume: Callable[[int, Iterator[EncodedTexts]], pa.Table],
+        consume: Callable[[int, Iterator[EncodedTexts]], Iterator[pa.RecordBatch]],
         schema: str,
     ) -> DataFrame:
-        """Encode each distinct word, join the ids to the blocks and `consume` block by block."""
+        """Encode each distinct word, join the ids to the blocks and `consume` block by block.
 
-        def consume_block(documents: pa.Table, answers: pa.Table) -> pa.Table:
-            return consume(documents["block"][0].as_py(), _by_position(documents, answers))
+        Both sides of the join are grouped as one table, because a cogroup cannot stream its result.
+        """
+
+        def join_block(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            rows = [row for batch in batches for row in batch.to_pylist()]
+            yield from consume(key[0].as_py(), _by_position(rows))
 
         answers = self._buckets().applyInArrow(
             lambda bucket: _answer(bucket, encode), "block long, bucket long, answers binary"
         )
         documents = self.rows.where("part is not null").select("block", "part", "doc_ids", "slots")
-        joined = documents.groupBy("block").cogroup(answers.groupBy("block"))
-        return joined.applyInArrow(consume_block, schema)
+        both = documents.unionByName(answers, allowMissingColumns=True)
+        return both.groupBy("block").applyInArrow(join_block, schema)
 
-    def _buckets(self):
+    def _buckets(self) -> GroupedData:
         words = self.rows.where("bucket is not null").select("block", "bucket", "words")
         return words.groupBy("bucket")
 
 
+class _Slice(NamedTuple):
+    """A few documents as positions among their own distinct words."""
+
+    doc_ids: list[int | None]
+    counted: np.ndarray
+    n_words: np.ndarray
+    words: pa.Array
+    positions: np.ndarray
+
+
 def _blocks(
     batches: Iterator[pa.RecordBatch], split: Splitter, n_buckets: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -142,7 +159,10 @@ def _blocks(
     for piece in slices(batches, min(SLICE_BYTES, block_bytes)):
         data, offsets = text_bytes(piece["text"])
         counted = piece["counted"].to_numpy(zero_copy_only=False)
-        pieces.append((piece["doc_id"].to_pylist(), counted, *split(data, offsets)))
+        words, word_offsets = split(data, offsets)
+        distinct, (positions,) = _dictionary([words])
+        doc_ids, n_words = piece["doc_id"].to_pylist(), np.diff(word_offsets)
+        pieces.append(_Slice(doc_ids, counted, n_words, distinct, narrow(positions)))
         size += len(data) + _BYTES_PER_DOCUMENT * len(piece)
         if size >= block_bytes:
             yield _block_rows(block, pieces, n_buckets)
@@ -151,25 +171,27 @@ def _blocks(
         yield _block_rows(block, pieces, n_buckets)
 
 
-def _block_rows(block: int, pieces: list[tuple], n_buckets: int) -> pa.RecordBatch:
+def _block_rows(block: int, pieces: list[_Slice], n_buckets: int) -> pa.RecordBatch:
     """One row per slice of documents, one per bucket of words, and one that links the two.
 
     Frequent words get the low slots, which makes the slots compress well.
     """
-    vocabulary, indices = _dictionary([words for _, _, words, _ in pieces])
+    vocabulary, indices = _dictionary([piece.words for piece in pieces])
     frequency, counts = np.zeros((2, len(vocabulary)), np.int64)
-    for (_, counted, _, offsets), index in zip(pieces, indices):
-        np.add.at(frequency, index, 1)
-        np.add.at(counts, index[np.repeat(counted, np.diff(offsets))], 1)
+    for piece, index in zip(pieces, indices):
+        counted = piece.positions[np.repeat(piece.counted, piece.n_words)]
+        frequency[index] += np.bincount(piece.positions)
+        counts[index] += np.bincount(counted, minlength=len(index))
     by_frequency = np.argsort(-frequency, kind="stable")
     slot_of = narrow(np.argsort(by_frequency))
     vocabulary, counts = vocabulary.take(by_frequency), counts[by_frequency]
     buckets = _bucket_of(vocabulary, n_buckets)
 
     rows = [{"part": _VOCABULARY_PART, "slots": pack(buckets)}]
-    for part, ((doc_ids, counted, _, offsets), index) in enumerate(zip(pieces, indices)):
-        slots = pack(counted, narrow(np.diff(offsets)), *varint_planes(slot_of[index]))
-        rows.append({"part": part, "doc_ids": doc_ids, "slots": slots})
+    for part, (piece, index) in enumerate(zip(pieces, indices)):
+        planes = varint_planes(slot_of[index][piece.positions])
+        slots = pack(piece.counted, narrow(piece.n_words), *planes)
+        rows.append({"part": part, "doc_ids": piece.doc_ids, "slots": slots})
     for bucket, slots in positions_by_key(buckets):
         data, offsets = text_bytes(vocabulary.take(slots))
         words = pack(data, narrow(np.diff(offsets)), narrow(counts[slots]))
@@ -211,20 +233,23 @@ def _answer(bucket: pa.Table, encode: Encoder) -> pa.Table:
     return bucket.select(["block", "bucket"]).append_column("answers", pa.array(answers))
 
 
-def _by_position(documents: pa.Table, answers: pa.Table) -> Iterator[EncodedTexts]:
+def _by_position(rows: list[dict]) -> Iterator[EncodedTexts]:
     """Put the answers of all buckets at the positions where a block has their words."""
-    documents = documents.sort_by("part")
-    (buckets,) = unpack(documents["slots"][0].as_py())
-    answer_of = np.argsort(np.argsort(buckets, kind="stable"))
-    in_bucket_order = answers.sort_by("bucket")["answers"]
-    ids, sizes, counts = unpack_column(in_bucket_order) if len(answers) else np.zeros((3, 0), int)
+    answers, (vocabulary, *parts) = (
+        sorted((row for row in rows if row[name] is not None), key=itemgetter(name))
+        for name in ("bucket", "part")
+    )
+    answer_of = np.argsort(np.argsort(unpack(vocabulary["slots"])[0], kind="stable"))
+    packed = pa.array([row["answers"] for row in answers], pa.binary())
+    ids, sizes, counts = unpack_column(packed) if answers else np.zeros((3, 0), int)
     ids_of, counts = id_bytes(ids, offsets_of(sizes)).take(answer_of), counts[answer_of]
-    for doc_ids, packed in zip(documents["doc_ids"][1:], documents["slots"][1:]):
-        counted, n_words, *planes = unpack(packed.as_py())
+    for part in parts:
+        counted, n_words, *planes = unpack(part["slots"])
         slots, word_offsets = from_varint_planes(planes), offsets_of(n_words)
         ids, offsets = _take_ids(ids_of, slots)
+        doc_ids = pa.array(part["doc_ids"], pa.int64())
         yield EncodedTexts(
-            doc_ids.values, counted, counts[slots], word_offsets, ids, offsets[word_offsets]
+            doc_ids, counted, counts[slots], word_offsets, ids, offsets[word_offsets]
         )
 
 

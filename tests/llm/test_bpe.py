@@ -77,7 +77,7 @@ def test_each_distinct_word_is_encoded_once(spark):
         return np.zeros(len(words), np.int32), np.arange(len(words) + 1)
 
     table = WordTable.of(docs, bpe.split_words, block_bytes=100)
-    blocks = table.map_encoded(encode, lambda block, _: pa.table({"block": [block]}), "block long")
+    blocks = table.map_encoded(encode, lambda block, _: [pa.record_batch({"n": [block]})], "n long")
     assert len(blocks.collect()) > 10 and encoded.value == 9
 
 
