@@ -11,9 +11,9 @@ from fuelmart.functions.sets import id_bit, id_word
 from fuelmart.operators.merge import dedupe_latest
 from fuelmart.operators.validation import breaks_column
 from fuelmart.plans.batches import gate_rules, is_station_fuel
+from fuelmart.plans.freshness import MADE_FROM, changed_partitions, partition_digests
 from fuelmart.schemas import ISSUE, KEY, PRICE, PRODUCT, REGION, ROW_ID, SERIES, STATE, UNIT, WEEK
-from fuelmart.session import scratch_folder
-from fuelmart.sources.tables import Layout, Table, parquet_roundtrip
+from fuelmart.sources.tables import Layout, Table
 from fuelmart.streaming.runner import run_available
 
 # A row is old if its week started more than this many days before its issue came out.
@@ -55,11 +55,11 @@ def monitor_gate(feed: DataFrame, config: LoadConfig, folder: str) -> Table:
     counts = Table(spark, f"{folder}/counts", totals(seen).schema, per_issue)
 
     def update(changed: DataFrame, tag: str) -> None:
-        changed = parquet_roundtrip(changed, scratch_folder(spark, "changed-words"))
         words.append(changed, tag)
-        versions = words.read(per_issue.partitions_of(changed)).groupBy(ISSUE, "word")
+        digests = partition_digests(words)
+        versions = words.read(changed_partitions(digests, counts)).groupBy(ISSUE, "word")
         latest = versions.agg(*[F.bit_or(name).alias(name) for name in counted])
-        counts.replace_partitions(totals(latest))
+        counts.replace_partitions(totals(latest), note={MADE_FROM: digests}, grouped=True)
 
     run_available(seen, f"{folder}/progress", update, "update")
     return counts
