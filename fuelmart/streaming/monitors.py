@@ -54,8 +54,9 @@ def monitor_gate(feed: DataFrame, config: LoadConfig, folder: str) -> Table:
     words = Table(spark, f"{folder}/words", seen.schema, per_issue)
     counts = Table(spark, f"{folder}/counts", totals(seen).schema, per_issue)
 
-    def update(changed: DataFrame, tag: str) -> None:
-        words.append(changed, tag)
+    def update(changed: DataFrame, _: str) -> None:
+        # A batch delivered again must be read again for its state to commit; its bits add nothing.
+        words.append(changed)
         digests = partition_digests(words)
         versions = words.read(changed_partitions(digests, counts)).groupBy(ISSUE, "word")
         latest = versions.agg(*[F.bit_or(name).alias(name) for name in counted])
