@@ -19,10 +19,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Random-mate contraction shrinks the graph by a constant factor per pass: every node tosses a
     coin, and those with tails merge into a neighbour with heads. It needs only partial aggregates
     and many-to-one joins, so a hub is no hot key. One task finishes what is left once that is at
-    most `edges_per_task` edges.
+    most `edges_per_task` edges. `edges` is read several times, so it should be stored.
     """
-    edges = stored(edges.select("a", "b").where("a != b"), "edges")
-    merges = []
+    edges, merges = edges.select("a", "b"), []
     for toss in count():
         if edges.count() <= edges_per_task:
             break

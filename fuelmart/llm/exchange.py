@@ -47,12 +47,20 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def stored_narrow(frame: DataFrame, purpose: str) -> DataFrame:
+    """Store rows of a few numbers in one file per core.
+
+    Shuffle partitions are sized for the texts, and would cut such a table into tiny files.
+    """
+    return stored(frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism), purpose)
+
+
 def lookup_side(frame: DataFrame, purpose: str) -> DataFrame:
     """Store a table of narrow rows for a join, and broadcast it only if its row count allows.
 
     A larger one is shuffled afresh, which lets adaptive execution split the join's hot keys.
     """
-    frame = stored(frame, purpose)
+    frame = stored_narrow(frame, purpose)
     return F.broadcast(frame) if frame.count() <= MAX_BROADCAST_ROWS else frame
 
 
@@ -98,7 +106,9 @@ def sum_over_tasks(
             if (stripe := cells[begin : begin + CELLS_PER_STRIPE]).any():
                 yield pa.record_batch({"begin": [begin], "cells": [pack(stripe)]})
 
-    def add(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(
+        key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         arrays = (unpack(cells.as_py())[0] for part in parts for cells in part["cells"])
         stripe = sum(array.astype(np.float64) for array in arrays)
         yield pa.record_batch({"begin": [key[0].as_py()], "cells": [pack(stripe)]})

@@ -10,6 +10,8 @@ family of near copies with a linear number of pairs. Every pair that passes the
 still unconnected after that is verified, so no link is lost.
 """
 
+import logging
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
@@ -18,10 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelmart.llm.components import connected_components, relabel
-from fuelmart.llm.exchange import lookup_side, stored
+from fuelmart.llm.exchange import lookup_side, stored, stored_narrow
 from fuelmart.llm.shingle_sets import ordered_shingle_sets
 
-# Further pivots are tried while they find links and more pairs than this remain per posting.
+log = logging.getLogger(__name__)
+
+# Further pivots are tried while they halve the open pairs and more than this remain per posting.
 OPEN_PAIRS_PER_POSTING = 32
 
 
@@ -42,7 +46,7 @@ def near_duplicate_components(
     join = _GroupedJoin.of(sets.where("n_prefix > 0"), exact)
     by_set = relabel(join.members, "node", join.components(), "component")
     by_set = lookup_side(by_set.select("set_key", "component"), "set-components")
-    linked = sets.where("n_prefix > 0").join(by_set, "set_key").select("doc_id", "size", "component")
+    linked = join.sets.join(by_set, "set_key").select("doc_id", "size", "component")
     alone = sets.where("n_prefix = 0").select("doc_id", "size", "doc_id")
     return linked.union(alone).toDF("doc_id", "n_shingles", "component_id")
 
@@ -75,6 +79,7 @@ class _GroupedJoin:
         groups = lookup_side(groups, "prefix-groups")
         grouped = sets.join(groups, "group_key")
         members = grouped.groupBy("group", "set_key").agg(F.min("doc_id").alias("node"))
+        members = stored_narrow(members, "members")
 
         prefix = F.posexplode(F.slice("shared", 1, F.col("n_prefix"))).alias("position", "token")
         leaders = grouped.where("doc_id = group")
@@ -84,25 +89,25 @@ class _GroupedJoin:
         scaled = overlap * (threshold.numerator + threshold.denominator)
         reach = F.floor(scaled / threshold.numerator) - F.col("size")
         postings = tokens.select("token", "group", "size", reach.alias("reach"))
-        return cls(sets, stored(members, "members"), stored(postings, "postings"), threshold)
+        return cls(sets, members, stored(postings, "postings"), threshold)
 
     def components(self) -> DataFrame:
         """Each linked `node` with its `component`."""
         to_leaders = self.members.select("group", "node").where("group != node")
-        nodes = self.postings.withColumns({"node": F.col("group"), "component": F.col("group")})
-        least_changed = F.col("reach") / F.col("size")
-        links = self._verify(to_leaders.union(_pivot_pairs(nodes, least_changed)))
-        found = True
+        links = self._verify(to_leaders.union(_pairs_with_least_changed(self.postings)))
+        n_pairs_before = math.inf
         for attempt in count():
             labels = lookup_side(connected_components(links), "components")
             members = relabel(self.members, "node", labels, "component")
             postings, n_postings, n_pairs = self._open_postings(members)
             if not n_pairs:
                 return labels
-            if not found or n_pairs <= OPEN_PAIRS_PER_POSTING * n_postings:
+            postings = stored_narrow(postings, "open-postings")
+            log.info("%d postings still make up to %d pairs", n_postings, n_pairs)
+            if not OPEN_PAIRS_PER_POSTING * n_postings < n_pairs < n_pairs_before / 2:
                 break
-            more = self._verify(_pivot_pairs(postings, F.xxhash64("node", F.lit(attempt))))
-            links, found = links.union(more), not more.isEmpty()
+            links = links.union(self._verify(_pairs_with_random_pivots(postings, attempt)))
+            n_pairs_before = n_pairs
         rest = self._verify(_expand(_unconnected_groups(postings), members))
         return connected_components(links.union(rest))
 
@@ -122,8 +127,8 @@ class _GroupedJoin:
             F.sum("n_smaller").alias("n_smaller"),
             F.max(F.struct("n", "n_smaller", "component")).alias("top"),
         )
-        pairs = F.expr("double(n_smaller) * (n - top.n) + double(n_smaller - top.n_smaller) * top.n")
-        tokens = per_token.select("token", "n", "top.component", pairs).toDF("token", "n", "top", "pairs")
+        pairs = "double(n_smaller) * n - double(top.n_smaller) * top.n as pairs"
+        tokens = per_token.selectExpr("token", "n", pairs, "top.component as top")
         tokens = lookup_side(tokens.where("pairs > 0"), "open-tokens")
         n_postings, n_pairs = tokens.agg(F.sum("n"), F.sum("pairs")).first()
         major = (F.col("component") == F.col("top")).alias("major")
@@ -138,7 +143,7 @@ class _GroupedJoin:
         overlap = F.size(F.array_intersect("shared_a", "shared_b")).cast("long")
         numerator, denominator = self.threshold.as_integer_ratio()
         enough = overlap * (numerator + denominator) >= F.expr("size_a + size_b") * numerator
-        return stored(both.where(enough).select("a", "b"), "links")
+        return stored_narrow(both.where(enough).select("a", "b"), "links")
 
 
 def _can_be_smaller() -> Column:
@@ -154,16 +159,28 @@ def _may_link(one: str, other: str) -> Column:
     )
 
 
-def _pivot_pairs(postings: DataFrame, merit: Column) -> DataFrame:
-    """Pair each node with at most one other: the posting of most `merit` among its tokens."""
+def _with_pivots(postings: DataFrame, merit: Column) -> DataFrame:
+    """Each posting as `own`, beside its token's `pivot` of most `merit`, if the two may link."""
     posting = F.struct(merit.alias("merit"), "node", "component", "size", "reach")
     pivots = postings.groupBy("token").agg(
         F.max(F.when(_can_be_smaller(), posting)).alias("pivot"), F.count("*").alias("n")
     )
     pivots = lookup_side(pivots.where("n > 1 and pivot is not null"), "pivots")
-    offered = postings.select("token", posting.alias("own")).join(pivots, "token")
-    best = offered.where(_may_link("own", "pivot")).groupBy("own.node").agg(F.max("pivot").alias("pivot"))
-    return best.select("pivot.node", "node")
+    offered = postings.withColumn("own", posting).join(pivots, "token")
+    return offered.where(_may_link("own", "pivot"))
+
+
+def _pairs_with_least_changed(postings: DataFrame) -> DataFrame:
+    """Pair each group with the likeliest original: the one that has the fewest rare shingles."""
+    leaders = postings.withColumns({"node": F.col("group"), "component": F.col("group")})
+    offered = _with_pivots(leaders, F.col("reach") / F.col("size"))
+    return offered.groupBy("node").agg(F.max("pivot").alias("pivot")).select("pivot.node", "node")
+
+
+def _pairs_with_random_pivots(postings: DataFrame, attempt: int) -> DataFrame:
+    """Pair each posting outside its token's largest component with one other of that token."""
+    offered = _with_pivots(postings, F.xxhash64("node", "token", F.lit(attempt)))
+    return offered.where(~F.col("major")).select("pivot.node", "node")
 
 
 def _unconnected_groups(postings: DataFrame) -> DataFrame:
