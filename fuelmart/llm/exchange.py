@@ -17,6 +17,8 @@ MAX_HOT_KEYS = 100_000
 CELLS_PER_STRIPE = 1 << 14
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Tasks work on a megabyte at a time, so larger batches only take memory on both sides of Arrow.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 @contextmanager
@@ -42,7 +44,7 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, purpose)
-    with session_settings(spark, _FREE_SHUFFLES):
+    with session_settings(spark, _FREE_SHUFFLES | _SMALL_BATCHES):
         frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -82,7 +84,8 @@ def hot_keys(sampled: DataFrame, min_count: float) -> list[int]:
     Callers spread these keys over many tasks. The list affects balance only, never a result.
     """
     counts = sampled.groupBy("key").count().where(F.col("count") > min_count)
-    return [row.key for row in counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)]
+    with session_settings(sampled.sparkSession, _SMALL_BATCHES):
+        return [row.key for row in counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)]
 
 
 def probe_share(max_group: int) -> float:

@@ -43,7 +43,7 @@ from fuelmart.llm.texts import (
 )
 
 BUCKET_TEXT_BYTES = 8 << 20
-SLICES_PER_SEND = 8
+SLICES_PER_SEND = 5
 
 # A shared shingle becomes a token: its frequency level in the top bits, then most of its hash.
 _LEVEL_SHIFT = 57

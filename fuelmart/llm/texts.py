@@ -34,8 +34,12 @@ def id_and_text(docs: DataFrame, *others: Column | str) -> DataFrame:
 def slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, max_rows: int = 10_000
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most `max_bytes` of text, or a single longer text."""
+    """Cut batches so that each holds at most `max_bytes` of text, or a single longer text.
+
+    Workers outlive their tasks, so memory that Arrow kept from earlier work is given back first.
+    """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
         begin = 0
         while begin < len(batch):
