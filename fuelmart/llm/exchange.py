@@ -119,6 +119,7 @@ def sum_over_tasks(
     schema = "begin long, cells binary"
     sums = frame.mapInArrow(stripes, schema).groupBy("begin").applyInArrow(add, schema)
     total = np.zeros(math.prod(shape))
-    for begin, cells in sums.collect():
-        total[begin : begin + CELLS_PER_STRIPE] = unpack(cells)[0]
+    with session_settings(frame.sparkSession, _SMALL_BATCHES):
+        for begin, cells in sums.collect():
+            total[begin : begin + CELLS_PER_STRIPE] = unpack(cells)[0]
     return total.reshape(shape)

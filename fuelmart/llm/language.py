@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelmart.llm.arrays import owners, run_starts
-from fuelmart.llm.exchange import stored, sum_over_tasks, uniform
+from fuelmart.llm.exchange import lookup_side, stored, sum_over_tasks, uniform
 from fuelmart.llm.texts import eight_bytes, id_and_text, slices, text_bytes
 
 UNDETERMINED = "und"
@@ -184,5 +184,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, with all their columns, that the model assigns a language with `min_score`."""
-    return docs.where(model.predict(F.col("text"))["score"] >= max(min_score, 1e-9))
+    """The rows, with all their columns, that the model assigns a language with `min_score`.
+
+    Only the texts pass through Python. The rejected rows are stored by key and joined away.
+    """
+    key = F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    doubtful = docs.where(model.predict(F.col("text"))["score"] < max(min_score, 1e-9))
+    rejected = lookup_side(doubtful.select(key.alias("key")).distinct(), "unidentified")
+    return docs.join(rejected, key == rejected["key"], "left_anti")
