@@ -7,16 +7,21 @@ one matrix, and the value projection is part of the layer that follows.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from fuelmart.llm.arrays import narrow, offsets_of, ranges
+from fuelmart.llm.arrays import narrow, offsets_of, ranges, run_offsets
 
 _MAX_LOGITS_AT_ONCE = 1 << 21
 _MAX_ATTENTION_LOGIT = 30.0
+# Sums of exponentials outside this range may have overflowed or lost precision.
+_SAFE_TOTALS = (1e-30, 1e30)
+# So many windows' activations fit the processor's cache.
+_WINDOWS_PER_TILE = 128
+_ROWS_PER_TILE = 2_048
 
 
 @dataclass(frozen=True)
@@ -82,7 +87,8 @@ class AttentionModel:
         self.shape, self.class_bounds, self.state = shape, class_bounds, state
         self.class_of = narrow(np.repeat(np.arange(len(class_bounds) - 1), np.diff(class_bounds)))
         places = np.arange(shape.overlap + shape.stride)
-        self.distances = places[shape.overlap :, None] - places
+        distances = places[shape.overlap :, None] - places
+        self.distances, self.causal_mask = distances.clip(0), (distances >= 0).astype(state.dtype)
 
     @classmethod
     def untrained(cls, shape: Architecture, counts: np.ndarray, seed: int = 0) -> "AttentionModel":
@@ -116,7 +122,7 @@ class AttentionModel:
         parts = np.split(self.state[row], np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
         return Parameters(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
-    def log_probabilities(self, windows: Windows, batch_size: int = 512) -> np.ndarray:
+    def log_probabilities(self, windows: Windows, batch_size: int = 2048) -> np.ndarray:
         """The natural log probability of each real target, in order."""
         weights = self.view(0)
         return np.concatenate([self.run(weights, part)[0] for part in windows.batches(batch_size)])
@@ -127,16 +133,37 @@ class AttentionModel:
         order = np.random.default_rng(seed).permutation(len(windows.inputs))
         for part in windows.batches(batch_size, order):
             for name, rows, gradient in self.run(weights, part, learn=True)[1]:
-                getattr(squares, name)[rows] += gradient**2
-                scale = np.sqrt(getattr(squares, name)[rows] + 1)
-                getattr(weights, name)[rows] -= rate * gradient / scale
+                summed = getattr(squares, name)[rows] + gradient**2
+                getattr(squares, name)[rows] = summed
+                getattr(weights, name)[rows] -= rate * gradient / np.sqrt(summed + 1)
 
     def run(
         self, weights: Parameters, windows: Windows, learn: bool = False
     ) -> tuple[np.ndarray, list[Gradient]]:
         """The log probabilities of a batch and, to `learn`, the gradient of their negative sum."""
+        hidden = np.empty((windows.targets.size, self.shape.width), self.state.dtype)
+        backward_steps = []
+        for begin in range(0, len(windows.inputs), _WINDOWS_PER_TILE):
+            tile = windows.inputs[begin : begin + _WINDOWS_PER_TILE]
+            rows = slice(begin * self.shape.stride, (begin + len(tile)) * self.shape.stride)
+            backward = self._attend(weights, tile, hidden[rows])
+            if learn:
+                backward_steps.append((backward, rows))
+        scores, d_hidden, gradients = self._predict(weights, hidden, windows, learn)
+        if learn:
+            d_inputs, *shared = zip(*(step(d_hidden[rows]) for step, rows in backward_steps))
+            names = ("query_key", "distance_bias", "own_weights", "context_weights")
+            gradients += [(name, slice(None), sum(parts)) for name, parts in zip(names, shared)]
+            d_inputs = np.concatenate(d_inputs).reshape(-1, self.shape.width)
+            gradients.append(("embeddings", *_sums_by_token(windows.inputs.ravel(), d_inputs)))
+        return scores, gradients
+
+    def _attend(
+        self, weights: Parameters, tokens: np.ndarray, hidden: np.ndarray
+    ) -> Callable[[np.ndarray], tuple[np.ndarray, ...]]:
+        """Fill in the `hidden` states of some windows, and return their backward pass."""
         width, overlap = self.shape.width, self.shape.overlap
-        inputs = weights.embeddings.take(windows.inputs, axis=0)
+        inputs = weights.embeddings.take(tokens, axis=0)
         own = inputs[:, overlap:].reshape(-1, width)
         queries = (own @ weights.query_key).reshape(len(inputs), -1, width)
         keys = np.ascontiguousarray(inputs.mT)
@@ -144,71 +171,67 @@ class AttentionModel:
         attention += weights.distance_bias[self.distances]
         attention.clip(-_MAX_ATTENTION_LOGIT, _MAX_ATTENTION_LOGIT, out=attention)
         np.exp(attention, out=attention)
-        attention *= (self.distances >= 0).astype(attention.dtype)
+        attention *= self.causal_mask
         attention /= _row_sums(attention)
         context = (attention @ inputs).reshape(-1, width)
-        hidden = np.tanh(own @ weights.own_weights + context @ weights.context_weights)
-        scores, d_hidden, gradients = self._predict(weights, hidden, windows, learn)
-        if not learn:
-            return scores, []
-
-        d_hidden *= 1 - hidden**2
-        d_context = (d_hidden @ weights.context_weights.T).reshape(queries.shape)
-        d_logits = d_context @ keys
-        d_logits -= _row_sums(d_logits * attention)
-        d_logits *= attention
-        d_queries = (d_logits @ inputs).reshape(-1, width)
-        d_inputs = attention.mT @ d_context
-        d_inputs += d_logits.mT @ queries
-        d_own = d_hidden @ weights.own_weights.T + d_queries @ weights.query_key.T
-        d_inputs[:, overlap:] += d_own.reshape(queries.shape)
-        d_bias = np.bincount(self.distances.clip(0).ravel(), d_logits.sum(axis=0).ravel())
-        return scores, [
-            *gradients,
-            ("embeddings", *_sums_by_token(windows.inputs.ravel(), d_inputs.reshape(-1, width))),
-            ("query_key", slice(None), own.T @ d_queries),
-            ("distance_bias", slice(None), d_bias),
-            ("own_weights", slice(None), own.T @ d_hidden),
-            ("context_weights", slice(None), context.T @ d_hidden),
-        ]
+        np.matmul(own, weights.own_weights, out=hidden)
+        hidden += context @ weights.context_weights
+        np.tanh(hidden, out=hidden)
+
+        def backward(d_hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+            d_hidden *= 1 - hidden**2
+            d_context = (d_hidden @ weights.context_weights.T.copy()).reshape(queries.shape)
+            d_logits = d_context @ keys
+            d_logits -= _row_sums(d_logits * attention)
+            d_logits *= attention
+            d_queries = (d_logits @ inputs).reshape(-1, width)
+            d_inputs = attention.mT @ d_context
+            d_inputs += d_logits.mT @ queries
+            d_own = d_hidden @ weights.own_weights.T.copy()
+            d_own += d_queries @ weights.query_key.T.copy()
+            d_inputs[:, overlap:] += d_own.reshape(queries.shape)
+            d_bias = np.bincount(self.distances.ravel(), d_logits.sum(axis=0).ravel())
+            return d_inputs, own.T @ d_queries, d_bias, own.T @ d_hidden, context.T @ d_hidden
+
+        return backward
 
     def _predict(
         self, weights: Parameters, hidden: np.ndarray, windows: Windows, learn: bool
-    ) -> tuple[np.ndarray, np.ndarray, list[Gradient]]:
+    ) -> tuple[np.ndarray, np.ndarray | None, list[Gradient]]:
         """The two-level softmax, on rows sorted by class so that each class is one product."""
-        real = np.flatnonzero(windows.real)
-        order = np.argsort(self.class_of[windows.targets.ravel()[real]], kind="stable")
-        targets = windows.targets.ravel()[real[order]]
-        classes = self.class_of[targets]
-        states = np.ones((len(real), self.shape.width + 1), hidden.dtype)
-        states[:, :-1] = hidden.take(real[order], axis=0)
-
-        scores, errors = _softmax(weights.class_output, states, classes, learn)
-        d_hidden, gradients = np.zeros_like(hidden), []
-        if learn:
-            d_states = errors.T @ weights.class_output
-            gradients.append(("class_output", slice(None), errors @ states))
-        for members, rows in self._class_slices(classes):
-            output = weights.token_output[members]
-            within, errors = _softmax(output, states[rows], targets[rows] - members.start, learn)
-            scores[rows] += within
+        targets, real = windows.targets.ravel(), windows.real.ravel()
+        n_classes, n_real = len(self.class_bounds) - 1, np.count_nonzero(real)
+        classes = narrow(np.where(real, self.class_of[targets], np.int32(n_classes)))
+        order = np.argsort(classes, kind="stable")
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        targets, classes = targets[order[:n_real]], classes[order[:n_real]]
+        states = np.ones((self.shape.width + 1, n_real), hidden.dtype)
+        for begin in range(0, n_real, _ROWS_PER_TILE):
+            rows = order[begin : min(begin + _ROWS_PER_TILE, n_real)]
+            states[:-1, begin : begin + _ROWS_PER_TILE] = hidden.take(rows, axis=0).T
+
+        scores, gradients = np.zeros(len(order), hidden.dtype), []
+        d_states = np.zeros_like(hidden) if learn else None
+        class_ends = self.class_bounds[: int(classes[-1]) + 2].tolist()
+        for name, answers, members, rows in (
+            ("class_output", classes, [0, n_classes], [0, n_real]),
+            ("token_output", targets, class_ends, offsets_of(np.bincount(classes)).tolist()),
+        ):
+            output = getattr(weights, name)[: members[-1]]
+            gradient = _softmax(output, states, answers, _blocks(members, rows), scores, d_states)
             if learn:
-                d_states[rows] += errors.T @ output
-                earlier = gradients.pop()[2] if gradients[-1][1] == members else 0
-                gradients.append(("token_output", members, earlier + errors @ states[rows]))
-        if learn:
-            d_hidden[real[order]] = d_states[:, :-1]
-        scores[order] = scores.copy()
-        return scores, d_hidden, gradients
+                gradients.append((name, slice(len(output)), gradient))
+        return scores[places[real]], d_states.take(places, axis=0) if learn else None, gradients
+
 
-    def _class_slices(self, classes: np.ndarray) -> Iterator[tuple[slice, slice]]:
-        """The tokens of each class that occurs, with a bounded slice of its rows at a time."""
-        bounds = self.class_bounds.tolist()
-        offsets = offsets_of(np.bincount(classes)).tolist()
-        for low, high, begin, end in zip(bounds, bounds[1:], offsets, offsets[1:]):
-            step = max(1, _MAX_LOGITS_AT_ONCE // (high - low))
-            for first in range(begin, end, step):
-                yield slice(low, high), slice(first, min(first + step, end))
+def _blocks(members: list[int], rows: list[int]) -> np.ndarray:
+    """The first and last output and the first and last row of products of bounded size."""
+    blocks = []
+    for low, high, begin, end in zip(members, members[1:], rows, rows[1:]):
+        step = min(_ROWS_PER_TILE, max(1, _MAX_LOGITS_AT_ONCE // (high - low)))
+        blocks += [(low, high, first, min(first + step, end)) for first in range(begin, end, step)]
+    return np.array(blocks)
 
 
 def _parameter_shapes(shape: Architecture, class_bounds: np.ndarray) -> Parameters:
@@ -231,24 +254,44 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _softmax(
-    output: np.ndarray, states: np.ndarray, targets: np.ndarray, learn: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """Each state's log probability of its target, and the loss's gradient in the logits."""
-    logits = output @ states.T
-    logits -= logits.max(axis=0)
-    at_targets = (targets, np.arange(len(targets)))
-    chosen = logits[at_targets]
-    odds = np.exp(logits, out=logits)
-    totals = odds.sum(axis=0)
-    if learn:
-        odds /= totals
-        odds[at_targets] -= 1
-    return chosen - np.log(totals), odds if learn else None
+    output: np.ndarray,
+    states: np.ndarray,
+    targets: np.ndarray,
+    blocks: np.ndarray,
+    scores: np.ndarray,
+    d_states: np.ndarray | None,
+) -> np.ndarray:
+    """Add to `scores` each column of `states`' log probability of its target within its block.
+
+    If `d_states` is given, add the loss's gradient to it, and return the gradient in `output`.
+    Logits are shifted by their maximum only in a block where that proves necessary.
+    """
+    n_rows = blocks[:, 3] - blocks[:, 2]
+    cells = (targets - np.repeat(blocks[:, 0], n_rows)) * np.repeat(n_rows, n_rows)
+    cells += ranges(0, n_rows)
+    gradient, ones = np.zeros_like(output), np.ones(len(output), output.dtype)
+    for low, high, begin, end in blocks.tolist():
+        matrix, columns, at_targets = output[low:high], states[:, begin:end], cells[begin:end]
+        for shifted in (False, True):
+            odds = matrix @ columns
+            if shifted:
+                odds -= odds.max(axis=0)
+            chosen = odds.take(at_targets)
+            with np.errstate(over="ignore"):
+                totals = ones[low:high] @ np.exp(odds, out=odds)
+            if _SAFE_TOTALS[0] < totals.min() and totals.max() < _SAFE_TOTALS[1]:
+                break
+        scores[begin:end] += chosen - np.log(totals)
+        if d_states is not None:
+            odds *= 1 / totals
+            odds.ravel()[at_targets] -= 1
+            d_states[begin:end] += odds.T @ matrix[:, :-1]
+            gradient[low:high] += odds @ columns.T
+    return gradient
 
 
 def _sums_by_token(tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens, and the sum of the rows of each."""
-    present = np.bincount(tokens) > 0
-    places = (np.cumsum(present) - 1)[tokens]
-    sums = np.column_stack([np.bincount(places, column) for column in rows.T])
-    return np.flatnonzero(present), sums.astype(rows.dtype)
+    order = np.argsort(narrow(tokens), kind="stable")
+    firsts = run_offsets(tokens[order])[:-1]
+    return tokens[order[firsts]], np.add.reduceat(rows.take(order, axis=0), firsts)

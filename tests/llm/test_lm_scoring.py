@@ -46,7 +46,9 @@ def baseline(rows: list[tuple], trains) -> dict:
     }
 
 
-def test_the_probabilities_of_the_next_token_add_up_to_one(model):
+@pytest.mark.parametrize("scale", [1, 1_000])
+def test_the_probabilities_of_the_next_token_add_up_to_one(model, scale):
+    model = model.with_state(model.state * scale)
     last = [model.log_probabilities(windows([3, 1, 4, 1, token]))[-1] for token in range(N_TOKENS)]
     assert np.exp(last).sum() == pytest.approx(1)
 
