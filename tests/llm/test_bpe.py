@@ -2,13 +2,14 @@
 
 import hashlib
 import json
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from fuelmart.llm import bpe, queries
 from fuelmart.llm.texts import text_bytes
@@ -46,6 +47,31 @@ def test_no_token_spans_a_cut_between_words(name):
     check()
 
 
+@pytest.mark.parametrize("name", [queries.BYTE_LEVEL_VOCABULARY, queries.WORD_LEVEL_VOCABULARY])
+def test_spaced_words_get_the_ids_that_each_has_alone(spark, name):
+    tokenizer = bpe.load_tokenizer(bpe.tokenizer_file(name))
+    tokenizer.add_special_tokens([AddedToken("<mask>", lstrip=True)])
+    encode = bpe.spaced_word_encoder(spark, tokenizer)
+    pieces = st.sampled_from([piece for piece in PIECES if piece != " "] + ["<mask>", "\u0120"])
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(st.lists(pieces, max_size=4).map("".join), min_size=1, max_size=8))
+    @example(prose(1, 4_321).split())
+    def check(words):
+        ids, offsets = encode(pa.array(words, pa.large_binary()))
+        found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+        assert found == [ids_of(tokenizer, " " + word) for word in words]
+
+    check()
+
+
+def test_spaced_words_share_the_texts_given_to_the_tokenizer(spark, library, monkeypatch):
+    watched = Mock(wraps=bpe._encode_words)
+    monkeypatch.setattr(bpe, "_encode_words", watched)
+    bpe.spaced_word_encoder(spark, library)(pa.array(prose(1, 5_000).split(), pa.large_binary()))
+    assert sum(len(call.args[1]) for call in watched.call_args_list) == 100
+
+
 def test_a_tokenizer_that_depends_on_more_than_words_is_refused(library, tmp_path):
     definition = json.loads(library.to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -75,6 +76,47 @@ def test_the_gradients_equal_finite_differences(model):
     assert analytic.state[0] == pytest.approx(numeric, abs=1e-4)
 
 
+def test_small_classes_share_one_pass_of_exponentials(monkeypatch):
+    untrained = AttentionModel.untrained(SHAPE, np.ones(400))
+    model = untrained.with_state(untrained.state.astype(np.float64))
+    assert len(model.class_bounds) > 20
+    monkeypatch.setattr(np, "exp", Mock(wraps=np.exp))
+    model.run(model.view(0), windows(list(range(0, 400, 2))), learn=True)
+    assert np.exp.call_count == 3
+
+
+@pytest.mark.parametrize("width", [5, 16])
+def test_a_large_batch_equals_the_sum_of_its_documents(width):
+    rng, shape = np.random.default_rng(2), Architecture(width=width)
+    untrained = AttentionModel.untrained(shape, 10_000 // np.arange(1, 901))
+    model = untrained.with_state(rng.normal(0, 0.4, untrained.state.shape))
+    docs = [rng.zipf(1.2, length) % 900 for length in (1, 16, 17, *rng.integers(1, 400, 40))]
+
+    def gradient(batch: Windows) -> np.ndarray:
+        total = model.with_state(np.zeros_like(model.state))
+        for name, rows, part in model.run(model.view(0), batch, learn=True)[1]:
+            getattr(total.view(0), name)[rows] += part
+        return total.state[0]
+
+    together, apart = windows(*docs, shape=shape), [windows(doc, shape=shape) for doc in docs]
+    assert gradient(together) == pytest.approx(sum(map(gradient, apart)))
+    scores = np.concatenate([model.log_probabilities(batch) for batch in apart])
+    assert model.log_probabilities(together) == pytest.approx(scores)
+
+
+@pytest.mark.parametrize("shift", [0, 200, -200])
+def test_logits_beyond_single_precision_change_neither_scores_nor_gradients(model, shift):
+    batch = windows([3, 1, 4, 1, 5, 8, 2], [6, 7])
+    single = model.with_state(model.state.astype(np.float32))
+    single.view(0).class_output[:, -1] += shift
+    single.view(0).token_output[:, -1] += shift
+    expected = model.log_probabilities(batch)
+    assert single.log_probabilities(batch) == pytest.approx(expected, abs=1e-4)
+    gradients = (one.run(one.view(0), batch, learn=True)[1] for one in (single, model))
+    for (*_, found), (*_, expected) in zip(*gradients, strict=True):
+        assert found == pytest.approx(expected, abs=1e-3)
+
+
 def test_attention_learns_what_the_previous_token_cannot_tell():
     rng, shape = np.random.default_rng(0), Architecture()
     docs = [[first, 1, 6, first] for first in rng.integers(2, 6, 4_000)]
