stream_upsert_staging: merge in the order the files are sorted

Symptom: The merge into staging shuffles more than its rows need, and smaller tasks would make that worse.
Evidence: On 0.06 GB its two sorted shuffles write 214 and 166 MB; sorting by area first scatters the rows of one week, state and product, so they compress badly.
Fix: A refresh leads the same key with the columns that raw's files are already sorted by.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1648 -> 1376 s, shuffle 8.28 -> 7.48 GB, spill 0.16 -> 0.00 GB, read 1.72 -> 1.74 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 1208 -> 117 MB; at 6 GB of input CPU 8362 -> 7752 s, shuffle 50.96 -> 49.27 GB, spill 7.06 -> 0.00 GB, read 10.83 -> 10.74 GB, longest task 59 -> 17 s, peak JVM execution memory of a task 1845 -> 151 MB; with hot keys, at 1 GB of input CPU 1771 -> 1510 s, shuffle 7.93 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.74 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 1208 -> 117 MB.

@@ -1,5 +1,7 @@
 """From raw to staging: type the rows, keep each key's winner and merge."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,10 +76,21 @@ def refresh(warehouse: Warehouse) -> None:
     if staging.note().get(_WITH_REPEATS):
         rebuild(warehouse, deduplicate=True)
     elif months := changed_partitions(digests, staging):
-        merge_months(warehouse, raw.read_stamped(months), months, {MADE_FROM: digests})
+        versions = raw.read_stamped(months)
+        merge_months(_keyed_as_stored(warehouse), versions, months, {MADE_FROM: digests})
     staging.ensure()
 
 
+def _keyed_as_stored(warehouse: Warehouse) -> Warehouse:
+    """The same tables and key, with the columns that raw's files are sorted by leading the key.
+
+    A merge sorts by the key. This order keeps like rows together, so its shuffles compress well.
+    """
+    grain, sorted_by = warehouse.grain, warehouse.raw.layout.sort_by
+    keys = sorted(grain.keys, key=lambda name: name not in sorted_by)
+    return replace(warehouse, grain=replace(grain, keys=tuple(keys)))
+
+
 def rebuild(warehouse: Warehouse, deduplicate: bool = False) -> None:
     """Replace staging with a typed copy of raw: of every row, or only of each key's winner."""
     raw, grain = warehouse.raw, warehouse.grain

@@ -3,7 +3,8 @@
 import io
 from contextlib import contextmanager, redirect_stdout
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def physical_plan(table: DataFrame, mode: str = "simple") -> str:
@@ -12,6 +13,20 @@ def physical_plan(table: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recorded_writes():
+    """Collect the plan of each Parquet write in a block, with the settings that it ran under."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        writes.append((physical_plan(writer._df), writer._df.sparkSession.conf.getAll))
+        parquet(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield writes
+
+
 @contextmanager
 def sql_settings(spark, settings: dict[str, str]):
     before = {name: spark.conf.get(name) for name in settings}

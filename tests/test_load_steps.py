@@ -1,6 +1,7 @@
 """The single steps of a load: mark, extract, clean, archive, staging and fact."""
 
 import logging
+import re
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -28,6 +29,7 @@ from tests.builders import (
     sunday,
     values,
 )
+from tests.plans import recorded_writes
 
 CONFIG = LoadConfig()
 
@@ -110,6 +112,34 @@ def test_refresh_takes_the_latest_time_then_issue_then_row_and_deletes_nothing(s
     assert files_under(warehouse.root) == before
 
 
+def test_a_refresh_sorts_rows_only_in_the_order_that_their_files_have(spark, warehouse):
+    warehouse.staging.replace(staged(spark, staged_row()))
+    warehouse.raw.append(feed(spark, *VERSIONS))
+    with recorded_writes() as writes:
+        staging.refresh(warehouse)
+    ((plan, _),) = writes
+    orders = re.findall(r"Sort \[(.*?)\]", plan)
+    assert len(orders) > 1
+    for order in orders:
+        columns = [name for name in re.findall(r"(\w+)#", order) if name != "month"]
+        assert columns[:3] == [WEEK, "estado", "produto"]
+
+
+def test_a_refresh_drops_repeated_rows_and_matches_no_null_key(spark, warehouse):
+    warehouse.staging.replace(staged(spark, staged_row(price=9.0), staged_row(0, None, 8.0)))
+    rows = [
+        feed_row(1, price=1.0, preco_medio_distribuicao=None),
+        feed_row(2, price=2.0, area_id=None),
+        feed_row(3, price=3.0, area_id=None),
+        feed_row(4, price=4.0, estado=None),
+        feed_row(5, price=5.0, data_inicial=None),
+    ]
+    warehouse.raw.append(feed(spark, *rows, *rows))
+    staging.refresh(warehouse)
+    others = [(price, Decimal("4.5")) for price in (3.0, 4.0, 5.0, 8.0)]
+    assert values(warehouse.staging.read(), PRICE, WHOLESALE) == [(1.0, None), *others]
+
+
 def test_a_refresh_never_opens_the_months_that_raw_lacks(spark, warehouse):
     warehouse.staging.replace(staged(spark, staged_row(-9), staged_row(0, price=9.0)))
     corrupt_data_files(f"{warehouse.staging.path}/month=2023-11-01")
