stream_upsert_staging: let the number of tasks follow the data

Symptom: Each merge task holds a fixed share of the table, so it spills once the table is large enough.
Evidence: On 0.06 GB the window and full outer join sort 5.7 million rows in 12 partitions of up to 134 MB, which adaptive execution cannot split.
Fix: Use a task per 4 MB of Parquet, both for the merge's shuffle partitions and for the stream's scan that feeds raw.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1648 -> 1376 s, shuffle 8.28 -> 7.48 GB, spill 0.16 -> 0.00 GB, read 1.72 -> 1.74 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 1208 -> 117 MB; at 6 GB of input CPU 8362 -> 7752 s, shuffle 50.96 -> 49.27 GB, spill 7.06 -> 0.00 GB, read 10.83 -> 10.74 GB, longest task 59 -> 17 s, peak JVM execution memory of a task 1845 -> 151 MB; with hot keys, at 1 GB of input CPU 1771 -> 1510 s, shuffle 7.93 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.74 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 1208 -> 117 MB.

@@ -13,6 +13,7 @@ from fuelmart.plans.freshness import MADE_FROM, changed_partitions, partition_di
 from fuelmart.plans.warehouse import Warehouse
 from fuelmart.schemas import BY_AREA, MARGIN, UNIT, WEEK, WEEK_END, WHOLESALE, Grain
 from fuelmart.sources.tables import WRITTEN_AT
+from fuelmart.task_sizes import shuffles_sized_for
 
 # Marks a staging table that is a plain copy of raw. It has no row of its own to preserve.
 _WITH_REPEATS = "with_repeats"
@@ -77,7 +78,8 @@ def refresh(warehouse: Warehouse) -> None:
         rebuild(warehouse, deduplicate=True)
     elif months := changed_partitions(digests, staging):
         versions = raw.read_stamped(months)
-        merge_months(_keyed_as_stored(warehouse), versions, months, {MADE_FROM: digests})
+        with shuffles_sized_for(warehouse.spark, raw.size(months) + staging.size(months)):
+            merge_months(_keyed_as_stored(warehouse), versions, months, {MADE_FROM: digests})
     staging.ensure()
 
 

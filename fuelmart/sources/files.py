@@ -28,6 +28,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same on every machine."""
     system, location = _locate(spark, path)

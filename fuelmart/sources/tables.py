@@ -104,6 +104,11 @@ class Table:
         """The partitions, as ISO dates in ascending order."""
         return [name.partition("=")[2] for name in self._entries()]
 
+    def size(self, partitions: Collection[str]) -> int:
+        """The bytes that these partitions take on disk. No file is opened."""
+        chosen = (name for name in self._entries() if name.partition("=")[2] in partitions)
+        return sum(files.size(self.spark, f"{self.path}/{name}") for name in chosen)
+
     def note(self) -> dict:
         """What the latest replacing write noted."""
         path = f"{self.path}/{_NOTE}"

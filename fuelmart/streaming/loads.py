@@ -12,6 +12,7 @@ from fuelmart.plans.workbook_load import archive_workbooks, judge_workbooks
 from fuelmart.sources.deliveries import read_delivery
 from fuelmart.sources.files import path_of
 from fuelmart.streaming.runner import run_available
+from fuelmart.task_sizes import small_sorts
 
 
 def load_arriving_issues(
@@ -65,5 +66,7 @@ def upsert_arriving_rows(
     Streamed and loaded rows thus compete under one precedence: a lesser row that arrives later
     loses, no refresh undoes a correction, and Spark has to keep no state.
     """
-    run_available(valid_rows(feed, config), progress_folder, warehouse.raw.append)
+    # A stream cuts its scans by the settings that it starts with, before the append can do so.
+    with small_sorts(feed.sparkSession):
+        run_available(valid_rows(feed, config), progress_folder, warehouse.raw.append)
     staging.refresh(warehouse)

@@ -5,6 +5,7 @@ dates and repeated names take about ten times their shuffled size and twenty tim
 Parquet, so Spark's default task would sort gigabytes.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -28,6 +29,16 @@ def small_sorts(spark: SparkSession) -> AbstractContextManager[None]:
     return _bounded_settings(spark, min, limits)
 
 
+def shuffles_sized_for(spark: SparkSession, stored_bytes: int) -> AbstractContextManager[None]:
+    """Within a block, shuffle so many Parquet bytes into partitions that a task can sort.
+
+    Adaptive execution packs small partitions together, but cannot split those of a window or of
+    a full outer join. There must be enough of them from the start.
+    """
+    partitions = math.ceil(stored_bytes / SCAN_BYTES_PER_TASK)
+    return _bounded_settings(spark, max, {"spark.sql.shuffle.partitions": partitions})
+
+
 @contextmanager
 def _bounded_settings(
     spark: SparkSession, pick: Callable[[int, int], int], bounds: Mapping[str, int]

@@ -1,5 +1,6 @@
 """What one task holds while a table is written, however large the table is."""
 
+import re
 from contextlib import ExitStack
 from datetime import date
 
@@ -7,8 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuelmart import task_sizes
+from fuelmart.config import LoadConfig
+from fuelmart.plans import staging
+from fuelmart.plans.warehouse import Warehouse
+from fuelmart.schemas import AREA, FEED_SCHEMA, PRICE
 from fuelmart.sources.tables import Layout, Table
-from tests.builders import frame, values
+from fuelmart.streaming.loads import upsert_arriving_rows
+from tests.builders import deliver, feed, feed_row, frame, staged, staged_row, values
 from tests.plans import recorded_writes
 
 SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -59,3 +65,35 @@ def test_overlapping_and_failing_writes_leave_the_settings_as_they_were(session)
             first.close()
             raise OSError("out of luck")
     assert session.conf.getAll == before
+
+
+def test_a_merge_gets_more_partitions_as_its_months_grow(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(task_sizes, "SCAN_BYTES_PER_TASK", 512)
+    warehouse.staging.replace(staged(spark, staged_row(price=9.0), staged_row(-9, price=8.0)))
+    counts = []
+    for row_id in (1, 2):
+        warehouse.raw.append(feed(spark, feed_row(row_id, price=float(row_id))))
+        with recorded_writes() as writes:
+            staging.refresh(warehouse)
+        ((plan, _),) = writes
+        counts.append(int(re.search(r"area_id#\d+L, (\d+)\), ENSURE_REQUIREMENTS", plan)[1]))
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < counts[0] < counts[1]
+    assert values(warehouse.staging.read(), PRICE) == [2.0, 8.0]
+
+
+def test_streamed_rows_are_scanned_in_small_pieces(session, tmp_path, monkeypatch):
+    for area in range(4):
+        deliver(tmp_path / "inbox", [feed_row(area, area_id=area)] * 2)
+    n_tasks, append = [], Table.append
+
+    def count_tasks(table, batch, tag):
+        n_tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+        append(table, batch, tag)
+
+    monkeypatch.setattr(task_sizes, "SCAN_BYTES_PER_TASK", 4096)
+    monkeypatch.setattr(Table, "append", count_tasks)
+    warehouse = Warehouse(session, f"{tmp_path}/warehouse")
+    stream = session.readStream.schema(FEED_SCHEMA).parquet(f"{tmp_path}/inbox")
+    upsert_arriving_rows(stream, warehouse, LoadConfig(), f"{tmp_path}/progress")
+    assert n_tasks == [4]
+    assert values(warehouse.staging.read(), AREA) == [0, 1, 2, 3]
