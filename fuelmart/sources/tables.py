replay_after_mark_reset: write the archive without sorting it

Symptom: A replay spills while it archives the loaded batches.
Evidence: Each archive task sorted all its rows only to group them by batch date, holding up to 101 MB on 0.08 GB of input, although the archive promises no order.
Fix: A table with no sort order is written through one open file per partition; a task falls back to sorting once it has 16 open.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1792 -> 1874 s, shuffle 7.75 -> 6.94 GB, spill 0.64 -> 0.00 GB, read 2.47 -> 2.53 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 1208 -> 268 MB; at 6 GB of input CPU 8748 -> 8510 s, shuffle 47.31 -> 45.39 GB, spill 10.12 -> 0.08 GB, read 15.40 -> 15.49 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1772 -> 1705 s, shuffle 7.43 -> 6.67 GB, spill 0.80 -> 0.00 GB, read 2.47 -> 2.53 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 1208 -> 268 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from fuelmart.functions.columns import named
 from fuelmart.operators.validation import ValidationError, check_schema
 from fuelmart.sources import files
-from fuelmart.task_sizes import small_sorts
+from fuelmart.task_sizes import open_file_per_partition, small_sorts
 
 WRITTEN_AT = "written_at"
 
@@ -57,11 +57,14 @@ class Layout:
             frame = frame.withColumn(self.partition_by, self.derived)
         if not grouped:
             frame = frame.hint("rebalance", self.partition_by)
-        return frame.sortWithinPartitions(self.partition_by, *self.sort_by)
+        if self.sort_by:
+            frame = frame.sortWithinPartitions(self.partition_by, *self.sort_by)
+        return frame
 
     def write(self, frame: DataFrame, path: str, grouped: bool = False) -> None:
-        """Write rows to a new folder in this layout, in tasks that are small enough to sort."""
-        with small_sorts(frame.sparkSession):
+        """Write rows to a new folder. They are sorted in small tasks, and only for `sort_by`."""
+        settings = small_sorts if self.sort_by else open_file_per_partition
+        with settings(frame.sparkSession):
             self.arrange(frame, grouped).write.partitionBy(self.partition_by).parquet(path)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 SCAN_BYTES_PER_TASK = 4 << 20
 SHUFFLE_BYTES_PER_TASK = 12 << 20
 
+MAX_OPEN_FILES = 16
+
 
 def small_sorts(spark: SparkSession) -> AbstractContextManager[None]:
     """Within a block, cut scans and shuffle reads into pieces that a task can sort in memory.
@@ -39,6 +41,15 @@ def shuffles_sized_for(spark: SparkSession, stored_bytes: int) -> AbstractContex
     return _bounded_settings(spark, max, {"spark.sql.shuffle.partitions": partitions})
 
 
+def open_file_per_partition(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, write rows straight to their partitions' files, which hold them compressed.
+
+    A task that meets `MAX_OPEN_FILES` partitions falls back to sorting the rest of its rows.
+    """
+    writers = {"spark.sql.maxConcurrentOutputFileWriters": MAX_OPEN_FILES}
+    return _bounded_settings(spark, max, writers)
+
+
 @contextmanager
 def _bounded_settings(
     spark: SparkSession, pick: Callable[[int, int], int], bounds: Mapping[str, int]

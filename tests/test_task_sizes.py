@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fuelmart import task_sizes
 from fuelmart.config import LoadConfig
 from fuelmart.plans import staging
+from fuelmart.plans.archive import archive_batch
 from fuelmart.plans.warehouse import Warehouse
-from fuelmart.schemas import AREA, FEED_SCHEMA, PRICE
+from fuelmart.schemas import AREA, BATCH_DATE, FEED_SCHEMA, PRICE, WEEK
 from fuelmart.sources.tables import Layout, Table
 from fuelmart.streaming.loads import upsert_arriving_rows
 from tests.builders import deliver, feed, feed_row, frame, staged, staged_row, values
@@ -67,6 +68,20 @@ def test_overlapping_and_failing_writes_leave_the_settings_as_they_were(session)
     assert session.conf.getAll == before
 
 
+@pytest.mark.parametrize("n_weeks", [2, task_sizes.MAX_OPEN_FILES + 2])
+def test_mixed_batches_reach_their_archive_folders_with_no_sort_planned(spark, warehouse, n_weeks):
+    once = [feed_row(0, data_inicial=None), *(feed_row(n + 1, n) for n in range(n_weeks))]
+    rows = feed(spark, *once, *once).coalesce(1)
+    with recorded_writes() as writes:
+        archive_batch(warehouse.archive, rows, F.to_date(WEEK))
+    ((plan, settings),) = writes
+    assert "Sort" not in plan
+    assert int(settings["spark.sql.maxConcurrentOutputFileWriters"]) > 1
+    archived = warehouse.archive.read()
+    assert values(archived) == values(rows.withColumn(BATCH_DATE, F.to_date(WEEK)))
+    assert len(archived.inputFiles()) == len(once)
+
+
 def test_a_merge_gets_more_partitions_as_its_months_grow(spark, warehouse, monkeypatch):
     monkeypatch.setattr(task_sizes, "SCAN_BYTES_PER_TASK", 512)
     warehouse.staging.replace(staged(spark, staged_row(price=9.0), staged_row(-9, price=8.0)))
